@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from issue_mart.plans import documents
+from issue_mart.plans import custom_fields, documents, estimates, reports
 from issue_mart.session import checkpoint_dir
 from issue_mart.sources.tables import read_parquet_tables
 
@@ -115,3 +115,95 @@ def collect_custom_fields(spark: SparkSession, source: str) -> DataFrame:
 
 def collect_changelog(spark: SparkSession, source: str) -> DataFrame:
     return documents.collect_changelog(tables(spark, source))
+
+
+# ---------------------------------------------------------------------------
+# Reports and custom field views
+
+
+def source_integrity_report(spark: SparkSession, source: str) -> DataFrame:
+    return reports.source_integrity_report(tables(spark, source))
+
+
+def user_activity(spark: SparkSession, source: str) -> DataFrame:
+    return reports.user_activity(tables(spark, source))
+
+
+def label_usage(spark: SparkSession, source: str) -> DataFrame:
+    return reports.label_usage(tables(spark, source))
+
+
+def custom_field_coverage(spark: SparkSession, source: str) -> DataFrame:
+    return reports.custom_field_coverage(tables(spark, source))
+
+
+def comment_thread_stats(spark: SparkSession, source: str) -> DataFrame:
+    return reports.comment_thread_stats(tables(spark, source))
+
+
+def resolution_times(spark: SparkSession, source: str) -> DataFrame:
+    return reports.resolution_times(tables(spark, source))
+
+
+def project_summary(spark: SparkSession, source: str) -> DataFrame:
+    return reports.project_summary(tables(spark, source))
+
+
+def change_events(spark: SparkSession, source: str) -> DataFrame:
+    t = tables(spark, source)
+    return documents.change_events(t["changegroup"], t["changeitem"])
+
+
+def comment_rows(spark: SparkSession, source: str) -> DataFrame:
+    return reports.comment_rows(tables(spark, source))
+
+
+def field_option_match(spark: SparkSession, source: str) -> DataFrame:
+    return reports.field_option_match(tables(spark, source))
+
+
+def custom_value_text(spark: SparkSession, source: str) -> DataFrame:
+    return reports.custom_value_text(tables(spark, source))
+
+
+def custom_field_values(spark: SparkSession, source: str) -> DataFrame:
+    return reports.custom_field_values(tables(spark, source))
+
+
+def status_transitions(spark: SparkSession, source: str) -> DataFrame:
+    return reports.status_transitions(tables(spark, source))
+
+
+def approx_distinct_commenters(spark: SparkSession, source: str) -> DataFrame:
+    return estimates.approx_distinct_commenters(tables(spark, source))
+
+
+def approx_comment_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    return estimates.approx_comment_quantiles(tables(spark, source))
+
+
+def approx_resolution_percentiles(spark: SparkSession, source: str) -> DataFrame:
+    return estimates.approx_resolution_percentiles(tables(spark, source))
+
+
+def heavy_hitter_labels(spark: SparkSession, source: str, support: float | None = None) -> DataFrame:
+    return estimates.heavy_hitter_labels(tables(spark, source), float(parameter(spark, "label_support", support)))
+
+
+def custom_field_pivot(spark: SparkSession, source: str) -> DataFrame:
+    return custom_fields.custom_field_pivot(tables(spark, source))
+
+
+def split_type_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    return custom_fields.split_type_conflicts(tables(spark, source))
+
+
+def infer_json_fields(spark: SparkSession, source: str) -> DataFrame:
+    return custom_fields.infer_json_fields(tables(spark, source))
+
+
+def orphan_children(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
+    """Child rows whose parent is missing, written to a quarantine table and read back from it."""
+    path = work_location(spark, "quarantine", quarantine)
+    reports.orphan_children(tables(spark, source)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

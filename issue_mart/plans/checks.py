@@ -3,12 +3,13 @@
 Each ``.sql`` file beside the jobs computes, in plain SQL over the source
 tables registered under their own names, the same rows as the job it is named
 after. They are used to test the Spark jobs, never to run them. ``$name``
-markers are filled in by ``check_sql``: ``$project_key`` with a quoted key and
-``$custom_value_text`` with the text-rendering statement.
+markers are filled in by ``check_sql``: ``$project_key`` with a quoted key, and
+``$<other check>`` with that check's statement, so checks can build on each other.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -21,8 +22,14 @@ def _quote(value: str) -> str:
 def check_sql(name: str, project_key: str | None = None, **params: str) -> str:
     """The check statement ``<name>.sql`` with its markers filled in."""
     text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
-    if "$custom_value_text" in text:
-        text = text.replace("$custom_value_text", check_sql("custom_value_text"))
+
+    def nested(match: re.Match) -> str:
+        inner = match.group(1)
+        if (_HERE / f"{inner}.sql").exists():
+            return check_sql(inner, project_key, **params)
+        return match.group(0)
+
+    text = re.sub(r"\$([a-z_]+)", nested, text)
     if project_key is not None:
         text = text.replace("$project_key", _quote(project_key))
     for key, value in params.items():
