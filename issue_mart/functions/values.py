@@ -8,52 +8,58 @@ small Arrow-batched helper that uses Python's shortest ``repr``.
 
 from __future__ import annotations
 
-import math
-from decimal import Decimal
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def shortest_float_text(x: float) -> str:
-    """Render a double as the shortest decimal that reads back to it.
-
-    Positional form, without a trailing ``.0``, while the decimal exponent is
-    in [-4, 15); otherwise ``d.ddde±XX`` with at least two exponent digits.
-    ``-0.0`` keeps its sign.
-    """
-    if math.isnan(x):
-        return "NaN"
-    if math.isinf(x):
-        return "Infinity" if x > 0 else "-Infinity"
-    sign, digits, exponent = Decimal(repr(x)).as_tuple()
-    digits = list(digits)
-    while len(digits) > 1 and digits[-1] == 0:
-        digits.pop()
-        exponent += 1
-    prefix = "-" if sign else ""
-    if digits == [0]:
-        return prefix + "0"
-    text = "".join(map(str, digits))
-    decimal_exponent = len(digits) - 1 + exponent
-    if decimal_exponent < -4 or decimal_exponent >= 15:
-        mantissa = text[0] + ("." + text[1:] if len(text) > 1 else "")
-        exp_sign = "+" if decimal_exponent >= 0 else "-"
-        return f"{prefix}{mantissa}e{exp_sign}{abs(decimal_exponent):02d}"
-    if exponent >= 0:
-        return prefix + text + "0" * exponent
-    point = len(text) + exponent
-    if point > 0:
-        return prefix + text[:point] + "." + text[point:]
-    return prefix + "0." + "0" * (-point) + text
-
-
-@F.pandas_udf(T.StringType())
-def _double_text(values: pd.Series) -> pd.Series:
-    # NULL arrives as NaN; the caller masks NULL rows, so NaN is rendered as such.
-    return values.map(lambda v: shortest_float_text(float(v)))
+def _float_renderer():
+    # Built in a closure so that Spark ships the function's code to Python
+    # workers by value: executors need no copy of this package installed.
+    import math
+    from decimal import Decimal
+
+    def shortest_float_text(x: float) -> str:
+        """Render a double as the shortest decimal that reads back to it.
+
+        Positional form, without a trailing ``.0``, while the decimal exponent
+        is in [-4, 15); otherwise ``d.ddde±XX`` with at least two exponent
+        digits. ``-0.0`` keeps its sign.
+        """
+        if math.isnan(x):
+            return "NaN"
+        if math.isinf(x):
+            return "Infinity" if x > 0 else "-Infinity"
+        sign, digits, exponent = Decimal(repr(x)).as_tuple()
+        digits = list(digits)
+        while len(digits) > 1 and digits[-1] == 0:
+            digits.pop()
+            exponent += 1
+        prefix = "-" if sign else ""
+        if digits == [0]:
+            return prefix + "0"
+        text = "".join(map(str, digits))
+        decimal_exponent = len(digits) - 1 + exponent
+        if decimal_exponent < -4 or decimal_exponent >= 15:
+            mantissa = text[0] + ("." + text[1:] if len(text) > 1 else "")
+            exp_sign = "+" if decimal_exponent >= 0 else "-"
+            return f"{prefix}{mantissa}e{exp_sign}{abs(decimal_exponent):02d}"
+        if exponent >= 0:
+            return prefix + text + "0" * exponent
+        point = len(text) + exponent
+        if point > 0:
+            return prefix + text[:point] + "." + text[point:]
+        return prefix + "0." + "0" * (-point) + text
+
+    def render_series(values: pd.Series) -> pd.Series:
+        # NULL arrives as NaN; the caller masks NULL rows, so NaN is rendered as such.
+        return values.map(lambda v: shortest_float_text(float(v)))
+
+    return shortest_float_text, F.pandas_udf(render_series, T.StringType())
+
+
+shortest_float_text, _double_text = _float_renderer()
 
 
 def double_text(col: Column | str) -> Column:

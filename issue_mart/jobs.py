@@ -16,8 +16,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from issue_mart.plans import custom_fields, documents, estimates, reports
+from issue_mart.plans import custom_fields, documents, estimates, export, reports
+from issue_mart.sinks.warehouse import Warehouse
 from issue_mart.session import checkpoint_dir
 from issue_mart.sources.tables import read_parquet_tables
 
@@ -207,3 +209,98 @@ def orphan_children(spark: SparkSession, source: str, quarantine: str | None = N
     path = work_location(spark, "quarantine", quarantine)
     reports.orphan_children(tables(spark, source)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Export and load
+
+
+def warehouse(spark: SparkSession, target: str | None = None) -> Warehouse:
+    return Warehouse(spark, work_location(spark, "warehouse", target))
+
+
+def export_project(
+    spark: SparkSession,
+    source: str,
+    project_key: str | None = None,
+    target: str | None = None,
+    dataset: str | None = None,
+    root_table: str = export.ROOT_TABLE,
+    load_id: str | None = None,
+) -> DataFrame:
+    """Full refresh of one project's dataset; returns ``load_id, table_name, row_count``."""
+    ledger = export.export_project(
+        tables(spark, source), warehouse(spark, target), parameter(spark, "project_key", project_key), dataset, root_table, load_id
+    )
+    return ledger.select("load_id", "table_name", "row_count")
+
+
+def export_every_project(spark: SparkSession, source: str, target: str | None = None, load_id: str | None = None) -> DataFrame:
+    """Every project into its own dataset; returns ``pkey, table_name, row_count``."""
+    return export.export_every_project(tables(spark, source), warehouse(spark, target), load_id=load_id)
+
+
+def load_ledger(spark: SparkSession, source: str, project_key: str | None = None, target: str | None = None, load_id: str | None = None) -> DataFrame:
+    """Export one project and return the ledger rows its load appended."""
+    ledger = export.export_project(tables(spark, source), warehouse(spark, target), parameter(spark, "project_key", project_key), load_id=load_id)
+    return ledger.select("load_id", "project_code", "table_name", "row_count", "status", "loaded_at")
+
+
+def extract_row_count(spark: SparkSession, source: str, project_key: str | None = None, target: str | None = None) -> DataFrame:
+    """Export one project; the document rows counted during the root table's write."""
+    ledger = export.export_project(tables(spark, source), warehouse(spark, target), parameter(spark, "project_key", project_key))
+    return ledger.where(F.col("table_name") == F.lit(export.ROOT_TABLE)).select("project_code", "row_count")
+
+
+def dataset_sink(
+    spark: SparkSession,
+    source: str,
+    project_key: str | None = None,
+    target: str | None = None,
+    dataset: str | None = None,
+    root_table: str = export.ROOT_TABLE,
+) -> DataFrame:
+    """Export one project into a named dataset (created if missing); row counts read back from it."""
+    key = parameter(spark, "project_key", project_key)
+    wh = warehouse(spark, target)
+    export.export_project(tables(spark, source), wh, key, dataset, root_table)
+    ds = export.dataset_name(key, dataset)
+    names = [root_table] + [export.child_table(root_table, c) for c in documents.COLLECTIONS]
+    counts = [(ds, n, wh.read_table(ds, n).count()) for n in names]
+    return spark.createDataFrame(counts, "dataset string, table_name string, row_count bigint")
+
+
+def renest_documents(spark: SparkSession, source: str, project_key: str | None = None, target: str | None = None) -> DataFrame:
+    """Export one project, read its five tables back and rebuild the documents."""
+    key = parameter(spark, "project_key", project_key)
+    wh = warehouse(spark, target)
+    export.export_project(tables(spark, source), wh, key)
+    return export.renest_documents(wh, export.dataset_name(key))
+
+
+def row_lineage(spark: SparkSession, source: str, project_key: str | None = None, load_id: str | None = None) -> DataFrame:
+    """The export's root rows with their row id and load id."""
+    docs = documents.issue_documents(tables(spark, source), parameter(spark, "project_key", project_key))
+    root = export.row_lineage(docs, load_id or export.new_load_id())[export.ROOT_TABLE]
+    return root.select("id", "_row_id", "_load_id")
+
+
+def _unnest(spark: SparkSession, source: str, column: str, project_key: str | None) -> DataFrame:
+    docs = documents.issue_documents(tables(spark, source), parameter(spark, "project_key", project_key))
+    return export.unnest(docs, column)
+
+
+def unnest_labels(spark: SparkSession, source: str, project_key: str | None = None) -> DataFrame:
+    return _unnest(spark, source, "etiquettes", project_key)
+
+
+def unnest_comments(spark: SparkSession, source: str, project_key: str | None = None) -> DataFrame:
+    return _unnest(spark, source, "commentaires", project_key)
+
+
+def unnest_custom_fields(spark: SparkSession, source: str, project_key: str | None = None) -> DataFrame:
+    return _unnest(spark, source, "custom_fields", project_key)
+
+
+def unnest_changelog(spark: SparkSession, source: str, project_key: str | None = None) -> DataFrame:
+    return _unnest(spark, source, "changelog", project_key)
