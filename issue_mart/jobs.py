@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issue_mart.plans import custom_fields, documents, estimates, export, reports
+from issue_mart.plans import custom_fields, documents, estimates, export, history, incremental, relations, reports
 from issue_mart.sinks.warehouse import Warehouse
 from issue_mart.session import checkpoint_dir
 from issue_mart.sources.tables import read_parquet_tables
@@ -304,3 +304,37 @@ def unnest_custom_fields(spark: SparkSession, source: str, project_key: str | No
 
 def unnest_changelog(spark: SparkSession, source: str, project_key: str | None = None) -> DataFrame:
     return _unnest(spark, source, "changelog", project_key)
+
+
+# ---------------------------------------------------------------------------
+# History and relations
+
+
+def issue_state_as_of(spark: SparkSession, source: str, as_of: str | None = None) -> DataFrame:
+    return history.issue_state_as_of(tables(spark, source), timestamp_parameter(spark, "as_of_status", as_of))
+
+
+def time_in_status(spark: SparkSession, source: str, as_of: str | None = None) -> DataFrame:
+    return history.time_in_status(tables(spark, source), timestamp_parameter(spark, "as_of_time_in_status", as_of))
+
+
+def field_value_timeline(spark: SparkSession, source: str) -> DataFrame:
+    return history.field_value_timeline(tables(spark, source))
+
+
+def link_clusters(spark: SparkSession, source: str) -> DataFrame:
+    return relations.link_clusters(tables(spark, source))
+
+
+def near_duplicate_issues(spark: SparkSession, source: str) -> DataFrame:
+    return relations.near_duplicate_issues(tables(spark, source))
+
+
+# ---------------------------------------------------------------------------
+# Incremental
+
+
+def issues_changed_since(spark: SparkSession, source: str, project_key: str | None = None, since: str | None = None) -> DataFrame:
+    return incremental.issues_changed_since(
+        tables(spark, source), parameter(spark, "project_key", project_key), timestamp_parameter(spark, "since", since)
+    )

@@ -276,9 +276,18 @@ def collections(tables: Tables, issues: DataFrame | None = None) -> list[DataFra
     ]
 
 
-def build_documents(tables: Tables, project_key: str | None) -> DataFrame:
+def build_documents(tables: Tables, project_key: str | None, only_ids: DataFrame | None = None) -> DataFrame:
+    """Documents of one project (or all), optionally only for the issue ids in ``only_ids.id``."""
+    if only_ids is not None:
+        keep = only_ids.select(F.col("id").alias("__keep"))
+        tables = dict(tables)
+        tables["issue"] = tables["issue"].join(keep, F.col("id") == F.col("__keep"), "left_semi")
     scalars = issue_scalars(tables, project_key)
-    scoped_issues = None if project_key is None else project_filter(tables, project_key)
+    scoped_issues = None
+    if project_key is not None:
+        scoped_issues = project_filter(tables, project_key)
+    elif only_ids is not None:
+        scoped_issues = tables["issue"]
     return attach(scalars, "id", collections(tables, scoped_issues)).select(*DOCUMENT_COLUMNS)
 
 

@@ -1,0 +1,5 @@
+-- Documents of the project's issues changed after $since.
+SELECT * FROM ($issue_documents) d
+WHERE d.id IN (SELECT id FROM issue WHERE updated > $since)
+   OR d.id IN (SELECT issueid FROM issueaction WHERE created > $since OR updated > $since)
+   OR d.id IN (SELECT issueid FROM changegroup WHERE created > $since)
