@@ -18,8 +18,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issue_mart.plans import custom_fields, documents, estimates, export, history, incremental, relations, reports
+from issue_mart.plans import custom_fields, documents, estimates, export, history, incremental, models, relations, reports
 from issue_mart.sinks.warehouse import Warehouse
+from issue_mart.sources.query import read_query
+from issue_mart.sources.snapshot import write_snapshot
 from issue_mart.session import checkpoint_dir
 from issue_mart.sources.tables import read_parquet_tables
 
@@ -338,3 +340,36 @@ def issues_changed_since(spark: SparkSession, source: str, project_key: str | No
     return incremental.issues_changed_since(
         tables(spark, source), parameter(spark, "project_key", project_key), timestamp_parameter(spark, "since", since)
     )
+
+
+# ---------------------------------------------------------------------------
+# Sources
+
+# An example statement over the source tables, with one bound parameter.
+EXAMPLE_QUERY = "SELECT i.id, i.issuenum, p.pkey FROM issue i JOIN project p ON p.id = i.project WHERE p.pkey = :key"
+
+
+def query_source(spark: SparkSession, source: str, sql: str | None = None, params: dict | None = None) -> DataFrame:
+    """Run a SQL statement with bound ``:name`` parameters over the source tables."""
+    bound = params if params is not None else {"key": parameter(spark, "project_key")}
+    return read_query(spark, sql or EXAMPLE_QUERY, bound, tables(spark, source))
+
+
+def source_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Validate and land all twelve source tables as a Parquet snapshot."""
+    raw = read_parquet_tables(spark, source, validate=False)
+    return write_snapshot(spark, raw, work_location(spark, "snapshot", target))
+
+
+# ---------------------------------------------------------------------------
+# Models
+
+
+def priority_classifier(spark: SparkSession, source: str) -> DataFrame:
+    """Predicted priorities for issues with no or an unknown priority."""
+    return models.priority_classifier(tables(spark, source))
+
+
+def resolution_time_regression(spark: SparkSession, source: str) -> DataFrame:
+    """Predicted hours to resolution for open issues."""
+    return models.resolution_time_regression(tables(spark, source))
