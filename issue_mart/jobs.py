@@ -282,14 +282,13 @@ def renest_documents(spark: SparkSession, source: str, project_key: str | None =
 
 def row_lineage(spark: SparkSession, source: str, project_key: str | None = None, load_id: str | None = None) -> DataFrame:
     """The export's root rows with their row id and load id."""
-    docs = documents.issue_documents(tables(spark, source), parameter(spark, "project_key", project_key))
-    root = export.row_lineage(docs, load_id or export.new_load_id())[export.ROOT_TABLE]
+    key = documents.require_key(parameter(spark, "project_key", project_key))
+    root = export.export_root(tables(spark, source), key, load_id or export.new_load_id())
     return root.select("id", "_row_id", "_load_id")
 
 
 def _unnest(spark: SparkSession, source: str, column: str, project_key: str | None) -> DataFrame:
-    docs = documents.issue_documents(tables(spark, source), parameter(spark, "project_key", project_key))
-    return export.unnest(docs, column)
+    return export.unnest(tables(spark, source), parameter(spark, "project_key", project_key), column)
 
 
 def unnest_labels(spark: SparkSession, source: str, project_key: str | None = None) -> DataFrame:

@@ -1,11 +1,15 @@
 """Full-refresh export: issue documents split into five linked tables and published as one load.
 
-One export builds the documents once and stages them as Parquet, which cuts
-the lineage: the five table writes read the staged documents instead of
-re-running the joins and aggregations five times, and a lost executor costs a
-re-read, not a recomputation. The documents are then normalised into the root
-table (columns 1-22 plus lineage) and one child table per collection, and all
-five are published together through the warehouse ledger.
+The export never builds an issue's whole document in one row. The root table
+is the documents' 22 scalar columns; each child table is built straight from
+the child rows (labels, comments, custom values, change items), numbered in
+the documents' sort order by a skew-safe ranking that splits a hot issue over
+many tasks, and joined to its root rows for the parent ids. That gives the
+same five tables as splitting the documents, without one array per issue.
+
+The root is staged once under the load's folder and read back, so its plan
+(scans, lookups, row ids) runs once, and all five tables are published
+together through the warehouse ledger.
 """
 
 from __future__ import annotations
@@ -17,16 +21,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issue_mart.operators.normalize import LIST_IDX, PARENT_ID, ROW_ID, normalize, renest
-from issue_mart.plans.documents import COLLECTIONS, DOCUMENT_COLUMNS, all_issue_documents, issue_documents, require_key
-from issue_mart.sinks.warehouse import Warehouse
+from issue_mart.operators.normalize import LIST_IDX, LOAD_ID, PARENT_ID, ROW_ID, content_row_ids, renest
+from issue_mart.operators.ranking import positions
+from issue_mart.plans.documents import COLLECTIONS, DOCUMENT_COLUMNS, child_elements, issue_scalars, project_filter, require_key
+from issue_mart.sinks.warehouse import DATASET_COLUMN, Warehouse
 
 Tables = Mapping[str, DataFrame]
 
 # Datasets default to this prefix followed by the lower-cased project key.
 DATASET_PREFIX = "tracker_"
 ROOT_TABLE = "issues"
-MAX_NESTING = 2
 
 
 def dataset_name(project_key: str, dataset: str | None = None) -> str:
@@ -34,6 +38,10 @@ def dataset_name(project_key: str, dataset: str | None = None) -> str:
     return (dataset if dataset else DATASET_PREFIX + project_key).lower()
 
 
+def dataset_of(project_code) -> F.Column:
+    return F.lower(F.concat(F.lit(DATASET_PREFIX), project_code))
+
+
 def new_load_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
@@ -42,18 +50,48 @@ def child_table(root_table: str, column: str) -> str:
     return f"{root_table}__{column}"
 
 
-def export_tables(documents: DataFrame, root_table: str = ROOT_TABLE, load_id: str | None = None, carry: tuple[str, ...] = ()) -> dict[str, DataFrame]:
-    """The five tables of an export: the root and one child table per collection."""
-    return normalize(documents, root_table, MAX_NESTING, root_key=("id", *carry), load_id=load_id)
+def table_names(root_table: str = ROOT_TABLE) -> list[str]:
+    return [root_table] + [child_table(root_table, c) for c in COLLECTIONS]
+
 
+def export_root(tables: Tables, project_key: str | None, load_id: str, root_table: str = ROOT_TABLE, with_dataset: bool = False) -> DataFrame:
+    """The root table: the documents' scalar columns with ``_row_id`` and ``_load_id``.
+
+    Row ids hash the row's content; rows that repeat an issue id (a user key
+    held by several users) differ in content, and exact copies are told apart
+    by their rank among themselves.
+    """
+    scalars = issue_scalars(tables, project_key)
+    if with_dataset:
+        scalars = scalars.withColumn(DATASET_COLUMN, dataset_of(F.col("project_code")))
+    root = content_row_ids(scalars, root_table, partition_by=("id",))
+    return root.withColumn(LOAD_ID, F.lit(load_id))
 
-def stage_documents(warehouse: Warehouse, documents: DataFrame, load_id: str, partition_by: str | None = None) -> DataFrame:
-    """Write the documents once under the load's folder and read them back."""
-    path = f"{warehouse.root}/_staging/{load_id}/documents"
-    writer = documents.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+
+def export_children(tables: Tables, root: DataFrame, project_key: str | None, root_table: str = ROOT_TABLE) -> dict[str, DataFrame]:
+    """The four child tables: ``id, _list_idx``, the element fields, ``_parent_id`` and ``_row_id``.
+
+    Each root row gets its own copy of its issue's elements, as splitting one
+    document row per root row would give.
+    """
+    scoped = None if project_key is None else project_filter(tables, project_key)
+    elements = child_elements(tables, scoped)
+    carry = [DATASET_COLUMN] if DATASET_COLUMN in root.columns else []
+    parents = root.select("id", F.col(ROW_ID).alias(PARENT_ID), *carry)
+    out = {}
+    for column, fields in COLLECTIONS.items():
+        name = child_table(root_table, column)
+        ranked = positions(elements[column], "id", fields, LIST_IDX)
+        child = ranked.join(parents, "id")
+        row_id = F.sha2(F.concat_ws("/", F.col(PARENT_ID), F.lit(name), F.col(LIST_IDX).cast("string")), 256)
+        out[name] = child.select("id", LIST_IDX, *fields, PARENT_ID, row_id.alias(ROW_ID), *carry)
+    return out
+
+
+def stage(warehouse: Warehouse, df: DataFrame, load_id: str, name: str) -> DataFrame:
+    """Write ``df`` once under the load's staging folder and read it back, cutting its lineage."""
+    path = f"{warehouse.root}/_staging/{load_id}/{name}"
+    df.write.mode("overwrite").parquet(path)
     return warehouse.spark.read.parquet(path)
 
 
@@ -67,24 +105,36 @@ def export_project(
 ) -> DataFrame:
     """Replace one dataset's five tables with one project's documents.
 
-    Returns the ledger rows of the load: ``load_id, table_name, row_count``,
-    counted while the tables were written.
+    Returns the ledger rows of the load (``load_id, table_name, row_count``
+    and more), counted while the tables were written.
     """
     key = require_key(project_key)
     load_id = load_id or new_load_id()
     ds = dataset_name(key, dataset)
-    staged = stage_documents(warehouse, issue_documents(tables, key), load_id)
-    ledger = warehouse.write_load(export_tables(staged, root_table, load_id), load_id, {ds: key})
-    return ledger.select("load_id", "table_name", "row_count", "project_code", "status", "loaded_at", "dataset")
+    if warehouse.recorded(load_id):
+        return warehouse.ledger_rows(load_id)
+    root = stage(warehouse, export_root(tables, key, load_id, root_table), load_id, root_table)
+    parts = {root_table: root, **export_children(tables, root, key, root_table)}
+    return warehouse.write_load(parts, load_id, {ds: key})
 
 
-def element_counts(documents: DataFrame, group: str, root_table: str = ROOT_TABLE) -> DataFrame:
-    """Rows each export table would get, per value of ``group``: one aggregate over the documents."""
-    sizes = [F.sum(F.when(F.col(c).isNull(), 0).otherwise(F.size(c))).cast("bigint").alias(child_table(root_table, c)) for c in COLLECTIONS]
-    agg = documents.groupBy(group).agg(F.count(F.lit(1)).alias(root_table), *sizes)
-    names = [root_table] + [child_table(root_table, c) for c in COLLECTIONS]
-    stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("table_name"), F.col(f"`{n}`").alias("row_count")) for n in names]))
-    return agg.select(group, stacked.alias("t")).select(group, "t.table_name", "t.row_count")
+def rows_per_project(warehouse: Warehouse, root: DataFrame, load_id: str, root_table: str = ROOT_TABLE) -> DataFrame:
+    """``project_code, table_name, row_count`` of a written load, read back from its files.
+
+    Child rows are counted per parent first (one column read, combined
+    map-side), then attributed to their root row's project.
+    """
+    owners = root.select(F.col(ROW_ID).alias(PARENT_ID), "project_code")
+    parts = [root.groupBy("project_code").agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(root_table))]
+    for name in table_names(root_table)[1:]:
+        written = warehouse.spark.read.parquet(warehouse.load_path(load_id, name)).select(PARENT_ID)
+        per_parent = written.groupBy(PARENT_ID).agg(F.count(F.lit(1)).alias("n"))
+        per_project = per_parent.join(owners, PARENT_ID).groupBy("project_code").agg(F.sum("n").alias("row_count"))
+        parts.append(per_project.withColumn("table_name", F.lit(name)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def export_every_project(
@@ -95,28 +145,22 @@ def export_every_project(
 ) -> DataFrame:
     """Export every project into its own dataset in one pass over shared scans.
 
-    The documents of all projects are built once, staged partitioned by
-    dataset, and each of the five tables is written once for every dataset.
-    Returns ``pkey, table_name, row_count`` per project and table.
+    Each of the five tables is written once, partitioned by dataset, for all
+    projects together. Returns ``pkey, table_name, row_count`` per project
+    and table, zero for tables a project leaves empty.
     """
     load_id = load_id or new_load_id()
-    projects = tables["project"].select("pkey", F.lower(F.concat(F.lit(DATASET_PREFIX), F.col("pkey"))).alias("dataset"))
-    docs = all_issue_documents(tables).withColumn("dataset", F.lower(F.concat(F.lit(DATASET_PREFIX), F.col("project_code"))))
-    staged = stage_documents(warehouse, docs, load_id, partition_by="dataset")
-    per_project = element_counts(staged, "project_code", root_table)
-    names = [root_table] + [child_table(root_table, c) for c in COLLECTIONS]
-    # Every project gets a row per table, zero when it has no documents.
-    per_key = (
-        projects.select("pkey", "dataset", F.explode(F.array(*[F.lit(n) for n in names])).alias("table_name"))
-        .join(per_project.withColumnRenamed("project_code", "pkey"), ["pkey", "table_name"], "left")
-        .select("pkey", "dataset", "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
-    )
-    per_dataset = per_key.groupBy("dataset", "table_name").agg(F.sum("row_count").cast("bigint").alias("row_count"))
+    projects = tables["project"].select("pkey", dataset_of(F.col("pkey")).alias(DATASET_COLUMN))
     # The project lookup is a fixed-size table: its keys name the datasets.
-    codes = {r["dataset"]: r["pkey"] for r in projects.collect()}
-    parts = export_tables(staged, root_table, load_id, carry=("dataset",))
-    warehouse.write_load(parts, load_id, codes, dataset_column="dataset", counts=per_dataset)
-    return per_key.select("pkey", "table_name", "row_count")
+    codes = {r[DATASET_COLUMN]: r["pkey"] for r in projects.collect()}
+    root = stage(warehouse, export_root(tables, None, load_id, root_table, with_dataset=True), load_id, root_table)
+    parts = {root_table: root, **export_children(tables, root, None, root_table)}
+    warehouse.write_load(parts, load_id, codes, dataset_column=DATASET_COLUMN)
+    written = rows_per_project(warehouse, root, load_id, root_table)
+    grid = projects.select("pkey", F.explode(F.array(*[F.lit(n) for n in table_names(root_table)])).alias("table_name"))
+    return grid.join(written.withColumnRenamed("project_code", "pkey"), ["pkey", "table_name"], "left").select(
+        "pkey", "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
+    )
 
 
 def renest_documents(warehouse: Warehouse, dataset: str, root_table: str = ROOT_TABLE) -> DataFrame:
@@ -127,28 +171,13 @@ def renest_documents(warehouse: Warehouse, dataset: str, root_table: str = ROOT_
     return rebuilt.select(*DOCUMENT_COLUMNS)
 
 
-def unnest(documents: DataFrame, column: str, root_table: str = ROOT_TABLE) -> DataFrame:
-    """One collection of the documents as its child table: ``id``, ``_list_idx`` and the element fields."""
-    scoped = documents.select("id", column)
-    child = normalize(scoped, root_table, MAX_NESTING, root_key=("id",), with_lineage=False)[child_table(root_table, column)]
-    return child.select("id", LIST_IDX, *COLLECTIONS[column])
-
+def unnest(tables: Tables, project_key: str | None, column: str) -> DataFrame:
+    """One collection of a project's documents as a child table: ``id``, ``_list_idx`` and the element fields.
 
-def row_lineage(documents: DataFrame, load_id: str, root_table: str = ROOT_TABLE) -> dict[str, DataFrame]:
-    """The export's tables with lineage: ``_row_id`` and ``_load_id`` on the root, ``_parent_id`` on children."""
-    return export_tables(documents, root_table, load_id)
-
-
-__all__ = [
-    "DATASET_PREFIX",
-    "PARENT_ID",
-    "ROW_ID",
-    "dataset_name",
-    "element_counts",
-    "export_every_project",
-    "export_project",
-    "export_tables",
-    "renest_documents",
-    "row_lineage",
-    "unnest",
-]
+    One row per element of each issue's array, numbered in the array's sort
+    order, built from the child rows without assembling any array.
+    """
+    key = require_key(project_key)
+    elements = child_elements(tables, project_filter(tables, key))[column]
+    fields = COLLECTIONS[column]
+    return positions(elements, "id", fields, LIST_IDX).select("id", LIST_IDX, *fields)

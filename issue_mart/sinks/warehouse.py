@@ -95,7 +95,8 @@ class Warehouse:
     def ledger_rows(self, load_id: str) -> DataFrame:
         return self.ledger().where(F.col("load_id") == F.lit(load_id))
 
-    def _recorded(self, load_id: str) -> bool:
+    def recorded(self, load_id: str) -> bool:
+        """Whether the load is already published."""
         return bool(self.ledger_rows(load_id).where(F.col("status") == COMPLETED).limit(1).count())
 
     def _published_entry(self, dataset: str, table: str):
@@ -129,6 +130,27 @@ class Warehouse:
 
     # -- writing ----------------------------------------------------------
 
+    def _written_counts(self, load_id: str, tables: list[str], datasets: list[str]) -> DataFrame:
+        """Rows per dataset and table of a written load, zero where a dataset got none.
+
+        Counting needs no column of the files, so Spark answers it from the
+        Parquet footers.
+        """
+        grid = self.spark.createDataFrame([(d, t) for d in datasets for t in tables], "dataset string, table_name string")
+        parts = [
+            self.spark.read.parquet(self.load_path(load_id, t)).groupBy(DATASET_COLUMN).agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(t))
+            for t in tables
+            if self.exists(self.load_path(load_id, t))
+        ]
+        if not parts:
+            return grid.withColumn("row_count", F.lit(0).cast("bigint"))
+        written = parts[0]
+        for p in parts[1:]:
+            written = written.unionByName(p)
+        return grid.join(written, [DATASET_COLUMN, "table_name"], "left").select(
+            DATASET_COLUMN, "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
+        )
+
     def evolve(self, df: DataFrame, dataset: str, table: str) -> DataFrame:
         """Align a new load with the published table: new columns added, vanished ones kept as NULL."""
         previous = self.table_schema(dataset, table)
@@ -154,7 +176,7 @@ class Warehouse:
         loads ``counts`` (dataset, table_name, row_count) can be supplied.
         Returns the ledger rows of this load.
         """
-        if self._recorded(load_id):
+        if self.recorded(load_id):
             return self.ledger_rows(load_id)
         self.create_datasets(list(datasets))
         single = None if dataset_column else next(iter(datasets))
@@ -181,8 +203,10 @@ class Warehouse:
         if single is not None:
             rows = [(single, t, int(obs.get["rows"])) for t, obs in observed.items()]
             counted = self.spark.createDataFrame(rows, "dataset string, table_name string, row_count bigint")
-        else:
+        elif counts is not None:
             counted = counts
+        else:
+            counted = self._written_counts(load_id, list(tables), list(datasets))
         codes = self.spark.createDataFrame(list(datasets.items()), "dataset string, project_code string")
         schema_rows = self.spark.createDataFrame(list(schemas.items()), "table_name string, schema_json string")
         entries = (

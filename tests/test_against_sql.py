@@ -18,6 +18,7 @@ CHECKED = [
     "time_in_status", "issue_state_as_of", "field_value_timeline", "user_activity", "label_usage",
     "custom_field_coverage", "comment_thread_stats", "resolution_times", "link_clusters", "split_type_conflicts",
     "project_summary", "change_events", "comment_rows", "field_option_match", "custom_value_text",
+    "unnest_labels", "unnest_comments", "unnest_custom_fields", "unnest_changelog",
 ]
 
 

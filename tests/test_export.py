@@ -54,7 +54,8 @@ def test_failed_load_keeps_previous(spark, tables, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     export.export_project(tables, wh, "HUB", load_id="good")
     before = counts(wh, "tracker_hub")
-    parts = export.export_tables(documents.issue_documents(tables, "HUB"), load_id="bad")
+    root = export.export_root(tables, "HUB", "bad")
+    parts = {export.ROOT_TABLE: root, **export.export_children(tables, root, "HUB")}
     parts[FIVE[2]] = parts[FIVE[2]].withColumn("boom", F.raise_error(F.lit("stop")))
     with pytest.raises(Exception):
         wh.write_load(parts, "bad", {"tracker_hub": "HUB"})
@@ -95,7 +96,8 @@ def test_renest_equals_documents(spark, tables, tmp_path):
 
 
 def test_child_rows_point_at_parents(spark, tables):
-    parts = export.export_tables(documents.issue_documents(tables, "HUB"), load_id="x")
+    root = export.export_root(tables, "HUB", "x")
+    parts = {export.ROOT_TABLE: root, **export.export_children(tables, root, "HUB")}
     root_ids = parts[export.ROOT_TABLE].select("_row_id")
     for name in FIVE[1:]:
         child = parts[name]
