@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -78,14 +79,14 @@ class Warehouse:
     def datasets(self) -> DataFrame:
         return self._read_or_empty(self.datasets_path, DATASET_SCHEMA)
 
-    def create_datasets(self, names: DataFrame | Sequence[str]) -> None:
+    def create_datasets(self, names: Sequence[str]) -> None:
         """Register datasets that do not exist yet; existing ones are left alone."""
-        if not isinstance(names, DataFrame):
-            names = self.spark.createDataFrame([(n,) for n in names], "dataset string")
-        new = names.select(DATASET_COLUMN).distinct().join(self.datasets().select(DATASET_COLUMN), DATASET_COLUMN, "left_anti")
-        new.select(DATASET_COLUMN, F.current_timestamp().alias("created_at")).coalesce(1).write.mode("append").parquet(
-            self.datasets_path
-        )
+        wanted = sorted(set(names))
+        known = {r[DATASET_COLUMN] for r in self.datasets().where(F.col(DATASET_COLUMN).isin(wanted)).select(DATASET_COLUMN).distinct().collect()}
+        new = [n for n in wanted if n not in known]
+        if new:
+            rows = self.spark.createDataFrame([(n,) for n in new], "dataset string")
+            rows.select(DATASET_COLUMN, F.current_timestamp().alias("created_at")).coalesce(1).write.mode("append").parquet(self.datasets_path)
 
     # -- ledger -----------------------------------------------------------
 
@@ -99,15 +100,19 @@ class Warehouse:
         """Whether the load is already published."""
         return bool(self.ledger_rows(load_id).where(F.col("status") == COMPLETED).limit(1).count())
 
-    def _published_entry(self, dataset: str, table: str):
-        rows = (
-            self.ledger()
-            .where((F.col(DATASET_COLUMN) == F.lit(dataset)) & (F.col("table_name") == F.lit(table)) & (F.col("status") == COMPLETED))
-            .orderBy(F.col("loaded_at").desc(), F.col("load_id").desc())
-            .limit(1)
-            .collect()
+    def published_entries(self, datasets: Sequence[str] | None = None) -> dict:
+        """The latest completed ledger entry per (dataset, table): a small metadata read."""
+        ledger = self.ledger().where(F.col("status") == COMPLETED)
+        if datasets is not None:
+            ledger = ledger.where(F.col(DATASET_COLUMN).isin(list(datasets)))
+        order = F.struct("loaded_at", "load_id")
+        latest = ledger.groupBy(DATASET_COLUMN, "table_name").agg(
+            F.max_by(F.struct("load_id", "row_count", "schema_json"), order).alias("entry")
         )
-        return rows[0] if rows else None
+        return {(r[DATASET_COLUMN], r["table_name"]): r["entry"] for r in latest.collect()}
+
+    def _published_entry(self, dataset: str, table: str):
+        return self.published_entries([dataset]).get((dataset, table))
 
     # -- reading ----------------------------------------------------------
 
@@ -151,12 +156,12 @@ class Warehouse:
             DATASET_COLUMN, "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
         )
 
-    def evolve(self, df: DataFrame, dataset: str, table: str) -> DataFrame:
+    def evolve(self, df: DataFrame, dataset: str, table: str, entries: dict | None = None) -> DataFrame:
         """Align a new load with the published table: new columns added, vanished ones kept as NULL."""
-        previous = self.table_schema(dataset, table)
-        if previous is None:
+        entry = (entries if entries is not None else self.published_entries([dataset])).get((dataset, table))
+        if entry is None:
             return df
-        old = self.spark.createDataFrame([], previous)
+        old = self.spark.createDataFrame([], T.StructType.fromJson(json.loads(entry["schema_json"])))
         return df.unionByName(old, allowMissingColumns=True)
 
     def write_load(
@@ -180,26 +185,28 @@ class Warehouse:
             return self.ledger_rows(load_id)
         self.create_datasets(list(datasets))
         single = None if dataset_column else next(iter(datasets))
+        entries = self.published_entries([single]) if single is not None else {}
         observed: dict[str, Observation] = {}
         schemas: dict[str, str] = {}
+        writes = []
         for table, df in tables.items():
             if single is not None:
-                df = self.evolve(df, single, table)
+                df = self.evolve(df, single, table, entries)
                 obs = Observation(f"rows_{table}")
-                df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
                 observed[table] = obs
-                df = df.withColumn(DATASET_COLUMN, F.lit(single))
-                column = DATASET_COLUMN
+                schemas[table] = df.schema.json()
+                # One dataset: write its partition folder directly.
+                writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+                writes.append((writer, f"{self.load_path(load_id, table)}/{DATASET_COLUMN}={single}"))
             else:
                 df = df.withColumnRenamed(dataset_column, DATASET_COLUMN)
-                column = DATASET_COLUMN
-            schemas[table] = df.drop(column).schema.json()
-            (
-                df.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(column)
-                .parquet(self.load_path(load_id, table))
-            )
+                schemas[table] = df.drop(DATASET_COLUMN).schema.json()
+                writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATASET_COLUMN)
+                writes.append((writer, self.load_path(load_id, table)))
+        # The tables are independent: write them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for done in [pool.submit(writer.parquet, path) for writer, path in writes]:
+                done.result()
         if single is not None:
             rows = [(single, t, int(obs.get["rows"])) for t, obs in observed.items()]
             counted = self.spark.createDataFrame(rows, "dataset string, table_name string, row_count bigint")
