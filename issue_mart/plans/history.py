@@ -4,9 +4,10 @@ Change items are paired with their group (edit header) and ordered per issue by
 the group's date, then the item id. Where an answer only needs the first or
 last item on either side of a moment, it is an aggregate (``max_by`` /
 ``min_by``), which Spark combines map-side, so a long-running issue with a huge
-history never lands whole in one task. Spans between consecutive items need
-``lead`` over the issue's ordered items, a window per issue (or per issue and
-field).
+history never lands whole in one task. Spans between consecutive items pair
+each item with the next one by position within its issue (a skew-safe
+``lead`` built from a range partitioning and an equi-join), never by a window
+that would hold an issue's whole history in one task.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from issue_mart.operators.ranking import with_next
 from issue_mart.plans.documents import change_events
 from issue_mart.plans.reports import seconds_between
 
@@ -72,19 +74,25 @@ def issue_state_as_of(tables: Tables, as_of: dt.datetime | str) -> DataFrame:
 
 
 def time_in_status(tables: Tables, as_of: dt.datetime | str) -> DataFrame:
-    """Seconds each issue spent in each status, from its status changes up to ``as_of``."""
+    """Seconds each issue spent in each status, from its status changes up to ``as_of``.
+
+    Each status item is paired with the next one of its issue by a skew-safe
+    ``lead`` (see ``operators.ranking.with_next``), so an issue with a huge
+    history is spread over many tasks; the spans are then summed per issue
+    and status with a map-side combined aggregate.
+    """
     moment = _ts(as_of)
     issues = tables["issue"].select(F.col("id").alias("issue"), F.col("created").alias("issue_created"))
-    events = field_events(tables, "status").where(F.col("date") <= moment).join(issues, "issue", "inner")
-    w = Window.partitionBy("issue").orderBy("date", "item_id")
-    ordered = events.select(
-        "issue",
-        "issue_created",
-        "date",
-        "oldvalue",
-        "newvalue",
-        F.coalesce(F.lead("date").over(w), moment).alias("until"),
-        (F.row_number().over(w) == 1).alias("first"),
+    events = (
+        field_events(tables, "status")
+        .where(F.col("date") <= moment)
+        .join(issues, "issue", "inner")
+        .select("issue", "issue_created", "item_id", "date", "oldvalue", "newvalue")
+    )
+    ordered = with_next(events, "issue", ["date", "item_id"], ["date"]).select(
+        "issue", "issue_created", "date", "oldvalue", "newvalue",
+        F.coalesce(F.col("next_date"), moment).alias("until"),
+        (F.col("__pos") == 0).alias("first"),
     )
     after = ordered.select("issue", F.col("newvalue").alias("status"), seconds_between("date", "until").alias("seconds"))
     before = ordered.where(F.col("first") & F.col("oldvalue").isNotNull()).select(
@@ -95,14 +103,14 @@ def time_in_status(tables: Tables, as_of: dt.datetime | str) -> DataFrame:
 
 def field_value_timeline(tables: Tables) -> DataFrame:
     """Validity interval of every recorded field value: until the next change of the same field."""
-    events = field_events(tables)
-    w = Window.partitionBy("issue", "field").orderBy("date", "item_id")
-    return events.select(
+    events = field_events(tables).select("item_id", "issue", "field", "date", "newvalue", "newstring")
+    paired = with_next(events, ["issue", "field"], ["date", "item_id"], ["date"])
+    return paired.select(
         "item_id",
         "issue",
         "field",
         F.col("date").alias("valid_from"),
-        F.lead("date").over(w).alias("valid_to"),
+        F.col("next_date").alias("valid_to"),
         "newvalue",
         "newstring",
     )

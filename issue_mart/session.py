@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -33,9 +35,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; jobs that cut lineage need one."""
+    """The shared checkpoint folder; jobs that cut lineage need one.
+
+    Only a local-mode session without the setting falls back to a fresh local
+    temporary folder; on a cluster the setting must name a shared folder.
+    """
     value = checkpoint_dir(spark)
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that cut lineage need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that cut lineage need a shared folder")
+        value = tempfile.mkdtemp(prefix="issue-mart-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
     spark.sparkContext.setCheckpointDir(value)
     return value
