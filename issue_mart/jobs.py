@@ -50,7 +50,8 @@ def timestamp_parameter(spark: SparkSession, name: str, value=None) -> dt.dateti
 
 
 def tables(spark: SparkSession, source: str):
-    return read_parquet_tables(spark, source)
+    """The source tables, scanned with their declared schemas."""
+    return read_parquet_tables(spark, source, validate="declared")
 
 
 def work_location(spark: SparkSession, purpose: str, value: str | None = None) -> str:

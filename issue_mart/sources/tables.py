@@ -51,17 +51,25 @@ def read_parquet_tables(
     spark: SparkSession,
     location: str,
     names: Iterable[str] = SOURCE_TABLES,
-    validate: bool = True,
+    validate: bool | str = True,
 ) -> dict[str, DataFrame]:
     """Read ``<location>/<name>.parquet`` for each source table.
 
-    Only Parquet footers are touched here; scans, filters and column pruning
-    happen when a job's plan runs. With ``validate`` each table is checked
-    against its declared schema and rejected by name on a mismatch.
+    ``validate=True`` reads each file's stored schema first and rejects a
+    table whose columns or types differ, by name, before any job runs.
+    ``validate="declared"`` skips that footer read and scans with the declared
+    schema directly (the Parquet reader still fails on a column whose stored
+    type cannot be read as declared). ``validate=False`` keeps the stored
+    schema unchecked. Scans, filters and column pruning happen when a job's
+    plan runs.
     """
     tables = {}
     for name in names:
-        df = spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
+        path = f"{location.rstrip('/')}/{name}.parquet"
+        if validate == "declared":
+            tables[name] = spark.read.schema(source_schema(name)).parquet(path)
+            continue
+        df = spark.read.parquet(path)
         tables[name] = validate_schema(df, name) if validate else df
     return tables
 
