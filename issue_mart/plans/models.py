@@ -13,9 +13,11 @@ from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,11 +59,27 @@ def priority_training_split(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return labelled, unlabelled
 
 
+# Regularisation strengths tried; the one with the best cross-validated
+# accuracy on the training issues is kept, so text without signal falls back to
+# the class prior instead of overfitting.
+REGULARISATION = [0.01, 0.1, 1.0, 10.0]
+
+
 def fit_priority_classifier(labelled: DataFrame) -> PipelineModel:
     stages = _feature_stages(["issuetype", "project_key"], [])
     stages.append(StringIndexer(inputCol="priority", outputCol="label"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01, family="multinomial"))
-    return Pipeline(stages=stages).fit(labelled)
+    classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, family="multinomial")
+    stages.append(classifier)
+    grid = ParamGridBuilder().addGrid(classifier.regParam, REGULARISATION).build()
+    search = CrossValidator(
+        estimator=Pipeline(stages=stages),
+        estimatorParamMaps=grid,
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy"),
+        numFolds=3,
+        parallelism=4,
+        seed=11,
+    )
+    return search.fit(labelled).bestModel
 
 
 def predict_priority(model: PipelineModel, issues: DataFrame) -> DataFrame:
@@ -103,10 +121,21 @@ def resolution_features(tables: Tables) -> DataFrame:
 
 
 def fit_resolution_model(resolved: DataFrame) -> PipelineModel:
+    """A regularised linear model of log hours; the strength is chosen by cross-validation."""
     stages = _feature_stages(["issuetype", "priority_key", "project_key"], ["early_comments", "early_changes"])
-    stages.append(GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=7))
+    regression = LinearRegression(featuresCol="features", labelCol="label", maxIter=50, elasticNetParam=0.0)
+    stages.append(regression)
     training = resolved.where(F.col("hours") >= 0).withColumn("label", F.log1p("hours"))
-    return Pipeline(stages=stages).fit(training)
+    grid = ParamGridBuilder().addGrid(regression.regParam, [0.01, 0.1, 1.0, 10.0, 100.0]).build()
+    search = CrossValidator(
+        estimator=Pipeline(stages=stages),
+        estimatorParamMaps=grid,
+        evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
+        numFolds=3,
+        parallelism=4,
+        seed=11,
+    )
+    return search.fit(training).bestModel
 
 
 def resolution_time_regression(tables: Tables) -> DataFrame:
