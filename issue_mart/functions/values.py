@@ -1,9 +1,11 @@
 """Column functions that render stored values as text or JSON.
 
-Everything here returns a ``Column`` and stays inside Spark's generated code,
-except the floating-point renderer: the JVM's ``Double.toString`` is not always
-the shortest round-tripping form on every Java version, so doubles go through a
-small Arrow-batched helper that uses Python's shortest ``repr``.
+Everything here returns a ``Column`` and runs inside the JVM. Doubles render as
+their shortest round-tripping decimal: the JVM tries Java's formatting with 1,
+2, ... 15 significant digits and keeps the first that reads back, which is
+exact for such short decimals. The JVM's ``Double.toString`` is not shortest
+on every Java version, so the rare values that need 16 or 17 digits go to a
+small Arrow-batched helper using Python's shortest ``repr``.
 """
 
 from __future__ import annotations
@@ -53,8 +55,11 @@ def _float_renderer():
         return prefix + "0." + "0" * (-point) + text
 
     def render_series(values: pd.Series) -> pd.Series:
-        # NULL arrives as NaN; the caller masks NULL rows, so NaN is rendered as such.
-        return values.map(lambda v: shortest_float_text(float(v)))
+        # Only rows that need Python arrive non-NULL; everything else passes through.
+        out = pd.Series([None] * len(values), index=values.index, dtype=object)
+        mask = values.notna()
+        out[mask] = values[mask].map(lambda v: shortest_float_text(float(v)))
+        return out
 
     return shortest_float_text, F.pandas_udf(render_series, T.StringType())
 
@@ -62,10 +67,82 @@ def _float_renderer():
 shortest_float_text, _double_text = _float_renderer()
 
 
+# Up to this many significant digits, the JVM's formatting finds the shortest
+# round-tripping decimal exactly; longer ones are rendered by the helper above.
+JVM_DIGITS = 15
+
+
+def _scientific_shortest(c: Column) -> Column:
+    """``d.ddde±XX`` with the fewest digits (up to JVM_DIGITS) that read back to ``c``, else NULL.
+
+    Candidates are tried shortest first; CASE stops at the first that round-trips.
+    """
+    branches = None
+    for p in range(1, JVM_DIGITS + 1):
+        candidate = F.format_string(f"%.{p - 1}e", c)
+        test = candidate.try_cast("double") == c
+        branches = F.when(test, candidate) if branches is None else branches.when(test, candidate)
+    return branches
+
+
+def _pg_style(sci: Column) -> Column:
+    """Reformat ``[-]d.ddde±XX`` as positional text for exponents in [-4, 15), else ``d.ddde±XX``.
+
+    Intermediate values are bound once through single-element higher-order
+    functions, so the expression stays small however often they are used.
+    """
+    mantissa = F.regexp_extract(sci, r"^-?([0-9.]+)e", 1)
+    stripped = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"0+$", "")
+    parts = F.struct(
+        sci.startswith("-").alias("negative"),
+        F.when(stripped == F.lit(""), F.lit("0")).otherwise(stripped).alias("digits"),
+        F.regexp_extract(sci, r"e([+-][0-9]+)$", 1).cast("int").alias("exponent"),
+    )
+
+    def render(t: Column) -> Column:
+        digits, exponent = t["digits"], t["exponent"]
+        n = F.length(digits)
+        one = F.lit(1)
+        scientific = F.concat(
+            F.substring(digits, one, one),
+            F.when(n > 1, F.concat(F.lit("."), F.substring(digits, F.lit(2), n))).otherwise(F.lit("")),
+            F.lit("e"),
+            F.when(exponent >= 0, F.lit("+")).otherwise(F.lit("-")),
+            F.when(F.abs(exponent) < 10, F.concat(F.lit("0"), F.abs(exponent).cast("string"))).otherwise(F.abs(exponent).cast("string")),
+        )
+        whole = F.when(n <= exponent + 1, F.concat(digits, F.repeat(F.lit("0"), exponent + 1 - n))).otherwise(
+            F.concat(F.substring(digits, one, exponent + 1), F.lit("."), F.substring(digits, exponent + 2, n))
+        )
+        fraction = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+        body = (
+            F.when(digits == F.lit("0"), F.lit("0"))
+            .when((exponent < -4) | (exponent >= 15), scientific)
+            .when(exponent >= 0, whole)
+            .otherwise(fraction)
+        )
+        return F.concat(F.when(t["negative"], F.lit("-")).otherwise(F.lit("")), body)
+
+    return F.transform(F.array(parts), render)[0]
+
+
 def double_text(col: Column | str) -> Column:
-    """Shortest round-tripping text of a double column (NULL stays NULL)."""
+    """Shortest round-tripping text of a double column (NULL stays NULL).
+
+    Stays in the JVM for values with at most 15 significant digits (nearly
+    all stored numbers): any decimal that short is far enough from the next
+    one that Java's formatting, tried shortest first, finds exactly the
+    shortest string that reads back. Only longer values go through the
+    Python helper, which receives NULL for every other row.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNotNull(), _double_text(c))
+    finite = c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    jvm = F.transform(F.array(_scientific_shortest(c)), lambda s: F.when(s.isNotNull(), _pg_style(s)))[0]
+    special = (
+        F.when(F.isnan(c), F.lit("NaN"))
+        .when(c == F.lit(float("inf")), F.lit("Infinity"))
+        .when(c == F.lit(float("-inf")), F.lit("-Infinity"))
+    )
+    return F.when(c.isNotNull(), F.coalesce(special, jvm, _double_text(F.when(finite & jvm.isNull(), c))))
 
 
 def timestamp_text(col: Column | str) -> Column:

@@ -52,3 +52,23 @@ def test_timestamp_texts(spark):
         ("2024-01-02 03:04:05.12", "2024-01-02T03:04:05.12"),
         ("2024-02-01 00:00:00", "2024-02-01T00:00:00"),
     ]
+
+
+def test_double_text_equals_shortest_repr_on_random_doubles(spark):
+    import random
+    import struct
+
+    rng = random.Random(7)
+    values = [0.1 + 0.2, 1 / 3, 8.41e21, 5e-324, 1.7976931348623157e308, 1e-300, -1e300, 123456789012345.0, 1234567890123456.0]
+    for _ in range(20000):
+        k = rng.random()
+        if k < 0.4:
+            values.append(round(rng.uniform(-1e5, 1e5), rng.randint(0, 6)))
+        elif k < 0.7:
+            values.append(struct.unpack("d", struct.pack("Q", rng.getrandbits(64)))[0])
+        else:
+            values.append(rng.uniform(-1, 1) * 10 ** rng.randint(-40, 40))
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select("x", double_text("x").alias("t")).collect()
+    bad = [(r.x, r.t) for r in rows if r.t != shortest_float_text(r.x)]
+    assert not bad, bad[:5]
