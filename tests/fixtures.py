@@ -54,6 +54,6 @@ def golden_tables(spark: SparkSession) -> dict:
             (8, 11, 99, None, "x", None, None, None),
         ],
         "changegroup": [(100, 10, "K2", T1), (101, 11, "K1", T2)],
-        "changeitem": [(1000, 100, "jira", "status", "1", "Open", "2", "Done"), (1001, 100, "jira", "assignee", None, None, "K1", "ana")],
+        "changeitem": [(1000, 100, "system", "status", "1", "Open", "2", "Done"), (1001, 100, "system", "assignee", None, None, "K1", "ana")],
     }
     return {name: spark.createDataFrame(data, SOURCE_DDL[name]) for name, data in rows.items()}
