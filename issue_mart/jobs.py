@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issue_mart.plans import custom_fields, documents, estimates, export, history, incremental, models, relations, reports
+from issue_mart.plans import custom_fields, documents, estimates, export, history, incremental, models, nested, relations, reports
 from issue_mart.sinks.warehouse import Warehouse
 from issue_mart.sources.query import read_query
 from issue_mart.sources.snapshot import write_snapshot
@@ -373,3 +373,13 @@ def priority_classifier(spark: SparkSession, source: str) -> DataFrame:
 def resolution_time_regression(spark: SparkSession, source: str) -> DataFrame:
     """Predicted hours to resolution for open issues."""
     return models.resolution_time_regression(tables(spark, source))
+
+
+def issue_documents_json(spark: SparkSession, source: str, project_key: str | None = None) -> DataFrame:
+    """One project's issue documents with the collections as JSON text."""
+    return documents.issue_documents_json(tables(spark, source), parameter(spark, "project_key", project_key))
+
+
+def normalize_nested(spark: SparkSession, source: str, max_nesting: int = 2) -> DataFrame:
+    """Nested issue records split into linked tables; one summary row per table produced."""
+    return nested.table_summary(nested.normalize_issue_records(tables(spark, source), max_nesting))

@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issue_mart.functions.values import first_filled_text
+from issue_mart.functions.values import first_filled_text, json_timestamp_text, to_json_text
 from issue_mart.operators.relational import attach, collect_sorted, lookup, resolve_user, scope
 
 Tables = Mapping[str, DataFrame]
@@ -321,3 +321,31 @@ def collect_custom_fields(tables: Tables) -> DataFrame:
 def collect_changelog(tables: Tables) -> DataFrame:
     elements = changelog_elements(tables["changegroup"], tables["changeitem"], tables["app_user"])
     return collect_sorted(elements, "id", CHANGELOG_FIELDS, "changelog")
+
+
+def _json_elements(column: str, fields: list[str]):
+    """The sorted array of a collection as JSON text, timestamps written ``YYYY-MM-DDTHH:MM:SS[.f]``."""
+    timestamp_fields = {"create_date", "update_date", "date"}
+
+    def element(e):
+        return F.struct(*[(json_timestamp_text(e[f]) if f in timestamp_fields else e[f]).alias(f) for f in fields])
+
+    if column == "etiquettes":
+        return to_json_text(F.col(column))
+    return to_json_text(F.transform(F.col(column), element))
+
+
+def documents_as_json(documents: DataFrame) -> DataFrame:
+    """Issue documents with each collection serialised as JSON text (NULL stays NULL).
+
+    Objects keep every member, NULL ones as JSON null, in field order.
+    """
+    return documents.select(
+        *SCALAR_COLUMNS,
+        *[F.when(F.col(c).isNotNull(), _json_elements(c, fields)).alias(c) for c, fields in COLLECTIONS.items()],
+    )
+
+
+def issue_documents_json(tables: Tables, project_key: str | None) -> DataFrame:
+    """One project's issue documents with the four collections as JSON text."""
+    return documents_as_json(issue_documents(tables, project_key))

@@ -1,0 +1,15 @@
+-- Issue documents of the project whose key is $project_key, collections as JSON text.
+SELECT
+    id, project, project_code, numero, type_urgence, type_tache, sous_type_tache, resume, status_tache,
+    createur, rapporteur, responsable, resolution, niveau_securite, nb_votes, nb_observateurs, description,
+    priorite, create_date, update_date, resolution_date, echeance_date,
+    CAST(to_json(etiquettes) AS VARCHAR) AS etiquettes,
+    CAST(to_json(list_transform(commentaires, lambda c: {
+        'create_date': replace(CAST(c.create_date AS VARCHAR), ' ', 'T'),
+        'update_date': replace(CAST(c.update_date AS VARCHAR), ' ', 'T'),
+        'auteur': c.auteur, 'description': c.description})) AS VARCHAR) AS commentaires,
+    CAST(to_json(custom_fields) AS VARCHAR) AS custom_fields,
+    CAST(to_json(list_transform(changelog, lambda c: {
+        'date': replace(CAST(c.date AS VARCHAR), ' ', 'T'), 'auteur': c.auteur, 'field': c.field,
+        'oldvalue': c.oldvalue, 'oldstring': c.oldstring, 'newvalue': c.newvalue, 'newstring': c.newstring})) AS VARCHAR) AS changelog
+FROM ($issue_documents)

@@ -4,7 +4,7 @@ import pytest
 
 from issue_mart import jobs
 from issue_mart.plans.checks import check_sql
-from tests.helpers import assert_same_rows, data_dir, duck
+from tests.helpers import assert_same_rows, canonical, data_dir, duck
 
 STANDARD_TIMES = {
     "issue_state_as_of": {"as_of": "TIMESTAMP '2024-01-01 00:00:00'"},
@@ -39,3 +39,19 @@ def test_documents_on_odd_rows(spark, scale):
     for key in ["HUB", "Hub", "nope"]:
         assert_same_rows(jobs.issue_documents(spark, location, project_key=key), duck(location), check_sql("issue_documents", project_key=key))
     assert_same_rows(jobs.all_issue_documents(spark, location), duck(location), check_sql("all_issue_documents"))
+
+
+def test_documents_as_json(spark, con):
+    import json
+
+    df = jobs.issue_documents_json(spark, data_dir("sf0.01"))
+    rel = con.sql(check_sql("issue_documents_json", project_key="HUB"))
+    assert df.columns == rel.columns
+
+    def parsed(row):
+        row = list(row)
+        for i in range(22, 26):
+            row[i] = json.dumps(json.loads(row[i]), sort_keys=True) if row[i] is not None else None
+        return canonical(tuple(row))
+
+    assert sorted(map(parsed, df.collect()), key=repr) == sorted(map(parsed, rel.fetchall()), key=repr)

@@ -85,3 +85,21 @@ def test_split_variants(spark):
     df = spark.createDataFrame([(1, "007"), (2, ""), (3, " 5"), (4, None), (5, "-2.5e-3"), (6, "1.")], "id long, value string")
     rows = {r.id: (r.value, r.value__v_text) for r in split_variants(df, "value").collect()}
     assert rows == {1: (7.0, None), 2: (None, ""), 3: (None, " 5"), 4: (None, None), 5: (-0.0025, None), 6: (None, "1.")}
+
+
+def test_issue_records_split_three_levels(spark):
+    import json
+
+    from issue_mart.plans import nested
+    from issue_mart.sources.tables import read_parquet_tables
+    from tests.helpers import data_dir
+
+    t = read_parquet_tables(spark, data_dir("sf0.001"))
+    parts = nested.normalize_issue_records(t)
+    assert sorted(parts) == ["issue_records", "issue_records__changes", "issue_records__changes__items", "issue_records__comments", "issue_records__labels"]
+    items = parts["issue_records__changes__items"].collect()
+    assert items and all(set(json.loads(r.before)) == {"value", "text"} for r in items)
+    groups = {r._row_id for r in parts["issue_records__changes"].collect()}
+    assert all(r._parent_id in groups for r in items)
+    summary = {r.table_name: r.row_count for r in nested.table_summary(parts).collect()}
+    assert summary["issue_records"] == parts["issue_records"].count()
