@@ -13,6 +13,16 @@ import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+# Check statements sit beside the code of the job they describe.
+_FOLDERS = [_HERE, _HERE.parent / "sources", _HERE.parent / "streaming", _HERE.parent / "sinks"]
+
+
+def _find(name: str) -> Path | None:
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path
+    return None
 
 
 def _quote(value: str) -> str:
@@ -21,11 +31,14 @@ def _quote(value: str) -> str:
 
 def check_sql(name: str, project_key: str | None = None, **params: str) -> str:
     """The check statement ``<name>.sql`` with its markers filled in."""
-    text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    found = _find(name)
+    if found is None:
+        raise FileNotFoundError(f"no check statement named {name}")
+    text = found.read_text(encoding="utf-8")
 
     def nested(match: re.Match) -> str:
         inner = match.group(1)
-        if (_HERE / f"{inner}.sql").exists():
+        if _find(inner) is not None:
             return check_sql(inner, project_key, **params)
         return match.group(0)
 
@@ -38,4 +51,4 @@ def check_sql(name: str, project_key: str | None = None, **params: str) -> str:
 
 
 def available_checks() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))

@@ -1,0 +1,7 @@
+-- Rows of each of the five export tables for the project whose key is $project_key.
+WITH d AS ($issue_documents)
+SELECT 'issues' AS table_name, count(*) AS row_count FROM d
+UNION ALL SELECT 'issues__etiquettes', COALESCE(sum(len(etiquettes)), 0) FROM d
+UNION ALL SELECT 'issues__commentaires', COALESCE(sum(len(commentaires)), 0) FROM d
+UNION ALL SELECT 'issues__custom_fields', COALESCE(sum(len(custom_fields)), 0) FROM d
+UNION ALL SELECT 'issues__changelog', COALESCE(sum(len(changelog)), 0) FROM d

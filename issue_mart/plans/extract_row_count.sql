@@ -1,0 +1,2 @@
+-- Document rows of the project whose key is $project_key.
+SELECT $project_key AS project_code, count(*) AS row_count FROM ($issue_documents)

@@ -1,0 +1,2 @@
+-- The default dataset of the project whose key is $project_key, with its five tables' rows.
+SELECT 'tracker_' || lower($project_key) AS dataset, table_name, row_count FROM ($export_counts)

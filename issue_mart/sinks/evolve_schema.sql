@@ -1,0 +1,2 @@
+-- The table after a narrower load is replaced by the 22 scalar columns: the vanished column stays, NULL.
+SELECT *, CAST(NULL AS VARCHAR) AS legacy_ref FROM ($issue_scalars) WHERE project_code = $project_key

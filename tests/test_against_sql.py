@@ -19,6 +19,7 @@ CHECKED = [
     "custom_field_coverage", "comment_thread_stats", "resolution_times", "link_clusters", "split_type_conflicts",
     "project_summary", "change_events", "comment_rows", "field_option_match", "custom_value_text",
     "unnest_labels", "unnest_comments", "unnest_custom_fields", "unnest_changelog",
+    "query_source", "extract_row_count", "custom_field_pivot", "source_snapshot", "dataset_sink",
 ]
 
 
