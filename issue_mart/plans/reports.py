@@ -256,7 +256,13 @@ def orphan_children(tables: Tables) -> DataFrame:
     group_ids = tables["changegroup"].select(F.col("id").alias("__parent"))
 
     def orphans(name: str, df: DataFrame, row_id: Column, key: str, parents: DataFrame, reason: str) -> DataFrame:
-        return df.join(parents, F.col(key) == F.col("__parent"), "left_anti").select(
+        # Find the dangling keys first (one row per distinct key, combined
+        # map-side), then pick their rows: the full child table is only
+        # semi-joined to that small key set, never shuffled against all parents.
+        dangling = (
+            df.select(F.col(key).alias("__key")).distinct().join(parents, F.col("__key") == F.col("__parent"), "left_anti")
+        )
+        return df.join(dangling, F.col(key).eqNullSafe(F.col("__key")), "left_semi").select(
             F.lit(name).alias("source_table"),
             row_id.cast("bigint").alias("row_id"),
             F.col(key).cast("bigint").alias("parent_id"),
