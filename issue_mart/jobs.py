@@ -11,7 +11,6 @@ overrides by keyword or through the Spark setting ``spark.issue_mart.<name>``.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 import uuid
 

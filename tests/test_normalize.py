@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from issue_mart.operators.normalize import NameCollisionError, normalize, renest, snake_case
 from issue_mart.operators.typing import infer_json_columns, split_variants

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from issue_mart.functions.values import double_text, json_timestamp_text, shortest_float_text, timestamp_text
 
