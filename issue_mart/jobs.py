@@ -208,8 +208,8 @@ def infer_json_fields(spark: SparkSession, source: str) -> DataFrame:
 
 def orphan_children(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
     """Child rows whose parent is missing, written to a quarantine table and read back from it."""
-    path = work_location(spark, "quarantine", quarantine)
-    reports.orphan_children(tables(spark, source)).write.mode("overwrite").parquet(path)
+    path = f"{work_location(spark, 'quarantine', quarantine).rstrip('/')}/run={export.new_load_id()}"
+    reports.orphan_children(tables(spark, source)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -357,7 +357,8 @@ def query_source(spark: SparkSession, source: str, sql: str | None = None, param
 def source_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Validate and land all twelve source tables as a Parquet snapshot."""
     raw = read_parquet_tables(spark, source, validate=False)
-    return write_snapshot(spark, raw, work_location(spark, "snapshot", target))
+    folder = f"{work_location(spark, 'snapshot', target).rstrip('/')}/snapshot={export.new_load_id()}"
+    return write_snapshot(spark, raw, folder)
 
 
 # ---------------------------------------------------------------------------

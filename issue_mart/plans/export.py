@@ -89,9 +89,9 @@ def export_children(tables: Tables, root: DataFrame, project_key: str | None, ro
 
 
 def stage(warehouse: Warehouse, df: DataFrame, load_id: str, name: str) -> DataFrame:
-    """Write ``df`` once under the load's staging folder and read it back, cutting its lineage."""
-    path = f"{warehouse.root}/_staging/{load_id}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` once under a fresh staging folder of the load and read it back, cutting its lineage."""
+    path = f"{warehouse.root}/_staging/{load_id}/a{uuid.uuid4().hex}/{name}"
+    df.write.mode("errorifexists").parquet(path)
     return warehouse.spark.read.parquet(path)
 
 
@@ -124,10 +124,11 @@ def rows_per_project(warehouse: Warehouse, root: DataFrame, load_id: str, root_t
     Child rows are counted per parent first (one column read, combined
     map-side), then attributed to their root row's project.
     """
+    attempt = warehouse.ledger_rows(load_id).select("attempt").first()["attempt"]
     owners = root.select(F.col(ROW_ID).alias(PARENT_ID), "project_code")
     parts = [root.groupBy("project_code").agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(root_table))]
     for name in table_names(root_table)[1:]:
-        written = warehouse.spark.read.parquet(warehouse.load_path(load_id, name)).select(PARENT_ID)
+        written = warehouse.spark.read.parquet(warehouse.load_path(load_id, attempt, name)).select(PARENT_ID)
         per_parent = written.groupBy(PARENT_ID).agg(F.count(F.lit(1)).alias("n"))
         per_project = per_parent.join(owners, PARENT_ID).groupBy("project_code").agg(F.sum("n").alias("row_count"))
         parts.append(per_project.withColumn("table_name", F.lit(name)))

@@ -3,9 +3,10 @@
 Layout under the warehouse root (any Hadoop-compatible path):
 
 - ``_datasets/``: one row per dataset, appended the first time it is used.
-- ``_loads/<load_id>/<table>/dataset=<name>/``: the rows of one table of one
-  load. Every load is staged in its own folder, so writing never touches what
-  readers currently see.
+- ``_loads/<load_id>/<attempt>/<table>/dataset=<name>/``: the rows of one
+  table of one load. Every run of a load writes a fresh attempt folder, so
+  writing never touches what readers currently see, and nothing is ever
+  overwritten or deleted.
 - ``_ledger/``: append-only; one row per table of each completed load, with
   its row count, schema and location. A load is published by appending its
   ledger rows in one file, after all its tables are written.
@@ -13,13 +14,14 @@ Layout under the warehouse root (any Hadoop-compatible path):
 Readers resolve a table through the ledger to the latest completed load, so
 they see either the previous load or the new one, never a partial write, and a
 load that fails part-way leaves the previous one in place. Rerunning a load id
-rewrites only that load's staged partitions; a load id that is already in the
-ledger is not written or recorded again.
+writes a new attempt, which the ledger then names; a load id that is already
+in the ledger is not written or recorded again.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -37,6 +39,7 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
         T.StructField("loaded_at", T.TimestampType()),
         T.StructField("schema_json", T.StringType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 DATASET_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("created_at", T.TimestampType())])
@@ -59,8 +62,8 @@ class Warehouse:
     def datasets_path(self) -> str:
         return f"{self.root}/_datasets"
 
-    def load_path(self, load_id: str, table: str) -> str:
-        return f"{self.root}/_loads/{load_id}/{table}"
+    def load_path(self, load_id: str, attempt: str, table: str) -> str:
+        return f"{self.root}/_loads/{load_id}/{attempt}/{table}"
 
     def exists(self, path: str) -> bool:
         """Whether ``path`` exists, asked of the path's own Hadoop file system."""
@@ -107,7 +110,7 @@ class Warehouse:
             ledger = ledger.where(F.col(DATASET_COLUMN).isin(list(datasets)))
         order = F.struct("loaded_at", "load_id")
         latest = ledger.groupBy(DATASET_COLUMN, "table_name").agg(
-            F.max_by(F.struct("load_id", "row_count", "schema_json"), order).alias("entry")
+            F.max_by(F.struct("load_id", "attempt", "row_count", "schema_json"), order).alias("entry")
         )
         return {(r[DATASET_COLUMN], r["table_name"]): r["entry"] for r in latest.collect()}
 
@@ -122,7 +125,7 @@ class Warehouse:
         if entry is None:
             raise LookupError(f"no completed load of {dataset}.{table}")
         schema = T.StructType.fromJson(json.loads(entry["schema_json"]))
-        path = f"{self.load_path(entry['load_id'], table)}/{DATASET_COLUMN}={dataset}"
+        path = f"{self.load_path(entry['load_id'], entry['attempt'], table)}/{DATASET_COLUMN}={dataset}"
         if entry["row_count"] == 0:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
@@ -135,7 +138,7 @@ class Warehouse:
 
     # -- writing ----------------------------------------------------------
 
-    def _written_counts(self, load_id: str, tables: list[str], datasets: list[str]) -> DataFrame:
+    def _written_counts(self, load_id: str, attempt: str, tables: list[str], datasets: list[str]) -> DataFrame:
         """Rows per dataset and table of a written load, zero where a dataset got none.
 
         Counting needs no column of the files, so Spark answers it from the
@@ -143,9 +146,9 @@ class Warehouse:
         """
         grid = self.spark.createDataFrame([(d, t) for d in datasets for t in tables], "dataset string, table_name string")
         parts = [
-            self.spark.read.parquet(self.load_path(load_id, t)).groupBy(DATASET_COLUMN).agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(t))
+            self.spark.read.parquet(self.load_path(load_id, attempt, t)).groupBy(DATASET_COLUMN).agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(t))
             for t in tables
-            if self.exists(self.load_path(load_id, t))
+            if self.exists(self.load_path(load_id, attempt, t))
         ]
         if not parts:
             return grid.withColumn("row_count", F.lit(0).cast("bigint"))
@@ -186,6 +189,9 @@ class Warehouse:
         self.create_datasets(list(datasets))
         single = None if dataset_column else next(iter(datasets))
         entries = self.published_entries([single]) if single is not None else {}
+        # Every run writes into its own attempt folder: nothing written
+        # before is overwritten, and only the attempt the ledger names is read.
+        attempt = "a" + uuid.uuid4().hex
         observed: dict[str, Observation] = {}
         schemas: dict[str, str] = {}
         writes = []
@@ -196,13 +202,13 @@ class Warehouse:
                 observed[table] = obs
                 schemas[table] = df.schema.json()
                 # One dataset: write its partition folder directly.
-                writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-                writes.append((writer, f"{self.load_path(load_id, table)}/{DATASET_COLUMN}={single}"))
+                writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+                writes.append((writer, f"{self.load_path(load_id, attempt, table)}/{DATASET_COLUMN}={single}"))
             else:
                 df = df.withColumnRenamed(dataset_column, DATASET_COLUMN)
                 schemas[table] = df.drop(DATASET_COLUMN).schema.json()
-                writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATASET_COLUMN)
-                writes.append((writer, self.load_path(load_id, table)))
+                writer = df.write.mode("errorifexists").partitionBy(DATASET_COLUMN)
+                writes.append((writer, self.load_path(load_id, attempt, table)))
         # The tables are independent: write them as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=len(writes)) as pool:
             for done in [pool.submit(writer.parquet, path) for writer, path in writes]:
@@ -213,7 +219,7 @@ class Warehouse:
         elif counts is not None:
             counted = counts
         else:
-            counted = self._written_counts(load_id, list(tables), list(datasets))
+            counted = self._written_counts(load_id, attempt, list(tables), list(datasets))
         codes = self.spark.createDataFrame(list(datasets.items()), "dataset string, project_code string")
         schema_rows = self.spark.createDataFrame(list(schemas.items()), "table_name string, schema_json string")
         entries = (
@@ -228,6 +234,7 @@ class Warehouse:
                 F.lit(COMPLETED).alias("status"),
                 F.current_timestamp().alias("loaded_at"),
                 "schema_json",
+                F.lit(attempt).alias("attempt"),
             )
         )
         entries.coalesce(1).write.mode("append").parquet(self.ledger_path)
