@@ -31,6 +31,8 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
     return value or None
 
 
@@ -45,6 +47,5 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; jobs that cut lineage need a shared folder")
         value = tempfile.mkdtemp(prefix="issue-mart-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", value)
     spark.sparkContext.setCheckpointDir(value)
     return value

@@ -17,3 +17,15 @@ def test_positions_match_row_number_with_a_hot_key(spark):
     want = df.withColumn("_list_idx", F.row_number().over(w) - 1)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert got.where("k = 1").agg(F.max("_list_idx")).first()[0] == 2999
+
+
+def test_with_next_matches_lead(spark):
+    from issue_mart.operators.ranking import with_next
+
+    rng = random.Random(4)
+    rows = [(i, 1 if i % 3 else rng.randrange(2, 40), rng.choice(["a", "b"]), rng.randrange(1000)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "item long, k long, f string, t long")
+    got = {r.item: (r["__pos"], r.next_t, r.next_exists) for r in with_next(df, ["k", "f"], ["t", "item"], ["t"]).collect()}
+    w = Window.partitionBy("k", "f").orderBy("t", "item")
+    want = df.select("item", (F.row_number().over(w) - 1).alias("p"), F.lead("t").over(w).alias("n"))
+    assert got == {r.item: (r.p, r.n, r.n is not None) for r in want.collect()}
