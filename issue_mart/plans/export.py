@@ -20,6 +20,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from issue_mart.operators.normalize import LIST_IDX, LOAD_ID, PARENT_ID, ROW_ID, content_row_ids, renest
 from issue_mart.operators.ranking import positions
@@ -78,11 +79,30 @@ def export_children(tables: Tables, root: DataFrame, project_key: str | None, ro
     elements = child_elements(tables, scoped)
     carry = [DATASET_COLUMN] if DATASET_COLUMN in root.columns else []
     parents = root.select("id", F.col(ROW_ID).alias(PARENT_ID), *carry)
+    # All four collections are numbered in one ranking: each row carries its
+    # collection's tag and its element as a struct (NULL for the other
+    # collections), and positions are counted within (tag, issue) in element
+    # order. One range shuffle and one checkpoint serve all four tables.
+    payload_types = {c: T.StructType([elements[c].schema[f] for f in COLLECTIONS[c]]) for c in COLLECTIONS}
+    tagged = None
+    for column, fields in COLLECTIONS.items():
+        part = elements[column].select(
+            F.lit(column).alias("__table"),
+            "id",
+            *[
+                (F.struct(*[F.col(f) for f in fields]) if c == column else F.lit(None).cast(payload_types[c])).alias(f"__p_{c}")
+                for c in COLLECTIONS
+            ],
+        )
+        tagged = part if tagged is None else tagged.unionByName(part)
+    ranked = positions(tagged, ["__table", "id"], [f"__p_{c}" for c in COLLECTIONS], LIST_IDX)
     out = {}
     for column, fields in COLLECTIONS.items():
         name = child_table(root_table, column)
-        ranked = positions(elements[column], "id", fields, LIST_IDX)
-        child = ranked.join(parents, "id")
+        numbered = ranked.where(F.col("__table") == F.lit(column)).select(
+            "id", LIST_IDX, *[F.col(f"__p_{column}")[f].alias(f) for f in fields]
+        )
+        child = numbered.join(parents, "id")
         row_id = F.sha2(F.concat_ws("/", F.col(PARENT_ID), F.lit(name), F.col(LIST_IDX).cast("string")), 256)
         out[name] = child.select("id", LIST_IDX, *fields, PARENT_ID, row_id.alias(ROW_ID), *carry)
     return out
