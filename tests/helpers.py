@@ -48,7 +48,7 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list
     return rel.columns, rel.fetchall()
 
 
-def assert_same_rows(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, float_tol: bool = True) -> None:
+def assert_same_rows(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> None:
     """Same column names and the same multiset of rows."""
     columns, expected = duck_rows(con, sql)
     assert df.columns == columns, (df.columns, columns)
