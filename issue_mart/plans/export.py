@@ -18,7 +18,7 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,7 +39,7 @@ def dataset_name(project_key: str, dataset: str | None = None) -> str:
     return (dataset if dataset else DATASET_PREFIX + project_key).lower()
 
 
-def dataset_of(project_code) -> F.Column:
+def dataset_of(project_code: Column) -> Column:
     return F.lower(F.concat(F.lit(DATASET_PREFIX), project_code))
 
 
