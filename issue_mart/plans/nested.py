@@ -1,11 +1,15 @@
-"""Nested issue records and their normalisation into linked tables.
+"""Nested change records and their normalisation into linked tables.
 
-``issue_records`` nests an issue three levels deep: the project and the three
-people as structs, labels, comments with an author struct, and change groups
-each holding their changed fields, whose before and after values are structs.
-``normalize_issue_records`` splits them with the generic normaliser: structs
-become ``a__b`` columns, lists become child tables down to the nesting limit,
-and anything deeper stays as JSON text.
+``change_records`` gives one nested record per change group (one edit of an
+issue): its author as a struct, the issue with its project and the project
+lead nested three levels deep, and the list of changed fields, each with its
+before and after values as structs. ``normalize_change_records`` splits them
+with the generic normaliser: structs become ``a__b`` columns, the list of
+changed fields becomes a child table, and what lies deeper than the nesting
+limit (the project lead) stays as JSON text.
+
+A record's list holds the fields of one edit, so no record grows with an
+issue's history, however long-running the issue.
 """
 
 from __future__ import annotations
@@ -16,46 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issue_mart.operators.normalize import normalize
-from issue_mart.operators.relational import attach, resolve_user
-from issue_mart.plans.documents import change_events
+from issue_mart.operators.relational import resolve_user
 
 Tables = Mapping[str, DataFrame]
 
-RECORD_TABLE = "issue_records"
-
-
-def _person(key: str, name: str):
-    return F.struct(F.col(key).alias("key"), F.col(name).alias("name"))
+RECORD_TABLE = "change_records"
 
 
-def issue_records(tables: Tables) -> DataFrame:
-    """One nested record per issue of an existing project (times user-key matches, as documents)."""
+def change_records(tables: Tables) -> DataFrame:
+    """One nested record per change group of an existing issue (times user-key matches)."""
     users = tables["app_user"]
-    projects = tables["project"].select(F.col("id").alias("__pid"), F.col("pkey").alias("__pkey"), F.col("pname").alias("__pname"))
-    issues = tables["issue"].join(projects, F.col("project") == F.col("__pid"), "inner")
-    for role in ("creator", "reporter", "assignee"):
-        issues = resolve_user(issues, users, role, f"__{role}_name")
-    base = issues.select(
-        "id",
-        F.col("summary").alias("summary"),
-        F.struct(F.col("__pid").alias("id"), F.col("__pkey").alias("key"), F.col("__pname").alias("name")).alias("project"),
-        F.struct(*[_person(r, f"__{r}_name").alias(r) for r in ("creator", "reporter", "assignee")]).alias("people"),
-    )
-    labels = tables["issuelabel"].groupBy(F.col("issue").alias("id")).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("label"))), lambda e: e["label"]).alias("labels")
-    )
-    comment_rows = resolve_user(tables["issueaction"], users, "author", "__author_name")
-    comments = comment_rows.groupBy(F.col("issueid").alias("id")).agg(
-        F.sort_array(
-            F.collect_list(F.struct("created", "updated", _person("author", "__author_name").alias("author"), F.col("actionbody").alias("body")))
-        ).alias("comments")
-    )
-    items = change_events(tables["changegroup"], tables["changeitem"])
-    groups = items.groupBy("group_id", "issue", "date", "author").agg(
+    items = tables["changeitem"].groupBy(F.col("groupid").alias("__group")).agg(
         F.sort_array(
             F.collect_list(
                 F.struct(
-                    "item_id",
+                    F.col("id").alias("item_id"),
                     "field",
                     F.struct(F.col("oldvalue").alias("value"), F.col("oldstring").alias("text")).alias("before"),
                     F.struct(F.col("newvalue").alias("value"), F.col("newstring").alias("text")).alias("after"),
@@ -63,14 +42,39 @@ def issue_records(tables: Tables) -> DataFrame:
             )
         ).alias("items")
     )
-    changes = groups.groupBy(F.col("issue").alias("id")).agg(
-        F.sort_array(F.collect_list(F.struct("date", "group_id", "author", "items"))).alias("changes")
+    projects = resolve_user(tables["project"], users, "lead", "__lead_name").select(
+        F.col("id").alias("__pid"),
+        F.struct(
+            F.col("id").alias("id"),
+            F.col("pkey").alias("key"),
+            F.struct(F.col("lead").alias("key"), F.col("__lead_name").alias("name")).alias("lead"),
+        ).alias("__project"),
+    )
+    issues = (
+        tables["issue"]
+        .join(projects, F.col("project") == F.col("__pid"), "left")
+        .select(
+            F.col("id").alias("__issue"),
+            F.struct(F.col("id").alias("id"), F.col("issuenum").alias("number"), F.col("__project").alias("project")).alias("issue"),
+        )
+    )
+    groups = resolve_user(tables["changegroup"], users, "author", "__author_name")
+    records = (
+        groups.join(issues, F.col("issueid") == F.col("__issue"), "inner")
+        .join(items, F.col("id") == F.col("__group"), "left")
+        .select(
+            F.col("id").alias("group_id"),
+            "created",
+            F.struct(F.col("author").alias("key"), F.col("__author_name").alias("name")).alias("author"),
+            "issue",
+            "items",
+        )
     )
-    return attach(base, "id", [labels, comments, changes])
+    return records
 
 
-def normalize_issue_records(tables: Tables, max_nesting: int = 2, load_id: str | None = None) -> dict[str, DataFrame]:
-    return normalize(issue_records(tables), RECORD_TABLE, max_nesting=max_nesting, root_key=("id",), load_id=load_id)
+def normalize_change_records(tables: Tables, max_nesting: int = 2, load_id: str | None = None) -> dict[str, DataFrame]:
+    return normalize(change_records(tables), RECORD_TABLE, max_nesting=max_nesting, root_key=("group_id",), load_id=load_id)
 
 
 def table_summary(parts: Mapping[str, DataFrame]) -> DataFrame:

@@ -86,7 +86,7 @@ def test_split_variants(spark):
     assert rows == {1: (7.0, None), 2: (None, ""), 3: (None, " 5"), 4: (None, None), 5: (-0.0025, None), 6: (None, "1.")}
 
 
-def test_issue_records_split_three_levels(spark):
+def test_change_records_split_three_levels(spark):
     import json
 
     from issue_mart.plans import nested
@@ -94,11 +94,15 @@ def test_issue_records_split_three_levels(spark):
     from tests.helpers import data_dir
 
     t = read_parquet_tables(spark, data_dir("sf0.001"))
-    parts = nested.normalize_issue_records(t)
-    assert sorted(parts) == ["issue_records", "issue_records__changes", "issue_records__changes__items", "issue_records__comments", "issue_records__labels"]
-    items = parts["issue_records__changes__items"].collect()
-    assert items and all(set(json.loads(r.before)) == {"value", "text"} for r in items)
-    groups = {r._row_id for r in parts["issue_records__changes"].collect()}
-    assert all(r._parent_id in groups for r in items)
+    parts = nested.normalize_change_records(t)
+    assert sorted(parts) == ["change_records", "change_records__items"]
+    root = parts["change_records"]
+    assert {"author__key", "author__name", "issue__id", "issue__project__id", "issue__project__lead"} <= set(root.columns)
+    leads = [r.issue__project__lead for r in root.collect() if r.issue__project__lead is not None]
+    assert leads and all(set(json.loads(v)) == {"key", "name"} for v in leads)
+    items = parts["change_records__items"]
+    assert {"before__value", "before__text", "after__value", "after__text", "_list_idx", "_parent_id"} <= set(items.columns)
+    ids = {r._row_id for r in root.collect()}
+    assert all(r._parent_id in ids for r in items.collect())
     summary = {r.table_name: r.row_count for r in nested.table_summary(parts).collect()}
-    assert summary["issue_records"] == parts["issue_records"].count()
+    assert summary["change_records"] == root.count()
