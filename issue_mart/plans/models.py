@@ -76,7 +76,7 @@ def fit_priority_classifier(labelled: DataFrame) -> PipelineModel:
         estimatorParamMaps=grid,
         evaluator=MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy"),
         numFolds=3,
-        parallelism=4,
+        parallelism=2,
         seed=11,
     )
     return search.fit(labelled).bestModel
@@ -132,7 +132,7 @@ def fit_resolution_model(resolved: DataFrame) -> PipelineModel:
         estimatorParamMaps=grid,
         evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
         numFolds=3,
-        parallelism=4,
+        parallelism=2,
         seed=11,
     )
     return search.fit(training).bestModel
