@@ -10,13 +10,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issue_mart.llm import exact_dedup, near_dedup, packing, sharding
+from issue_mart.llm import exact_dedup, near_dedup, packing, sharding, toxicity
+
+
+#: From this score on, a document counts as toxic.
+TOXIC_SCORE = 0.7
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fold(id_column: str = "doc_id"):
+    """A document's fold, 0 to 2, from a checksum of its id; fold 1 is held out of training."""
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % 3
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model of the labelled documents outside the held-out fold."""
+    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(fold() != 1)
+    return toxicity.fit(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity and offending spans."""
+    scores = toxicity.score_documents(table(spark, folder, "documents"), toxicity_model(spark, folder))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scores.select("doc_id", (fold() == 1).alias("held_out"), "score", predicted.alias("predicted"), "toxic_spans")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_dedup.exact_duplicates(table(spark, folder, "documents"))
