@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issue_mart.llm import exact_dedup, near_dedup, packing, sharding, toxicity
+from issue_mart.llm import exact_dedup, licenses, near_dedup, packing, sharding, toxicity
 
 
 #: From this score on, a document counts as toxic.
@@ -59,3 +59,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and its place there; shards have nearly equal bytes."""
     rows = sharding.assign_shards(table(spark, folder, "documents"), shards=24)
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names, exactly or with small edits."""
+    return licenses.scan_licenses(table(spark, folder, "documents"))
