@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issue_mart.llm import exact_dedup, licenses, near_dedup, packing, sharding, toxicity
+from issue_mart.llm import decontamination, exact_dedup, licenses, near_dedup, packing, secret_scan, sharding, toxicity, web_archive
+from issue_mart.llm.storage import fresh_folder
 
 
 #: From this score on, a document counts as toxic.
@@ -64,3 +65,28 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document names, exactly or with small edits."""
     return licenses.scan_licenses(table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: how many of each base kind, and where all of them stand."""
+    found = secret_scan.find_secrets(table(spark, folder, "documents"))
+    base = [r.kind for r in secret_scan.RULES if r.base]
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [(F.size("found") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in base]
+    base_spans = secret_scan.spans_text(F.filter("found", lambda s: s["kind"].isin(base)))
+    return found.select("doc_id", *counts, F.sha2(base_spans, 256).alias("base_sha256"), secret_scan.spans_text(F.col("found")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a passage of the benchmark, with the item and the place."""
+    return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back: how each one is stored."""
+    archives = fresh_folder(spark, "archives")
+    pages = table(spark, folder, "pages")
+    web_archive.write_archives(pages, archives)
+    kind = pages.schema["page_id"].dataType
+    records = web_archive.read_archives(spark, archives, with_payload=False).where("fault is null")
+    return records.select(F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
