@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issue_mart.llm import decontamination, exact_dedup, licenses, near_dedup, packing, secret_scan, sharding, toxicity, web_archive
+from issue_mart.llm import decontamination, exact_dedup, licenses, near_dedup, packing, repeats, secret_scan, sharding, toxicity, web_archive
 from issue_mart.llm.storage import fresh_folder
 
 
@@ -90,3 +90,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     kind = pages.schema["page_id"].dataType
     records = web_archive.read_archives(spark, archives, with_payload=False).where("fault is null")
     return records.select(F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document an earlier one already has, with a checksum of what is left."""
+    cut = repeats.remove_repeats(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
