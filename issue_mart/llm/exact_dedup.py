@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from issue_mart.llm.storage import stored
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: Runs of ASCII white space other than a single space, which would only be replaced by itself.
+WHITE_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 BLOCK_CHARS = 4096
 
 

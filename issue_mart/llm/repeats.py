@@ -76,6 +76,12 @@ def pieces_of(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return first, count, least[first], name
 
 
+def _inserted(past: np.ndarray, added: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    grown = np.empty(len(old), dtype=past.dtype)
+    grown[old], grown[new] = past, added
+    return grown
+
+
 def sorted_windows(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All 50-byte windows of ``pieces`` in sorted order: piece, first byte, and whether the window equals the one before."""
     n, size = len(pieces), np.array([len(p) for p in pieces], dtype=np.int64)
@@ -84,24 +90,23 @@ def sorted_windows(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
     joined = np.frombuffer(b"".join(p.rjust(longest + 1, b"\0") for p in pieces), dtype=np.uint8).reshape(n, longest + 1)
     before = np.arange(longest + 1) < (longest + 1 - size)[:, None]
     symbols = np.where(before, 0, np.minimum(joined, 254) + 1).astype(np.uint8)
-    transform, owner = symbols[:, -1].copy(), np.arange(n, dtype=np.int32)
+    transform, suffix = symbols[:, -1].copy(), np.arange(n, dtype=np.int32) << 7  # piece and length of each suffix
     place, alive = np.arange(n), np.arange(n)
-    depth = np.zeros(n, dtype=np.uint8)
     for j in range(1, longest + 1):
         # The k-th smallest symbol of the transform leads the k-th smallest suffix that is not empty.
-        order = np.argsort(transform, kind="stable")
-        target = np.empty(len(transform), dtype=np.int64)
-        target[order] = np.arange(len(transform)) + (n - np.count_nonzero(transform == 0))
-        new = target[place]
+        order = np.argsort(transform, kind="stable").astype(np.int32)
+        ends = np.cumsum(np.bincount(transform, minlength=256))
+        leading = transform[place]
+        new = np.empty(len(place), dtype=np.int64)
+        for symbol in np.unique(leading):
+            some, first = leading == symbol, ends[symbol - 1]
+            new[some] = np.searchsorted(order[first : ends[symbol]], place[some].astype(np.int32)) + (first + n - ends[0])
         after = symbols[alive, -1 - j]
-        total = len(transform) + len(alive)
-        old = np.ones(total, dtype=bool)
+        old = np.ones(len(transform) + len(alive), dtype=bool)
         old[new] = False
-        grown = [np.empty(total, dtype=x.dtype) for x in (transform, owner, depth)]
-        for array, past, added in zip(grown, (transform, owner, depth), (after, alive, j), strict=True):
-            array[old], array[new] = past, added
-        transform, owner, depth = grown
+        transform, suffix = _inserted(transform, after, old, new), _inserted(suffix, alive << 7 | j, old, new)
         alive, place = alive[after > 0], new[after > 0]
+    owner, depth = suffix >> 7, suffix & 127
     whole = depth >= WINDOW
     owner, start = owner[whole], size[owner[whole]] - depth[whole]
     same = np.zeros(len(owner), dtype=bool)
