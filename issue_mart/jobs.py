@@ -35,9 +35,13 @@ STANDARD = {
 }
 
 
-def parameter(spark: SparkSession, name: str, value=None):
+#: Stands for a project key that the caller left out; a null key is passed on and rejected.
+CONFIGURED = "<configured>"
+
+
+def parameter(spark: SparkSession, name: str, value=CONFIGURED):
     """A run parameter: the keyword value, else the Spark setting, else the standard default."""
-    if value is not None:
+    if value != CONFIGURED and (value is not None or name == "project_key"):
         return value
     configured = spark.conf.get(f"spark.issue_mart.{name}", None)
     return configured if configured is not None else STANDARD.get(name)
@@ -53,6 +57,11 @@ def tables(spark: SparkSession, source: str):
     return read_parquet_tables(spark, source, validate="declared")
 
 
+def checked_tables(spark: SparkSession, source: str):
+    """The source tables for a job that writes: a missing or changed column is an error before anything is written."""
+    return read_parquet_tables(spark, source, validate=True)
+
+
 def work_location(spark: SparkSession, purpose: str, value: str | None = None) -> str:
     """Where a job writes: the given path, the configured one, or a fresh folder under the shared checkpoint folder.
 
@@ -75,7 +84,7 @@ def work_location(spark: SparkSession, purpose: str, value: str | None = None) -
 # Documents
 
 
-def issue_documents(spark: SparkSession, source: str, project_key: str | None = None) -> DataFrame:
+def issue_documents(spark: SparkSession, source: str, project_key: str | None = CONFIGURED) -> DataFrame:
     """One project's issue documents (exact key match)."""
     return documents.issue_documents(tables(spark, source), parameter(spark, "project_key", project_key))
 
@@ -90,7 +99,7 @@ def issue_scalars(spark: SparkSession, source: str) -> DataFrame:
     return documents.issue_scalars(tables(spark, source))
 
 
-def project_filter(spark: SparkSession, source: str, project_key: str | None = None) -> DataFrame:
+def project_filter(spark: SparkSession, source: str, project_key: str | None = CONFIGURED) -> DataFrame:
     """The issue rows of one project, unchanged."""
     return documents.project_filter(tables(spark, source), parameter(spark, "project_key", project_key))
 
@@ -224,7 +233,7 @@ def warehouse(spark: SparkSession, target: str | None = None) -> Warehouse:
 def export_project(
     spark: SparkSession,
     source: str,
-    project_key: str | None = None,
+    project_key: str | None = CONFIGURED,
     target: str | None = None,
     dataset: str | None = None,
     root_table: str = export.ROOT_TABLE,
@@ -232,32 +241,32 @@ def export_project(
 ) -> DataFrame:
     """Full refresh of one project's dataset; returns ``load_id, table_name, row_count``."""
     ledger = export.export_project(
-        tables(spark, source), warehouse(spark, target), parameter(spark, "project_key", project_key), dataset, root_table, load_id
+        checked_tables(spark, source), warehouse(spark, target), parameter(spark, "project_key", project_key), dataset, root_table, load_id
     )
     return ledger.select("load_id", "table_name", "row_count")
 
 
 def export_every_project(spark: SparkSession, source: str, target: str | None = None, load_id: str | None = None) -> DataFrame:
     """Every project into its own dataset; returns ``pkey, table_name, row_count``."""
-    return export.export_every_project(tables(spark, source), warehouse(spark, target), load_id=load_id)
+    return export.export_every_project(checked_tables(spark, source), warehouse(spark, target), load_id=load_id)
 
 
-def load_ledger(spark: SparkSession, source: str, project_key: str | None = None, target: str | None = None, load_id: str | None = None) -> DataFrame:
+def load_ledger(spark: SparkSession, source: str, project_key: str | None = CONFIGURED, target: str | None = None, load_id: str | None = None) -> DataFrame:
     """Export one project and return the ledger rows its load appended."""
-    ledger = export.export_project(tables(spark, source), warehouse(spark, target), parameter(spark, "project_key", project_key), load_id=load_id)
+    ledger = export.export_project(checked_tables(spark, source), warehouse(spark, target), parameter(spark, "project_key", project_key), load_id=load_id)
     return ledger.select("load_id", "project_code", "table_name", "row_count", "status", "loaded_at")
 
 
-def extract_row_count(spark: SparkSession, source: str, project_key: str | None = None, target: str | None = None) -> DataFrame:
+def extract_row_count(spark: SparkSession, source: str, project_key: str | None = CONFIGURED, target: str | None = None) -> DataFrame:
     """Export one project; the document rows counted during the root table's write."""
-    ledger = export.export_project(tables(spark, source), warehouse(spark, target), parameter(spark, "project_key", project_key))
+    ledger = export.export_project(checked_tables(spark, source), warehouse(spark, target), parameter(spark, "project_key", project_key))
     return ledger.where(F.col("table_name") == F.lit(export.ROOT_TABLE)).select("project_code", "row_count")
 
 
 def dataset_sink(
     spark: SparkSession,
     source: str,
-    project_key: str | None = None,
+    project_key: str | None = CONFIGURED,
     target: str | None = None,
     dataset: str | None = None,
     root_table: str = export.ROOT_TABLE,
@@ -265,25 +274,25 @@ def dataset_sink(
     """Export one project into a named dataset (created if missing); row counts read back from it."""
     key = parameter(spark, "project_key", project_key)
     wh = warehouse(spark, target)
-    export.export_project(tables(spark, source), wh, key, dataset, root_table)
+    export.export_project(checked_tables(spark, source), wh, key, dataset, root_table)
     ds = export.dataset_name(key, dataset)
     names = [root_table] + [export.child_table(root_table, c) for c in documents.COLLECTIONS]
     counts = [(ds, n, wh.read_table(ds, n).count()) for n in names]
     return spark.createDataFrame(counts, "dataset string, table_name string, row_count bigint")
 
 
-def renest_documents(spark: SparkSession, source: str, project_key: str | None = None, target: str | None = None) -> DataFrame:
+def renest_documents(spark: SparkSession, source: str, project_key: str | None = CONFIGURED, target: str | None = None) -> DataFrame:
     """Export one project, read its five tables back and rebuild the documents."""
     key = parameter(spark, "project_key", project_key)
     wh = warehouse(spark, target)
-    export.export_project(tables(spark, source), wh, key)
+    export.export_project(checked_tables(spark, source), wh, key)
     return export.renest_documents(wh, export.dataset_name(key))
 
 
-def row_lineage(spark: SparkSession, source: str, project_key: str | None = None, load_id: str | None = None) -> DataFrame:
+def row_lineage(spark: SparkSession, source: str, project_key: str | None = CONFIGURED, load_id: str | None = None) -> DataFrame:
     """The export's root rows with their row id and load id."""
     key = documents.require_key(parameter(spark, "project_key", project_key))
-    root = export.export_root(tables(spark, source), key, load_id or export.new_load_id())
+    root = export.export_root(checked_tables(spark, source), key, load_id or export.new_load_id())
     return root.select("id", "_row_id", "_load_id")
 
 
@@ -291,19 +300,19 @@ def _unnest(spark: SparkSession, source: str, column: str, project_key: str | No
     return export.unnest(tables(spark, source), parameter(spark, "project_key", project_key), column)
 
 
-def unnest_labels(spark: SparkSession, source: str, project_key: str | None = None) -> DataFrame:
+def unnest_labels(spark: SparkSession, source: str, project_key: str | None = CONFIGURED) -> DataFrame:
     return _unnest(spark, source, "etiquettes", project_key)
 
 
-def unnest_comments(spark: SparkSession, source: str, project_key: str | None = None) -> DataFrame:
+def unnest_comments(spark: SparkSession, source: str, project_key: str | None = CONFIGURED) -> DataFrame:
     return _unnest(spark, source, "commentaires", project_key)
 
 
-def unnest_custom_fields(spark: SparkSession, source: str, project_key: str | None = None) -> DataFrame:
+def unnest_custom_fields(spark: SparkSession, source: str, project_key: str | None = CONFIGURED) -> DataFrame:
     return _unnest(spark, source, "custom_fields", project_key)
 
 
-def unnest_changelog(spark: SparkSession, source: str, project_key: str | None = None) -> DataFrame:
+def unnest_changelog(spark: SparkSession, source: str, project_key: str | None = CONFIGURED) -> DataFrame:
     return _unnest(spark, source, "changelog", project_key)
 
 
@@ -335,7 +344,7 @@ def near_duplicate_issues(spark: SparkSession, source: str) -> DataFrame:
 # Incremental
 
 
-def issues_changed_since(spark: SparkSession, source: str, project_key: str | None = None, since: str | None = None) -> DataFrame:
+def issues_changed_since(spark: SparkSession, source: str, project_key: str | None = CONFIGURED, since: str | None = None) -> DataFrame:
     return incremental.issues_changed_since(
         tables(spark, source), parameter(spark, "project_key", project_key), timestamp_parameter(spark, "since", since)
     )
@@ -375,7 +384,7 @@ def resolution_time_regression(spark: SparkSession, source: str) -> DataFrame:
     return models.resolution_time_regression(tables(spark, source))
 
 
-def issue_documents_json(spark: SparkSession, source: str, project_key: str | None = None) -> DataFrame:
+def issue_documents_json(spark: SparkSession, source: str, project_key: str | None = CONFIGURED) -> DataFrame:
     """One project's issue documents with the collections as JSON text."""
     return documents.issue_documents_json(tables(spark, source), parameter(spark, "project_key", project_key))
 

@@ -12,7 +12,6 @@ reported below the threshold.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -63,8 +62,3 @@ def jaccard_pairs(
     union = F.size("ta") + F.size("tb") - shared
     scored = with_b.select("a", "b", (shared.cast("double") / union.cast("double")).alias("jaccard"))
     return scored.where(F.col("jaccard") >= F.lit(threshold) - F.lit(1e-12))
-
-
-def prefix_length(n: int, threshold: float) -> int:
-    """Prefix size for a set of ``n`` tokens at Jaccard threshold ``threshold``."""
-    return n - math.ceil(threshold * n) + 1

@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A full ISO local date-time: what a JSON string must look like to be typed as a timestamp.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
-ISO_DATETIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 
 # A plain numeric literal: optional minus, digits, optional fraction, optional exponent.
-NUMERIC_LITERAL = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMERIC_LITERAL = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Inferred kinds and the Spark type a column of that kind gets.
 KIND_TYPES = {
@@ -40,7 +39,7 @@ def variant_kind(v: Column) -> Column:
         F.when(v.isNull() | (ty == F.lit("VOID")), F.lit(None).cast("string"))
         .when(ty.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("bigint"))
         .when(ty == F.lit("BOOLEAN"), F.lit("boolean"))
-        .when((ty == F.lit("STRING")) & text.rlike(ISO_DATETIME), F.lit("timestamp"))
+        .when((ty == F.lit("STRING")) & text.rlike(ISO_DATETIME) & text.try_cast("timestamp_ntz").isNotNull(), F.lit("timestamp"))
         .when(ty == F.lit("STRING"), F.lit("string"))
         .when(ty.startswith("DECIMAL") | ty.isin("DOUBLE", "FLOAT"), F.lit("double"))
         .otherwise(F.lit("json"))
@@ -50,7 +49,7 @@ def variant_kind(v: Column) -> Column:
 def typed_value(v: Column, kind: str) -> Column:
     text = F.try_variant_get(v, "$", "string")
     if kind == "timestamp":
-        return F.try_to_timestamp(text, F.lit(ISO_DATETIME_FORMAT)).cast("timestamp_ntz")
+        return text.try_cast("timestamp_ntz")  # a wall-clock time: no session zone may shift it
     if kind in ("string", "json"):
         return text
     return F.try_variant_get(v, "$", KIND_TYPES[kind])

@@ -48,7 +48,3 @@ def check_sql(name: str, project_key: str | None = None, **params: str) -> str:
     for key, value in params.items():
         text = text.replace(f"${key}", value)
     return text
-
-
-def available_checks() -> list[str]:
-    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))

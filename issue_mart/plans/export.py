@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,20 +131,20 @@ def export_project(
     key = require_key(project_key)
     load_id = load_id or new_load_id()
     ds = dataset_name(key, dataset)
-    if warehouse.recorded(load_id):
-        return warehouse.ledger_rows(load_id)
+    if warehouse.recorded(load_id, [ds]):
+        return warehouse.ledger_rows(load_id, [ds])
     root = stage(warehouse, export_root(tables, key, load_id, root_table), load_id, root_table)
     parts = {root_table: root, **export_children(tables, root, key, root_table)}
     return warehouse.write_load(parts, load_id, {ds: key})
 
 
-def rows_per_project(warehouse: Warehouse, root: DataFrame, load_id: str, root_table: str = ROOT_TABLE) -> DataFrame:
+def rows_per_project(warehouse: Warehouse, root: DataFrame, load_id: str, datasets: Sequence[str], root_table: str = ROOT_TABLE) -> DataFrame:
     """``project_code, table_name, row_count`` of a written load, read back from its files.
 
     Child rows are counted per parent first (one column read, combined
     map-side), then attributed to their root row's project.
     """
-    attempt = warehouse.ledger_rows(load_id).select("attempt").first()["attempt"]
+    attempt = warehouse.ledger_rows(load_id, datasets).select("attempt").first()["attempt"]
     owners = root.select(F.col(ROW_ID).alias(PARENT_ID), "project_code")
     parts = [root.groupBy("project_code").agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(root_table))]
     for name in table_names(root_table)[1:]:
@@ -177,7 +177,7 @@ def export_every_project(
     root = stage(warehouse, export_root(tables, None, load_id, root_table, with_dataset=True), load_id, root_table)
     parts = {root_table: root, **export_children(tables, root, None, root_table)}
     warehouse.write_load(parts, load_id, codes, dataset_column=DATASET_COLUMN)
-    written = rows_per_project(warehouse, root, load_id, root_table)
+    written = rows_per_project(warehouse, root, load_id, list(codes), root_table)
     grid = projects.select("pkey", F.explode(F.array(*[F.lit(n) for n in table_names(root_table)])).alias("table_name"))
     return grid.join(written.withColumnRenamed("project_code", "pkey"), ["pkey", "table_name"], "left").select(
         "pkey", "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")

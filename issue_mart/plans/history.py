@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from issue_mart.operators.ranking import with_next
 from issue_mart.plans.documents import change_events
-from issue_mart.plans.reports import seconds_between
+from issue_mart.plans.reports import MICROS_PER_SECOND, micros_between
 
 Tables = Mapping[str, DataFrame]
 
@@ -94,11 +94,11 @@ def time_in_status(tables: Tables, as_of: dt.datetime | str) -> DataFrame:
         F.coalesce(F.col("next_date"), moment).alias("until"),
         (F.col("__pos") == 0).alias("first"),
     )
-    after = ordered.select("issue", F.col("newvalue").alias("status"), seconds_between("date", "until").alias("seconds"))
+    after = ordered.select("issue", F.col("newvalue").alias("status"), micros_between("date", "until").alias("micros"))
     before = ordered.where(F.col("first") & F.col("oldvalue").isNotNull()).select(
-        "issue", F.col("oldvalue").alias("status"), seconds_between("issue_created", "date").alias("seconds")
+        "issue", F.col("oldvalue").alias("status"), micros_between("issue_created", "date").alias("micros")
     )
-    return after.unionByName(before).groupBy("issue", "status").agg(F.sum("seconds").alias("seconds"))
+    return after.unionByName(before).groupBy("issue", "status").agg((F.sum("micros") / MICROS_PER_SECOND).alias("seconds"))
 
 
 def field_value_timeline(tables: Tables) -> DataFrame:

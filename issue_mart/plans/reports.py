@@ -18,17 +18,15 @@ from issue_mart.operators.relational import resolve_user
 Tables = Mapping[str, DataFrame]
 
 
-def hours_between(start: str | Column, end: str | Column) -> Column:
-    """Hours from ``start`` to ``end``, microsecond-exact, negative when ``end`` is earlier."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e).cast("double") / F.lit(3_600_000_000.0)
+MICROS_PER_SECOND = 1_000_000.0
+MICROS_PER_HOUR = 3_600_000_000.0
 
 
-def seconds_between(start: str | Column, end: str | Column) -> Column:
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Whole microseconds from ``start`` to ``end``, negative when ``end`` is earlier; they add up without rounding."""
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e).cast("double") / F.lit(1_000_000.0)
+    return F.timestamp_diff("MICROSECOND", s, e)
 
 
 def rows_per_key(df: DataFrame, key: str) -> DataFrame:
@@ -175,7 +173,8 @@ def resolved_issues(tables: Tables) -> DataFrame:
         tables["issue"]
         .where(F.col("resolution").isNotNull() & F.col("resolutiondate").isNotNull())
         .join(projects, F.col("project") == F.col("project_id"), "inner")
-        .select("project_id", "pkey", hours_between("created", "resolutiondate").alias("hours"))
+        .select("project_id", "pkey", micros_between("created", "resolutiondate").alias("micros"))
+        .withColumn("hours", F.col("micros") / MICROS_PER_HOUR)
     )
 
 
@@ -183,7 +182,7 @@ def resolution_times(tables: Tables) -> DataFrame:
     return (
         resolved_issues(tables)
         .groupBy("project_id", "pkey")
-        .agg(F.count(F.lit(1)).alias("resolved"), F.avg("hours").alias("mean_hours"), F.max("hours").alias("max_hours"))
+        .agg(F.count(F.lit(1)).alias("resolved"), (F.sum("micros") / F.count(F.lit(1)) / MICROS_PER_HOUR).alias("mean_hours"), F.max("hours").alias("max_hours"))
     )
 
 

@@ -96,12 +96,13 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         return self._read_or_empty(self.ledger_path, LEDGER_SCHEMA)
 
-    def ledger_rows(self, load_id: str) -> DataFrame:
-        return self.ledger().where(F.col("load_id") == F.lit(load_id))
+    def ledger_rows(self, load_id: str, datasets: Sequence[str]) -> DataFrame:
+        """The ledger's rows of one load into these datasets; other datasets may use the same load id."""
+        return self.ledger().where((F.col("load_id") == F.lit(load_id)) & F.col(DATASET_COLUMN).isin(list(datasets)))
 
-    def recorded(self, load_id: str) -> bool:
-        """Whether the load is already published."""
-        return bool(self.ledger_rows(load_id).where(F.col("status") == COMPLETED).limit(1).count())
+    def recorded(self, load_id: str, datasets: Sequence[str]) -> bool:
+        """Whether the load into these datasets is already published."""
+        return bool(self.ledger_rows(load_id, datasets).where(F.col("status") == COMPLETED).limit(1).count())
 
     def published_entries(self, datasets: Sequence[str] | None = None) -> dict:
         """The latest completed ledger entry per (dataset, table): a small metadata read."""
@@ -130,12 +131,6 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
-    def table_schema(self, dataset: str, table: str) -> T.StructType | None:
-        entry = self._published_entry(dataset, table)
-        if entry is None:
-            return None
-        return T.StructType.fromJson(json.loads(entry["schema_json"]))
-
     # -- writing ----------------------------------------------------------
 
     def _written_counts(self, load_id: str, attempt: str, tables: list[str], datasets: list[str]) -> DataFrame:
@@ -173,19 +168,18 @@ class Warehouse:
         load_id: str,
         datasets: Mapping[str, str],
         dataset_column: str | None = None,
-        counts: DataFrame | None = None,
     ) -> DataFrame:
         """Stage every table of one load, then publish the load through the ledger.
 
         ``datasets`` maps a dataset name to its project code. With one dataset
         the tables are written as they are; with ``dataset_column`` each row
         names its dataset and one write per table fills every dataset. Row
-        counts are observed during the writes themselves; for multi-dataset
-        loads ``counts`` (dataset, table_name, row_count) can be supplied.
+        counts are observed during the writes themselves, or read from the
+        written files for loads into many datasets.
         Returns the ledger rows of this load.
         """
-        if self.recorded(load_id):
-            return self.ledger_rows(load_id)
+        if self.recorded(load_id, list(datasets)):
+            return self.ledger_rows(load_id, list(datasets))
         self.create_datasets(list(datasets))
         single = None if dataset_column else next(iter(datasets))
         entries = self.published_entries([single]) if single is not None else {}
@@ -216,8 +210,6 @@ class Warehouse:
         if single is not None:
             rows = [(single, t, int(obs.get["rows"])) for t, obs in observed.items()]
             counted = self.spark.createDataFrame(rows, "dataset string, table_name string, row_count bigint")
-        elif counts is not None:
-            counted = counts
         else:
             counted = self._written_counts(load_id, attempt, list(tables), list(datasets))
         codes = self.spark.createDataFrame(list(datasets.items()), "dataset string, project_code string")
@@ -238,4 +230,4 @@ class Warehouse:
             )
         )
         entries.coalesce(1).write.mode("append").parquet(self.ledger_path)
-        return self.ledger_rows(load_id)
+        return self.ledger_rows(load_id, list(datasets))

@@ -16,11 +16,6 @@ from issue_mart.operators.relational import resolve_user
 from issue_mart.plans.documents import COMMENT_FIELDS
 from issue_mart.streaming.upsert_log import UpsertLog
 
-# How far behind the newest comment time a comment may still arrive. Comments
-# are stored up to 40 days after later-dated ones; state older than this is
-# dropped, and so would be a comment later than this.
-DEFAULT_LATENESS = "60 days"
-
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
     if trigger:
@@ -28,21 +23,20 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.start()
 
 
-def dedup_comments(actions: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Each comment id once; copies re-delivered within ``lateness`` of event time are dropped.
+def dedup_comments(actions: DataFrame) -> DataFrame:
+    """Each comment id once, however late it or its copies arrive.
 
-    Watermarks need a zoned timestamp, so the wall-clock ``created`` is read in
-    the session zone for event time only; a zone shift of hours is negligible
-    against the allowed lateness. The rows themselves pass unchanged.
+    Comment times are not reliable enough to expire anything by: a table may
+    deliver its newest comments first, and one comment dated far ahead would
+    make all others late. The state therefore keeps every id seen, one number
+    for each comment; the RocksDB state store holds it on disk.
     """
-    columns = actions.columns
-    timed = actions.withColumn("__event_time", F.col("created").cast("timestamp"))
-    return timed.withWatermark("__event_time", lateness).dropDuplicatesWithinWatermark(["id"]).select(*columns)
+    return actions.dropDuplicates(["id"])
 
 
-def stream_comment_dedup(actions: DataFrame, output: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+def stream_comment_dedup(actions: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct comment row once to Parquet files under ``output``."""
-    deduped = dedup_comments(actions, lateness).select("id", "issueid", "author", "actiontype", "created", "updated", "actionbody")
+    deduped = dedup_comments(actions).select("id", "issueid", "author", "actiontype", "created", "updated", "actionbody")
     writer = deduped.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint).outputMode("append")
     return _start(writer, trigger)
 
@@ -70,10 +64,10 @@ def stream_comment_documents(
 
 
 def stream_daily_activity(
-    actions: DataFrame, issues: DataFrame, output: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, trigger: dict | None = None
+    actions: DataFrame, issues: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Running count of distinct comments per project and calendar day, late rows included."""
-    deduped = dedup_comments(actions, lateness)
+    deduped = dedup_comments(actions)
     lookup = issues.select(F.col("id").alias("__issue"), "project")
     counted = (
         deduped.join(lookup, F.col("issueid") == F.col("__issue"), "inner")

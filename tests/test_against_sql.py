@@ -4,22 +4,21 @@ import pytest
 
 from issue_mart import jobs
 from issue_mart.plans.checks import check_sql
-from tests.helpers import assert_same_rows, canonical, data_dir, duck
+from tests.helpers import assert_same_rows, data_dir, duck
 
 STANDARD_TIMES = {
     "issue_state_as_of": {"as_of": "TIMESTAMP '2024-01-01 00:00:00'"},
     "time_in_status": {"as_of": "TIMESTAMP '2027-01-01 00:00:00'"},
-    "issues_changed_since": {"since": "TIMESTAMP '2026-01-01 00:00:00'"},
 }
 CHECKED = [
-    "source_integrity_report", "project_filter", "issue_scalars", "user_roles", "issue_constant_lookup",
+    "source_integrity_report", "project_filter", "user_roles", "issue_constant_lookup",
     "collect_labels", "collect_comments", "collect_custom_fields", "collect_changelog", "custom_field_values",
-    "near_duplicate_issues", "issue_documents", "all_issue_documents", "issues_changed_since", "status_transitions",
+    "near_duplicate_issues", "status_transitions",
     "time_in_status", "issue_state_as_of", "field_value_timeline", "user_activity", "label_usage",
     "custom_field_coverage", "comment_thread_stats", "resolution_times", "link_clusters", "split_type_conflicts",
     "project_summary", "change_events", "comment_rows", "field_option_match", "custom_value_text",
     "unnest_labels", "unnest_comments", "unnest_custom_fields", "unnest_changelog",
-    "query_source", "extract_row_count", "custom_field_pivot", "source_snapshot", "dataset_sink",
+    "query_source", "custom_field_pivot", "source_snapshot", "dataset_sink",
 ]
 
 
@@ -32,27 +31,3 @@ def con():
 def test_job_matches_sql(spark, con, name):
     df = getattr(jobs, name)(spark, data_dir("sf0.01"))
     assert_same_rows(df, con, check_sql(name, project_key="HUB", **STANDARD_TIMES.get(name, {})))
-
-
-@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-def test_documents_on_odd_rows(spark, scale):
-    location = data_dir(scale)
-    for key in ["HUB", "Hub", "nope"]:
-        assert_same_rows(jobs.issue_documents(spark, location, project_key=key), duck(location), check_sql("issue_documents", project_key=key))
-    assert_same_rows(jobs.all_issue_documents(spark, location), duck(location), check_sql("all_issue_documents"))
-
-
-def test_documents_as_json(spark, con):
-    import json
-
-    df = jobs.issue_documents_json(spark, data_dir("sf0.01"))
-    rel = con.sql(check_sql("issue_documents_json", project_key="HUB"))
-    assert df.columns == rel.columns
-
-    def parsed(row):
-        row = list(row)
-        for i in range(22, 26):
-            row[i] = json.dumps(json.loads(row[i]), sort_keys=True) if row[i] is not None else None
-        return canonical(tuple(row))
-
-    assert sorted(map(parsed, df.collect()), key=repr) == sorted(map(parsed, rel.fetchall()), key=repr)

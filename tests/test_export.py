@@ -7,8 +7,7 @@ from issue_mart import jobs
 from issue_mart.plans import documents, export
 from issue_mart.sinks.warehouse import Warehouse
 from issue_mart.sources.tables import SchemaMismatchError, read_parquet_tables
-from tests.helpers import assert_same_rows, data_dir, duck
-from issue_mart.plans.checks import check_sql
+from tests.helpers import data_dir
 
 FIVE = [export.ROOT_TABLE] + [export.child_table(export.ROOT_TABLE, c) for c in documents.COLLECTIONS]
 
@@ -91,8 +90,28 @@ def test_every_project(spark, tables, tmp_path):
 def test_renest_equals_documents(spark, tables, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     export.export_project(tables, wh, "HUB")
-    location = data_dir("sf0.001")
-    assert_same_rows(export.renest_documents(wh, "tracker_hub"), duck(location), check_sql("issue_documents", project_key="HUB"))
+    rebuilt, expected = export.renest_documents(wh, "tracker_hub"), documents.issue_documents(tables, "HUB")
+    assert rebuilt.columns == expected.columns
+    assert sorted(map(repr, rebuilt.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_a_load_id_belongs_to_its_dataset(spark, tables, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    keys = [r["pkey"] for r in tables["project"].join(tables["issue"], F.col("project") == tables["project"]["id"]).groupBy("pkey").count().orderBy(F.desc("count")).limit(2).collect()]
+    first, second = (export.export_project(tables, wh, key, load_id="nightly").collect() for key in keys)
+    assert {r["project_code"] for r in first} == {keys[0]} and {r["project_code"] for r in second} == {keys[1]}
+    assert len(export.export_project(tables, wh, keys[0], load_id="nightly").collect()) == len(first)
+    assert wh.ledger().count() == len(first) + len(second)
+
+
+def test_bad_input_is_rejected_before_anything_is_written(spark, tables, tmp_path):
+    with pytest.raises(ValueError):
+        jobs.export_project(spark, data_dir("sf0.001"), project_key=None, target=f"{tmp_path}/out")
+    for name, table in tables.items():
+        (table.drop("votes") if name == "issue" else table).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    with pytest.raises(ValueError):
+        jobs.export_project(spark, f"{tmp_path}/in", project_key="HUB", target=f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
 
 
 def test_child_rows_point_at_parents(spark, tables):

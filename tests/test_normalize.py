@@ -106,3 +106,17 @@ def test_change_records_split_three_levels(spark):
     assert all(r._parent_id in ids for r in items.collect())
     summary = {r.table_name: r.row_count for r in nested.table_summary(parts).collect()}
     assert summary["change_records"] == root.count()
+
+
+def test_only_whole_literals_and_real_times_are_typed(spark):
+    rows = spark.createDataFrame([("5\n",), ("5",)], "v string")
+    assert sorted(split_variants(rows, "v").collect(), key=repr) == sorted([(None, "5\n"), (5.0, None)], key=repr)
+    times = ["2024-03-31T02:30:00", "2024-03-30T02:30:00", "2024-02-31T00:00:00"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        df = spark.createDataFrame([(k, f'{{"t": "{t}"}}') for k, t in enumerate(times)], "id int, j string")
+        got = infer_json_columns(df, ["id"], "j").selectExpr("id", "cast(t as string) t", "t__v_text").orderBy("id").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in got] == [(0, "2024-03-31 02:30:00", None), (1, "2024-03-30 02:30:00", None), (2, None, times[2])]
