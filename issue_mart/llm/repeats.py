@@ -1,15 +1,18 @@
 """Passages of 50 bytes or more that stood in an earlier document, removed from whole texts.
 
 A Burrows-Wheeler transform over many texts puts equal passages next to each
-other. It is built column-wise: every round inserts one more symbol of each
-string, from its end to its start, at the place that the transform so far
-determines. As many rounds are needed as the longest string has symbols, so
-documents are first cut into short overlapping pieces that can be compared
-apart from each other:
+other. It is built column-wise: every round puts one more symbol before each
+string, from its end to its start. The symbols in the order of the suffixes so
+far are the transform, and sorting them gives the next order; the length of
+the prefix that neighbours have in common is carried along. As many rounds are
+needed as the longest string has symbols, so documents are first cut into short
+overlapping pieces that can be compared apart from each other:
 
 * Each 50-byte window is filed under the smallest hash of its 16-byte runs.
   Equal windows have the same smallest hash wherever they stand. Consecutive
-  windows with one hash form a piece of at most 84 bytes.
+  windows that share this run form a piece of at most 84 bytes. Pieces are
+  aligned by it, so equal windows are always completed in the same round, and
+  a round need only keep the suffixes of its own column.
 * Documents are dealt into shelves of a few megabytes. Each shelf asks which of
   its hashes occur in other shelves too; only pieces that may repeat travel on,
   once per shelf however often they occur there.
@@ -35,6 +38,7 @@ WINDOW = 50
 RUN = 16
 #: Windows in a piece; no more than this many share one 16-byte run at one place.
 PIECE_WINDOWS = WINDOW - RUN + 1
+COLUMNS = PIECE_WINDOWS + WINDOW - 1
 SHELF_BYTES = 8_000_000
 
 _letter = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -60,14 +64,10 @@ def pieces_of(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     while 2 * n <= PIECE_WINDOWS:
         least, n = np.minimum(least[:-n], least[n:]), 2 * n
     least = np.minimum(least[: len(least) - (PIECE_WINDOWS - n)], least[PIECE_WINDOWS - n :])
-    change = np.flatnonzero(least[1:] != least[:-1]) + 1
+    # The leftmost run with the smallest hash counts; a window that begins with it is the last to have it.
+    change = np.flatnonzero((least[1:] != least[:-1]) | (runs[: len(least) - 1] == least[:-1])) + 1
     first = np.concatenate([[0], change])
     count = np.diff(np.append(first, len(least)))
-    if count.max() > PIECE_WINDOWS:  # periodic text keeps one hash for long
-        parts = -(-count // PIECE_WINDOWS)
-        begin = np.repeat(first, parts) + PIECE_WINDOWS * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
-        count = np.minimum(np.repeat(first + count, parts) - begin, PIECE_WINDOWS)
-        first = begin
     # Runs of 16 bytes at steps of 16 and at the end cover a piece, so their hashes identify it.
     end = first + count + WINDOW - 1 - RUN
     name = count.astype(np.uint64)
@@ -76,60 +76,67 @@ def pieces_of(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return first, count, least[first], name
 
 
-def _inserted(past: np.ndarray, added: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
-    grown = np.empty(len(old), dtype=past.dtype)
-    grown[old], grown[new] = past, added
-    return grown
-
-
-def sorted_windows(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All 50-byte windows of ``pieces`` in sorted order: piece, first byte, and whether the window equals the one before."""
-    n, size = len(pieces), np.array([len(p) for p in pieces], dtype=np.int64)
-    longest = int(size.max())
-    # Right-aligned, so that column -j holds the symbol that round j inserts; 0 stands before a piece.
-    joined = np.frombuffer(b"".join(p.rjust(longest + 1, b"\0") for p in pieces), dtype=np.uint8).reshape(n, longest + 1)
-    before = np.arange(longest + 1) < (longest + 1 - size)[:, None]
-    symbols = np.where(before, 0, np.minimum(joined, 254) + 1).astype(np.uint8)
-    transform, suffix = symbols[:, -1].copy(), np.arange(n, dtype=np.int32) << 7  # piece and length of each suffix
-    place, alive = np.arange(n), np.arange(n)
-    for j in range(1, longest + 1):
-        # The k-th smallest symbol of the transform leads the k-th smallest suffix that is not empty.
-        order = np.argsort(transform, kind="stable").astype(np.int32)
-        ends = np.cumsum(np.bincount(transform, minlength=256))
-        leading = transform[place]
-        new = np.empty(len(place), dtype=np.int64)
-        for symbol in np.unique(leading):
-            some, first = leading == symbol, ends[symbol - 1]
-            new[some] = np.searchsorted(order[first : ends[symbol]], place[some].astype(np.int32)) + (first + n - ends[0])
-        after = symbols[alive, -1 - j]
-        old = np.ones(len(transform) + len(alive), dtype=bool)
-        old[new] = False
-        transform, suffix = _inserted(transform, after, old, new), _inserted(suffix, alive << 7 | j, old, new)
-        alive, place = alive[after > 0], new[after > 0]
-    owner, depth = suffix >> 7, suffix & 127
-    whole = depth >= WINDOW
-    owner, start = owner[whole], size[owner[whole]] - depth[whole]
-    same = np.zeros(len(owner), dtype=bool)
-    column = start + (longest + 1 - size[owner])
-    for a in range(1, len(owner), 1 << 18):
-        b = min(len(owner), a + (1 << 18))
-        equal = np.ones(b - a, dtype=bool)
-        for k in range(WINDOW):
-            equal &= joined[owner[a:b], column[a:b] + k] == joined[owner[a - 1 : b - 1], column[a - 1 : b - 1] + k]
-        same[a:b] = equal
-    return owner, start, same
+def aligned(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """``pieces`` as columns of symbols, 0 where a piece has no byte, and the column in which each begins.
+
+    The run under which a piece is filed starts in column ``PIECE_WINDOWS - 1``
+    of every piece, so equal windows start in the same column.
+    """
+    data = np.frombuffer(b"".join(p.ljust(COLUMNS, b"\xff") for p in pieces), dtype=np.uint8).reshape(-1, COLUMNS)
+    runs = np.empty((len(pieces), PIECE_WINDOWS), dtype=np.uint64)
+    for a in range(0, len(pieces), 4096):
+        flat = data[a : a + 4096, :WINDOW].ravel()
+        runs[a : a + 4096] = np.append(_run_hashes(flat, RUN), np.zeros(RUN - 1, np.uint64)).reshape(-1, WINDOW)[:, :PIECE_WINDOWS]
+    begin = PIECE_WINDOWS - 1 - runs.argmin(axis=1)
+    symbols = np.zeros((COLUMNS, len(pieces)), dtype=np.uint8)
+    for shift in np.unique(begin):
+        some = np.flatnonzero(begin == shift)
+        symbols[shift:, some] = data[some, : COLUMNS - shift].T + np.uint8(1)  # 255, behind the end, becomes 0
+    return symbols, begin
+
+
+class LeastBetween:
+    """Smallest values of ranges, from the smallest values of all ranges whose length is a power of two."""
+
+    def __init__(self, size: int):
+        self.levels = np.frexp(np.arange(size + 1))[1].astype(np.int32) - 1
+        self.table = np.zeros((int(self.levels[-1]) + 1, size), dtype=np.uint8)
+
+    def __call__(self, values: np.ndarray, after: np.ndarray, upto: np.ndarray) -> np.ndarray:
+        """Smallest of ``values[after + 1 : upto + 1]`` for each pair of places."""
+        self.table[0], span = values, 1
+        for low, high in zip(self.table[:-1], self.table[1:], strict=True):
+            np.minimum(low[:-span], low[span:], out=high[:-span])
+            span *= 2
+        level = self.levels[upto - after]
+        row = level * len(values)
+        flat = self.table.ravel()
+        return np.minimum(flat[row + after + 1], flat[row + upto + 1 - (1 << level)])
 
 
 def first_holders(pieces: list[bytes], holder: np.ndarray) -> list[np.ndarray]:
     """For each window of each piece, the smallest ``holder`` of any piece that has the same window."""
-    owner, start, same = sorted_windows(pieces)
-    group = np.flatnonzero(~same)
-    least = np.repeat(np.minimum.reduceat(holder[owner], group), np.diff(np.append(group, len(owner))))
+    symbols, begin = aligned(pieces)
     windows = np.array([len(p) - WINDOW + 1 for p in pieces])
-    begin = np.cumsum(windows) - windows
-    flat = np.empty(windows.sum(), dtype=np.int64)
-    flat[begin[owner] + start] = least
-    return np.split(flat, begin[1:])
+    least = np.empty((len(pieces), PIECE_WINDOWS), dtype=np.int64)
+    order, common = np.arange(len(pieces), dtype=np.int32), np.full(len(pieces), COLUMNS, dtype=np.uint8)
+    common[0] = 0
+    least_between = LeastBetween(len(pieces))
+    for column in range(COLUMNS - 1, -1, -1):
+        # Symbols before the suffixes in their order; sorting them, ties as they are, orders the longer suffixes.
+        transform = symbols[column][order]
+        moved = np.argsort(transform, kind="stable").astype(np.int32)
+        order, leading = order[moved], transform[moved]
+        grown = least_between(common, np.minimum(moved[:-1], moved[1:] - 1), moved[1:]) + np.uint8(1)
+        common = np.append(np.uint8(0), np.where(leading[1:] == leading[:-1], grown, 0).astype(np.uint8))
+        if column < PIECE_WINDOWS:
+            group = np.flatnonzero(common < WINDOW)
+            smallest = np.repeat(np.minimum.reduceat(holder[order], group), np.diff(np.append(group, len(order))))
+            window = column - begin[order]
+            real = (window >= 0) & (window < windows[order])
+            least[order[real], window[real]] = smallest[real]
+    flat = least[np.arange(PIECE_WINDOWS) < windows[:, None]]
+    return np.split(flat, np.cumsum(windows)[:-1])
 
 
 class Shelf:
