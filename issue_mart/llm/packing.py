@@ -11,6 +11,7 @@ partitions are merged into full sequences in a second, equally bounded step.
 from __future__ import annotations
 
 import os
+import struct
 
 import numpy as np
 import pandas as pd
@@ -45,19 +46,19 @@ class WordIds(dict):
         # Byte-level models write each byte as one printable character.
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible]
-        self.letters = {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+        self.letters = str.maketrans({b: chr(256 + k) for k, b in enumerate(hidden)})
 
     def __missing__(self, word: str) -> bytes:
         last, body = word[-1:], word[:-1]
-        if last in ",." and body.isalpha() and body.isascii():
+        if last in ",." and body.isalpha():
             return self[body] + self[last]  # letters and punctuation are separate tokens; not kept, to save memory
         if word.isalpha() and max(word) < "ɐ" and (low := word.lower()).isalpha():
-            ids = [t.id for t in self.model.tokenize(low if low.isascii() else "".join(map(self.letters.get, low.encode())))]
+            ids = [t.id for t in self.model.tokenize(low if low.isascii() else low.encode().decode("latin-1").translate(self.letters))]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         if len(self) >= CACHE_WORDS:
             self.clear()
-        self[word] = found = np.array(ids, dtype="<u4").tobytes()
+        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def encode(self, text: str) -> bytes:
