@@ -26,7 +26,7 @@ DOCUMENT_END = 1
 CACHE_WORDS = 400_000
 PIECES = "doc_id {id_type}, start long, length long, token_ids binary, doc_tokens long, part long, window long, offset long, open boolean"
 #: Partitions whose leftovers are merged in one task.
-MERGED_PARTITIONS = 32
+MERGED_PARTITIONS = 8
 
 
 class WordIds(dict):
