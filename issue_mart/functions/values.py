@@ -187,7 +187,12 @@ def json_timestamp_text(col: Column | str) -> Column:
     return F.regexp_replace(c.cast("string"), " ", "T")
 
 
-JSON_OPTIONS = {"ignoreNullFields": "false"}
+# Timestamps keep their microseconds.
+JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def to_json_text(col: Column) -> Column:

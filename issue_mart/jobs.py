@@ -390,5 +390,5 @@ def issue_documents_json(spark: SparkSession, source: str, project_key: str | No
 
 
 def normalize_nested(spark: SparkSession, source: str, max_nesting: int = 2) -> DataFrame:
-    """Nested change records split into linked tables; one summary row per table produced."""
-    return nested.table_summary(nested.normalize_change_records(tables(spark, source), max_nesting))
+    """Nested change records split into linked tables; every row of each table produced."""
+    return nested.linked_rows(nested.normalize_change_records(tables(spark, source), max_nesting))

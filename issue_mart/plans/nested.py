@@ -15,11 +15,13 @@ issue's history, however long-running the issue.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issue_mart.operators.normalize import normalize
+from issue_mart.functions.values import to_json_text
+from issue_mart.operators.normalize import LIST_IDX, PARENT_ID, ROW_ID, normalize
 from issue_mart.operators.relational import resolve_user
 
 Tables = Mapping[str, DataFrame]
@@ -77,12 +79,14 @@ def normalize_change_records(tables: Tables, max_nesting: int = 2, load_id: str
     return normalize(change_records(tables), RECORD_TABLE, max_nesting=max_nesting, root_key=("group_id",), load_id=load_id)
 
 
-def table_summary(parts: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name, row_count, columns`` of each normalised table, counted in one job."""
-    counted = None
+def linked_rows(parts: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of the normalised tables: table name, lineage, and the row's own columns as JSON text.
+
+    ``_parent_id`` and ``_list_idx`` are null for rows of the root table.
+    """
+    rows = []
     for name, df in parts.items():
-        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count", F.lit(",".join(df.columns)).alias("columns")
-        )
-        counted = row if counted is None else counted.unionByName(row)
-    return counted
+        place = [F.col(c) if c in df.columns else F.lit(None).cast(kind).alias(c) for c, kind in ((PARENT_ID, "string"), (LIST_IDX, "bigint"))]
+        own = [c for c in df.columns if c not in (ROW_ID, PARENT_ID, LIST_IDX)]
+        rows.append(df.select(F.lit(name).alias("table_name"), ROW_ID, *place, to_json_text(F.struct(*own)).alias("row")))
+    return reduce(DataFrame.unionByName, rows)

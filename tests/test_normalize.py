@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from issue_mart.operators.normalize import NameCollisionError, normalize, renest, snake_case
@@ -13,6 +15,12 @@ def test_struct_beyond_limit_stays_json(spark):
     assert row.a__b__c == '{"d":1}'
 
 
+def test_json_text_keeps_microseconds(spark):
+    df = spark.sql("SELECT 1L AS id, named_struct('t', timestamp_ntz'2024-01-02 03:04:05.123456') AS a")
+    row = normalize(df, "t", max_nesting=0, with_lineage=False)["t"].collect()[0]
+    assert row.a == '{"t":"2024-01-02T03:04:05.123456"}'
+
+
 def test_lists_become_child_tables_up_to_limit(spark):
     df = spark.sql("SELECT 1L AS id, array(named_struct('ys', array(named_struct('zs', array(1))))) AS xs")
     out = normalize(df, "t", max_nesting=2, root_key=("id",))
@@ -104,7 +112,10 @@ def test_change_records_split_three_levels(spark):
     assert {"before__value", "before__text", "after__value", "after__text", "_list_idx", "_parent_id"} <= set(items.columns)
     ids = {r._row_id for r in root.collect()}
     assert all(r._parent_id in ids for r in items.collect())
-    summary = {r.table_name: r.row_count for r in nested.table_summary(parts).collect()}
+    rows = nested.linked_rows(parts).collect()
+    summary = Counter(r.table_name for r in rows)
+    ids = {r["_row_id"] for r in rows}
+    assert len(ids) == len(rows) and all(r["_parent_id"] in ids for r in rows if r["_list_idx"] is not None)
     assert summary["change_records"] == root.count()
 
 
