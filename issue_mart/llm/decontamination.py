@@ -1,10 +1,15 @@
 """Benchmark passages in training documents, also when some words were changed.
 
-Runs of four words that few test items share are the seeds. One automaton over
+All runs of four words of the test items are the seeds. One automaton over
 all seeds finds them in a document in a single pass. Around the seeds of an
 item, a Smith-Waterman alignment of words measures how much of the item the
 document holds: +1 for an equal word, -1 for a changed, added or missing one.
 
+A common run leads to many items. Two exact shortcuts keep that cheap: an item
+is aligned only if the document has enough of its word pairs for the least
+score, and items that differ only in words that the document lacks are aligned
+once for all of them.
+
 The test items are read in blocks of bounded size, each of which is compared
 with all documents, so the benchmark may be of any size.
 """
@@ -19,8 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEED_WORDS = 4
-#: A seed that more items than this share is common; it is used only for items that have no rarer one.
-RARE_ITEMS = 5
 #: Share of an item's words that the alignment must score.
 LEAST_SCORE = 0.5
 #: Test items that are held in memory at once.
@@ -65,20 +68,36 @@ class BenchmarkIndex:
     def build(self):
         import ahocorasick
 
-        holders: dict[str, set[int]] = {}
+        holders: dict[str, dict[int, None]] = {}
         for k, (_, words) in enumerate(self.items):
             size = min(SEED_WORDS, len(words))
             for at in range(len(words) - size + 1):
-                holders.setdefault(" ".join(words[at : at + size]), set()).add(k)
-        rare = {k for found in holders.values() if len(found) <= RARE_ITEMS for k in found}
+                holders.setdefault(" ".join(words[at : at + size]), {})[k] = None
         seeds = ahocorasick.Automaton()
         for seed, found in holders.items():
-            if used := tuple(k for k in found if len(found) <= RARE_ITEMS or k not in rare):
-                seeds.add_word(f" {seed} ", used)
+            seeds.add_word(f" {seed} ", tuple(found))
         if len(seeds):
             seeds.make_automaton()
+        # Code 0 is left for words that no item has, the last one for the end of an item.
+        self.codes = {w: c for c, w in enumerate(dict.fromkeys(w for _, words in self.items for w in words), 1)}
+        self.coded = [np.array([self.codes[w] for w in words]) for _, words in self.items]
         return seeds
 
+    def _pairs(self, codes: np.ndarray) -> np.ndarray:
+        """Each word with its follower, as one number."""
+        end = len(self.codes) + 1
+        return codes * (end + 1) + np.append(codes[1:], end)
+
+    def _most(self, hits: list[int], passage: np.ndarray) -> np.ndarray:
+        """For each item, a score that no alignment with the passage exceeds.
+
+        Every edit ends at most one run of equal words, so an alignment of
+        score s holds at least s - 1 pairs of words that follow each other in both.
+        """
+        pairs = [self._pairs(self.coded[k]) for k in hits]
+        starts = np.cumsum([0, *map(len, pairs[:-1])])
+        return np.add.reduceat(np.isin(np.concatenate(pairs), self._pairs(passage)[:-1]).astype(np.int64), starts) + 1
+
     def matches(self, text: str | None, seeds, least: float):
         """``(item id, score, first word, last word)`` of the best place of each item that the text holds."""
         words = words_of(text)
@@ -89,22 +108,33 @@ class BenchmarkIndex:
                 hits.setdefault(k, []).append(end)
         if not hits:
             return
-        codes = {w: c for c, w in enumerate(dict.fromkeys(words))}
-        passage = np.array([codes[w] for w in words])
+        passage = np.array([self.codes.get(w, 0) for w in words])
+        present = np.zeros(len(self.codes) + 1, dtype=bool)
+        present[passage] = True
         borders = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32) == 32)
-        for k, ends in hits.items():
-            item, wanted = self.items[k]
-            reach, best, low = len(wanted) + len(wanted) // 4, (0.0, 0, 0), None
-            places = np.searchsorted(borders, ends).tolist()
-            code = np.array([codes.get(w, -1) for w in wanted])
-            for n, at in enumerate(places):
-                low = max(0, at - reach) if low is None else low
-                if n + 1 < len(places) and places[n + 1] - at <= reach:
-                    continue  # the next seed belongs to the same passage
-                score, first, last = align(code, passage[low : at + reach])
-                best, low = max(best, (score / len(wanted), low + first, low + last)), None
-            if best[0] >= least:
-                yield (item, *best)
+        aligned: dict[tuple, tuple] = {}
+        for (k, ends), most in zip(hits.items(), self._most(list(hits), passage).tolist(), strict=True):
+            item, size = self.items[k][0], len(self.coded[k])
+            if most / size < least:
+                continue
+            code = np.where(present[self.coded[k]], self.coded[k], -1)
+            group = code.tobytes(), tuple(ends)
+            if group not in aligned:
+                aligned[group] = self._best(code, passage, np.searchsorted(borders, ends).tolist())
+            if aligned[group][0] >= least:
+                yield (item, *aligned[group])
+
+    @staticmethod
+    def _best(code: np.ndarray, passage: np.ndarray, places: list[int]) -> tuple[float, int, int]:
+        """Score, first and last word of the best alignment around the places of an item's seeds."""
+        reach, best, low = len(code) + len(code) // 4, (0.0, 0, 0), None
+        for n, at in enumerate(places):
+            low = max(0, at - reach) if low is None else low
+            if n + 1 < len(places) and places[n + 1] - at <= reach:
+                continue  # the next seed belongs to the same passage
+            score, first, last = align(code, passage[low : at + reach])
+            best, low = max(best, (score / len(code), low + first, low + last)), None
+        return best
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = LEAST_SCORE) -> DataFrame:
