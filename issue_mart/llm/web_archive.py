@@ -3,10 +3,12 @@
 Records of equal payloads are stored once: the page with the largest id is a
 ``response``, the others are ``revisit`` records that refer to it. Spark
 writes the archives, so they can lie in any store that Spark can write to.
+Every record is a gzip member of its own, so damage to one leaves the others
+readable.
 
-The reader checks every record. Where a check fails, it looks for the next
-compressed member or version line, goes on from there, and logs the bytes it
-had to leave out.
+The reader checks every record. Where a check fails, it keeps what precedes the
+fault, looks for the next compressed member or version line, goes on from
+there, and logs the bytes it had to leave out.
 """
 
 from __future__ import annotations
@@ -29,6 +31,11 @@ REVISIT_BYTES = 1000
 ARCHIVE_RECORDS = 2000
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 END = "\r\n\r\n"
+MEMBER = b"\x1f\x8b\x08"
+#: Compressed bytes that are unpacked at a time.
+STEP = 65536
+#: Unpacked bytes after which the reader hands on the records it has found.
+BATCH_BYTES = 16_000_000
 
 _version = re.compile(rb"WARC/1\.[01]\r\n")
 FIELDS = "record_id string, record_type string, refers_to string, payload_digest string, payload_bytes long, payload binary"
@@ -61,32 +68,66 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
         F.lit("Content-Type: application/http;msgtype=response"),
         F.concat(F.lit("Content-Length: "), length.cast("string")),
     ]
-    record = F.concat(F.concat_ws("\r\n", *lines), F.lit(END), block)
-    rows.select(record.alias("value")).write.option("maxRecordsPerFile", ARCHIVE_RECORDS).text(folder, compression="gzip", lineSep=END)
+    record = F.concat(F.concat_ws("\r\n", *lines), F.lit(END), block, F.lit(END))
+    packed = rows.select(record.cast("binary").alias("value")).mapInArrow(_packed, "value binary")
+    packed.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", ARCHIVE_RECORDS).text(folder, compression="none", lineSep="\0")
 
 
-def members(data: bytes) -> Iterator[tuple[int, bytes, str | None]]:
-    """``(offset, content, fault)`` of each part of an archive: plain bytes as they are, compressed members unpacked."""
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, a zero, which the text writer adds as the end of the line."""
+    for rows in batches:
+        packed = [zlib.compress(record.as_buffer(), wbits=31) for record in rows.column(0)]
+        # The last byte counts units of 16 MB; behind a longer record, an empty member gives the zero.
+        packed = [(m + zlib.compress(b"", wbits=31) if m[-1] else m)[:-1] for m in packed]
+        yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], names=["value"])
+
+
+def members(data: bytes) -> Iterator[tuple[int, bytes, tuple[int, int, str] | None]]:
+    """``(offset, content, gap)`` of each part of an archive: plain bytes as they are, compressed members unpacked.
+
+    A damaged member gives its content up to the fault, and as ``gap`` the start
+    and end of the bytes of ``data`` that were left out, with the reason.
+    """
     at = 0
     while at < len(data):
-        if data[at : at + 2] != b"\x1f\x8b":
-            end = data.find(b"\x1f\x8b\x08", at) if not _version.match(data, at) else -1
+        if data[at : at + 2] != MEMBER[:2]:
+            end = data.find(MEMBER, at) if not _version.match(data, at) else -1
             end = len(data) if end < 0 else end
             yield at, data[at:end], None
             at = end
             continue
-        unpack, parts, fault, seen = zlib.decompressobj(31), [], None, at
+        content, end, fault = _unpacked(data, at)
+        if fault:
+            # A damaged member may have been read on into the next one, so that is looked for from the start.
+            after = data.find(MEMBER, at + 2)
+            after = len(data) if after < 0 else after
+            yield at, content, (min(end, after), after, fault)
+            at = after
+        else:
+            yield at, content, None
+            at = end
+
+
+def _unpacked(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """Content of the member at ``at``, where it ends or fails, and the fault."""
+    unpack, parts, seen = zlib.decompressobj(31), [], at
+    try:
+        while seen < len(data) and not unpack.eof:
+            parts.append(unpack.decompress(data[seen : seen + STEP]))
+            seen += STEP
+    except zlib.error:
+        # The failing call returned nothing: unpack its bytes again, one at a time, up to the fault.
+        again = zlib.decompressobj(31)
+        for k in range(at, seen, STEP):
+            again.decompress(data[k : k + STEP])
         try:
-            while seen < len(data) and not unpack.eof:
-                parts.append(unpack.decompress(data[seen : seen + 65536]))
-                seen += 65536
-            if not unpack.eof:
-                fault = "member cut short"
+            while seen < len(data):
+                parts.append(again.decompress(data[seen : seen + 1]))
+                seen += 1
         except zlib.error:
-            fault = "damaged member"
-        yield at, b"".join(parts), fault
-        after = data.find(b"\x1f\x8b\x08", at + 2)
-        at = min(seen, len(data)) - len(unpack.unused_data) if fault is None else after if after >= 0 else len(data)
+            return b"".join(parts), seen, "damaged member"
+    end = min(seen, len(data)) - len(unpack.unused_data)
+    return b"".join(parts), end, None if unpack.eof else "member cut short"
 
 
 def records(content: bytes) -> Iterator[tuple[int, int, dict | None, str | None]]:
@@ -127,23 +168,31 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
     """Every sound record below ``folder``, and a row with ``fault`` for every gap.
 
     Gaps have null record fields. ``member`` is the byte offset of the member in
-    the file; ``start`` and ``end`` are offsets within its content. An empty
-    archive gives no rows.
+    the file; ``start`` and ``end`` are offsets within its content, but for the
+    faults 'damaged member' and 'member cut short' they are those of the lost
+    bytes in the file. An empty archive gives no rows.
     """
     names = [f.split()[0] for f in FIELDS.split(", ")]
     kinds = [pa.string(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.binary()]
 
+    def table(path, found):
+        columns = [pa.array([r.get(n) if with_payload or n != "payload" else None for _, _, _, r, _ in found], k) for n, k in zip(names, kinds, strict=True)]
+        place = [pa.array([path] * len(found), pa.string())] + [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1, 2)]
+        return pa.RecordBatch.from_arrays([*columns, *place, pa.array([x[4] for x in found], pa.string())], names=[*names, "file", "member", "start", "end", "fault"])
+
     def parsed(batches):
         for batch in batches:
             for path, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                for offset, content, damage in members(data.as_py()):
-                    found = [(a, b, r or {}, fault) for a, b, r, fault in records(content)]
-                    if damage:
-                        found.append((len(content), len(content), {}, damage))
-                    columns = [pa.array([r.get(n) if with_payload or n != "payload" else None for _, _, r, _ in found], k) for n, k in zip(names, kinds, strict=True)]
-                    place = [pa.array([path] * len(found), pa.string()), pa.array([offset] * len(found), pa.int64())]
-                    place += [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)] + [pa.array([x[3] for x in found], pa.string())]
-                    yield pa.RecordBatch.from_arrays([*columns, *place], names=[*names, "file", "member", "start", "end", "fault"])
+                found, held = [], 0
+                for offset, content, gap in members(data.as_py()):
+                    found += [(offset, a, b, r or {}, fault) for a, b, r, fault in records(content)]
+                    if gap:
+                        found.append((offset, gap[0], gap[1], {}, gap[2]))
+                    held += len(content)
+                    if held >= BATCH_BYTES:
+                        yield table(path, found)
+                        found, held = [], 0
+                yield table(path, found)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
     return files.mapInArrow(parsed, f"{FIELDS}, file string, member long, start long, end long, fault string")
