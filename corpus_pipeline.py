@@ -36,7 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
+    """Documents that hold neither half of a benchmark item nor a long passage of one."""
     leaks = decontamination.find_leaks(docs, jobs.table(spark, folder, "benchmark")).select(F.col("doc_id").alias("leaked_id")).distinct()
     return docs.join(leaks, F.col("doc_id") == F.col("leaked_id"), "left_anti")
 

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 SEED_WORDS = 4
 #: Share of an item's words that the alignment must score.
 LEAST_SCORE = 0.5
+#: A passage that scores so many words is a leak whatever share of its item it makes up.
+LONG_PASSAGE = 30
 #: Test items that are held in memory at once.
 BLOCK_ITEMS = 20_000
 
@@ -98,7 +100,7 @@ class BenchmarkIndex:
         starts = np.cumsum([0, *map(len, pairs[:-1])])
         return np.add.reduceat(np.isin(np.concatenate(pairs), self._pairs(passage)[:-1]).astype(np.int64), starts) + 1
 
-    def matches(self, text: str | None, seeds, least: float):
+    def matches(self, text: str | None, seeds, least: float, long: int = LONG_PASSAGE):
         """``(item id, score, first word, last word)`` of the best place of each item that the text holds."""
         words = words_of(text)
         joined = f" {' '.join(words)} "
@@ -115,13 +117,14 @@ class BenchmarkIndex:
         aligned: dict[tuple, tuple] = {}
         for (k, ends), most in zip(hits.items(), self._most(list(hits), passage).tolist(), strict=True):
             item, size = self.items[k][0], len(self.coded[k])
-            if most / size < least:
+            enough = min(least, long / size)
+            if most / size < enough:
                 continue
             code = np.where(present[self.coded[k]], self.coded[k], -1)
             group = code.tobytes(), tuple(ends)
             if group not in aligned:
                 aligned[group] = self._best(code, passage, np.searchsorted(borders, ends).tolist())
-            if aligned[group][0] >= least:
+            if aligned[group][0] >= enough:
                 yield (item, *aligned[group])
 
     @staticmethod
@@ -137,9 +140,11 @@ class BenchmarkIndex:
         return best
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = LEAST_SCORE) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = LEAST_SCORE, long: int = LONG_PASSAGE) -> DataFrame:
     """``(id, item_id, score, first_word, last_word)`` for every document and test item whose passage it holds.
 
+    A passage counts if its alignment scores the share ``least`` of the item's
+    words, or ``long`` words. ``score`` is the share.
     ``benchmark`` has ``item_id`` and ``text``. Documents without a leak have
     no row; texts that are null or have no words match nothing. Rows that
     repeat an id or an item each give their own rows.
@@ -154,7 +159,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         def search(batches):
             seeds = index.build()
             for batch in batches:
-                found = [(i, *m) for i, t in zip(batch["id"], batch["text"], strict=True) if len(seeds) for m in index.matches(t, seeds, least)]
+                found = [(i, *m) for i, t in zip(batch["id"], batch["text"], strict=True) if len(seeds) for m in index.matches(t, seeds, least, long)]
                 yield pd.DataFrame(found, columns=["id", "item_id", "score", "first_word", "last_word"])
 
         return rows.mapInPandas(search, schema)
