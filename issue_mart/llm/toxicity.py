@@ -130,7 +130,7 @@ def _fit_chain(texts: list[str], toxic: np.ndarray, rounds: int = 40) -> tuple[d
     for text, label in zip(texts, toxic, strict=True):
         words = [w.lower() for w in WORD.findall(text)]
         tag = np.array([bool(label) and not strong.isdisjoint(word_features(w)) for w in words], dtype=bool)
-        starts = [s for s in range(0, len(words), WINDOW) if tag[s : s + WINDOW].any()] if label else range(0, min(len(words), 2 * WINDOW), WINDOW)
+        starts = [s for s in range(0, len(words), WINDOW) if not label or tag[s : s + WINDOW].any()]
         windows += [words[s : s + WINDOW] for s in starts]
         tags += [tag[s : s + WINDOW] for s in starts]
     if not windows:
