@@ -13,6 +13,7 @@ there, and logs the bytes it had to leave out.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -146,27 +147,44 @@ def _record(content: bytes, at: int) -> tuple[dict | None, int, str | None]:
     head_end = content.find(b"\r\n\r\n", at)
     if not _version.match(content, at) or head_end < 0:
         return None, at, "no version line" if head_end >= 0 else "no end of header"
-    fields = dict(line.split(": ", 1) for line in content[at:head_end].decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
-    if not fields.get("Content-Length", "").isdecimal():
+    lines = content[at:head_end].decode("utf-8", "replace").split("\r\n")[1:]
+    fields = {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
+    if not fields.get("content-length", "").isdecimal():
         return None, at, "no length"
     start = head_end + 4
-    end = start + int(fields["Content-Length"])
+    end = start + int(fields["content-length"])
     if content[end : end + 4] != b"\r\n\r\n":
         return None, at, "wrong length"
-    payload = content[start:end].partition(b"\r\n\r\n")[2]
-    digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha1:")
-    revisit = fields.get("WARC-Type") == "revisit"
-    if not revisit and hashlib.sha1(payload).hexdigest() != digest:
+    payload = content[start:end]
+    if payload.startswith(b"HTTP/") or fields.get("content-type", "").startswith("application/http"):
+        payload = payload.partition(b"\r\n\r\n")[2]
+    digest = fields.get("warc-payload-digest")
+    revisit = fields.get("warc-type") == "revisit"
+    if digest is not None and not revisit and not _has_digest(payload, digest):
         return None, at, "wrong digest"
-    name = lambda field: fields[field].removeprefix("<urn:page:").removesuffix(">") if field in fields else None
-    size = int(fields.get("X-Payload-Length", len(payload))) if revisit else len(payload)
-    values = (name("WARC-Record-ID"), fields.get("WARC-Type"), name("WARC-Refers-To"), digest, size, payload)
+    name = lambda field: fields[field].strip("<>").removeprefix("urn:page:") if field in fields else None
+    length = fields.get("x-payload-length", "")
+    size = int(length) if revisit and length.isdecimal() else len(payload)
+    values = (name("warc-record-id"), fields.get("warc-type"), name("warc-refers-to"), digest and digest.removeprefix("sha1:"), size, payload)
     return dict(zip(("record_id", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"), values, strict=True)), end + 4, None
 
 
-def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
+def _has_digest(payload: bytes, given: str) -> bool:
+    """Whether ``given``, such as ``sha1:`` and a hexadecimal or Base32 value, fits; other kinds than these cannot be checked."""
+    kind, _, value = given.partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    digest = hashlib.new(kind, payload).digest()
+    return value.lower().rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+
+
+def read_archives(spark: SparkSession, folder: str, with_payload: bool = True, pattern: str = "*") -> DataFrame:
     """Every sound record below ``folder``, and a row with ``fault`` for every gap.
 
+    Files whose names fit ``pattern`` are read, also those in folders within;
+    Spark leaves out names that begin with a dot or an underscore. A payload is
+    checked against its digest where the record has one.
     Gaps have null record fields. ``member`` is the byte offset of the member in
     the file; ``start`` and ``end`` are offsets within its content, but for the
     faults 'damaged member' and 'member cut short' they are those of the lost
@@ -194,5 +212,5 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
                         found, held = [], 0
                 yield table(path, found)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", True).load(folder).select("path", "content")
     return files.mapInArrow(parsed, f"{FIELDS}, file string, member long, start long, end long, fault string")
