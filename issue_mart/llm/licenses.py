@@ -81,8 +81,13 @@ class Scanner:
                     known.append(window)
         for k, places in windows.items():
             for start, end in places:
-                for m in self.checks[k].finditer(text, start, min(end, len(text))):
-                    yield k, m.start(), m.end(), sum(m.fuzzy_counts)
+                # The best match of a window comes first; others may stand before it as well as behind it.
+                parts = [(start, min(end, len(text)))]
+                while parts:
+                    a, b = parts.pop()
+                    if b - a >= len(self.notices[k][0]) - self.notices[k][2] and (m := self.checks[k].search(text, a, b)):
+                        yield k, m.start(), m.end(), sum(m.fuzzy_counts)
+                        parts += [(a, m.start()), (m.end(), b)]
 
 
 def _places(text: bytes, phrase: bytes) -> list[int]:
