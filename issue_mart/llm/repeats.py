@@ -16,6 +16,9 @@ overlapping pieces that can be compared apart from each other:
 * Documents are dealt into shelves of a few megabytes. Each shelf asks which of
   its hashes occur in other shelves too; only pieces that may repeat travel on,
   once per shelf however often they occur there.
+* A run that very many different pieces share, such as the end of a common
+  header, would fill one task. Its pieces are split into their windows, which
+  are filed under their own hashes and so spread over all tasks.
 * For every group of hashes one task builds the transform of its pieces and
   returns the smallest document id of each window.
 
@@ -40,6 +43,8 @@ RUN = 16
 PIECE_WINDOWS = WINDOW - RUN + 1
 COLUMNS = PIECE_WINDOWS + WINDOW - 1
 SHELF_BYTES = 8_000_000
+#: Pieces filed under one run, in all shelves together, from which on they are split into windows.
+RUN_PIECES = 20_000
 
 _letter = mixed(np.arange(1, 257, dtype=np.uint64))
 _factor = {n: np.uint64(pow(0xC2B2AE3D27D4EB4F, n, 1 << 64)) for n in (1, 2, 4, 8, 16, 32)}
@@ -68,12 +73,16 @@ def pieces_of(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     change = np.flatnonzero((least[1:] != least[:-1]) | (runs[: len(least) - 1] == least[:-1])) + 1
     first = np.concatenate([[0], change])
     count = np.diff(np.append(first, len(least)))
-    # Runs of 16 bytes at steps of 16 and at the end cover a piece, so their hashes identify it.
+    return first, count, least[first], _names(runs, first, count)
+
+
+def _names(runs: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Identity of each piece: runs of 16 bytes at steps of 16 and at the end cover it, so their hashes identify it."""
     end = first + count + WINDOW - 1 - RUN
     name = count.astype(np.uint64)
     for step in range(0, PIECE_WINDOWS + WINDOW, RUN):
         name = mixed(name * _factor[1] + runs[np.minimum(first + step, end)])
-    return first, count, least[first], name
+    return name
 
 
 def aligned(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -151,16 +160,37 @@ class Shelf:
         # A null id is no earlier document for any other.
         self.id = np.array([np.iinfo(np.int64).max if i is None else i for i in self.ids], dtype=np.int64)
 
-    def asked(self, parts: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
-        """Per part: its distinct hashes in order, and whether several documents of this shelf have them."""
+    def asked(self, parts: int) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per part: its distinct hashes in order, whether several documents of this shelf have them, and their pieces.
+
+        The number of different pieces is given as the next power of two, by its exponent.
+        """
         keys, at, inverse = np.unique(self.key, return_index=True, return_inverse=True)
         last = np.zeros(len(keys), dtype=np.int64)
         np.maximum.at(last, inverse, self.doc)
         several = last != self.doc[at]
+        pieces = np.bincount(inverse[np.unique(self.name, return_index=True)[1]], minlength=len(keys))
+        pieces = np.ceil(np.log2(np.maximum(pieces, 1))).astype(np.uint8)
         part = (keys % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
-        return [(p, keys[order[a:b]], several[order[a:b]]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+        return [(p, keys[order[a:b]], several[order[a:b]], pieces[order[a:b]]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+
+    def split(self, runs: np.ndarray) -> np.ndarray:
+        """Put single windows in place of the pieces filed under ``runs``; returns the hashes they are filed under."""
+        hot = np.isin(self.key, runs)
+        count = self.count[hot]
+        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        doc, first = np.repeat(self.doc[hot], count), np.repeat(self.first[hot], count) + step
+        ones, name = np.ones(len(doc), dtype=self.count.dtype), np.zeros(len(doc), dtype=np.uint64)
+        changed = np.flatnonzero(np.diff(doc, prepend=-1))
+        for a, b in zip(changed, [*changed[1:], len(doc)], strict=True):
+            name[a:b] = _names(_run_hashes(np.frombuffer(self.texts[doc[a]], dtype=np.uint8), RUN), first[a:b], ones[a:b])
+        added = {"doc": doc, "first": first, "count": ones, "key": name, "name": name}
+        order = np.argsort(np.concatenate([self.doc[~hot], doc]), kind="stable")
+        for field, values in added.items():
+            setattr(self, field, np.concatenate([getattr(self, field)[~hot], values])[order])
+        return name
 
 
 def _table(schema: dict[str, pa.DataType], rows: list[tuple]) -> pa.Table:
@@ -172,7 +202,7 @@ def _short(keys: np.ndarray, parts: int) -> np.ndarray:
     return (keys // np.uint64(parts)).astype(np.uint32)
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shelf_bytes: int = SHELF_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shelf_bytes: int = SHELF_BYTES, run_pieces: int = RUN_PIECES) -> DataFrame:
     """One row per row of ``docs``, without the bytes that an earlier document already has.
 
     A byte goes when a 50-byte string that covers it also starts in a document
@@ -190,19 +220,28 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def ask(table: pa.Table) -> pa.Table:
         shelf = shelf_number(table)
-        return _table({"part": pa.int32(), "shelf": pa.int32(), "keys": pa.binary()}, [(p, shelf, _short(k, n).tobytes()) for p, k, _ in Shelf(table).asked(n)])
+        return _table({"part": pa.int32(), "shelf": pa.int32(), "keys": pa.binary(), "pieces": pa.binary()}, [(p, shelf, _short(k, n).tobytes(), c.tobytes()) for p, k, _, c in Shelf(table).asked(n)])
 
     def answer(table: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k, dtype=np.uint32) for k in table.column("keys").to_pylist()]
         _, inverse, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-        shared = np.split(count[inverse] > 1, np.cumsum([len(k) for k in keys])[:-1])
+        pieces = np.frombuffer(b"".join(table.column("pieces").to_pylist()), dtype=np.uint8)
+        many = np.bincount(inverse, np.exp2(pieces.astype(np.float64))) >= run_pieces
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        shared, hot = np.split(count[inverse] > 1, cuts), np.split(many[inverse], cuts)
         part = table.column("part")[0].as_py()
-        return _table({"shelf": pa.int32(), "part": pa.int32(), "shared": pa.binary()}, [(s, part, np.packbits(m).tobytes()) for s, m in zip(table.column("shelf").to_pylist(), shared, strict=True)])
+        return _table({"shelf": pa.int32(), "part": pa.int32(), "shared": pa.binary(), "hot": pa.binary()}, [(s, part, np.packbits(m).tobytes(), np.flatnonzero(h).astype(np.uint32).tobytes()) for s, m, h in zip(table.column("shelf").to_pylist(), shared, hot, strict=True)])
 
     def send(table: pa.Table, answers: pa.Table) -> pa.Table:
         shelf, number, out = Shelf(table), shelf_number(table), []
         shared = dict(zip(answers.column("part").to_pylist(), answers.column("shared").to_pylist(), strict=True))
-        wanted = [k[s | np.unpackbits(np.frombuffer(shared[p], dtype=np.uint8), count=len(k)).astype(bool)] for p, k, s in shelf.asked(n)]
+        hot = dict(zip(answers.column("part").to_pylist(), answers.column("hot").to_pylist(), strict=True))
+        asked = shelf.asked(n)
+        wanted = [k[s | np.unpackbits(np.frombuffer(shared[p], dtype=np.uint8), count=len(k)).astype(bool)] for p, k, s, _ in asked]
+        split = np.concatenate([shelf.key[:0], *(k[np.frombuffer(hot[p], dtype=np.uint32)] for p, k, _, _ in asked)])
+        split = split[np.isin(split, np.concatenate(wanted or [split]))]
+        if len(split):
+            wanted.append(shelf.split(split))
         chosen = np.flatnonzero(np.isin(shelf.key, np.concatenate(wanted or [shelf.key[:0]])))
         names, at = np.unique(shelf.name[chosen], return_index=True)  # documents are in id order, so the first place has the smallest id
         at = chosen[at]
@@ -211,8 +250,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             some = part == p
             places = at[some]
             text = [shelf.texts[shelf.doc[k]][shelf.first[k] : shelf.first[k] + shelf.count[k] + WINDOW - 1] for k in places]
-            out.append((int(p), number, names[some].tobytes(), shelf.id[shelf.doc[places]].tobytes(), shelf.count[places].astype(np.uint8).tobytes(), b"".join(text)))
-        return _table({"part": pa.int32(), "shelf": pa.int32(), "names": pa.binary(), "ids": pa.binary(), "counts": pa.binary(), "bytes": pa.binary()}, out)
+            out.append((int(p), number, names[some].tobytes(), shelf.id[shelf.doc[places]].tobytes(), shelf.count[places].astype(np.uint8).tobytes(), b"".join(text), b"" if out else split.tobytes()))
+        return _table({"part": pa.int32(), "shelf": pa.int32(), "names": pa.binary(), "ids": pa.binary(), "counts": pa.binary(), "bytes": pa.binary(), "split": pa.binary()}, out)
 
     def judge(table: pa.Table) -> pa.Table:
         known: dict[bytes, int] = {}
@@ -226,13 +265,15 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             np.minimum.at(holder, which, ids)
         least = first_holders(list(known), holder)
         out = [(s, names, zlib.compress(np.concatenate([least[k] for k in which]).tobytes(), 1)) for s, names, which in zip(table.column("shelf").to_pylist(), table.column("names").to_pylist(), numbers, strict=True)]
-        counts = table.column("counts").to_pylist()
-        return _table({"shelf": pa.int32(), "names": pa.binary(), "counts": pa.binary(), "least": pa.binary()}, [(s, m, c, x) for (s, m, x), c in zip(out, counts, strict=True)])
+        counts, split = table.column("counts").to_pylist(), table.column("split").to_pylist()
+        return _table({"shelf": pa.int32(), "names": pa.binary(), "counts": pa.binary(), "least": pa.binary(), "split": pa.binary()}, [(s, m, c, x, h) for (s, m, x), c, h in zip(out, counts, split, strict=True)])
 
     def cut(table: pa.Table, judged: pa.Table) -> pa.Table:
         shelf = Shelf(table)
         join = lambda c, kind, load=bytes: np.concatenate([np.zeros(0, dtype=kind), *(np.frombuffer(load(x), dtype=kind) for x in judged.column(c).to_pylist())])
         names, counts, least = join("names", np.uint64), join("counts", np.uint8).astype(np.int64), join("least", np.int64, zlib.decompress)
+        if len(split := join("split", np.uint64)):
+            shelf.split(split)
         order, begin = np.argsort(names, kind="stable"), np.cumsum(counts) - counts
         at = np.searchsorted(names[order], shelf.name)
         hit = np.flatnonzero(at < len(names))
@@ -255,10 +296,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return _table({"id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}, out)
 
     by_shelf = shelves.groupBy("shelf")
-    asked = by_shelf.applyInArrow(ask, "part int, shelf int, keys binary")
-    answers = asked.groupBy("part").applyInArrow(answer, "shelf int, part int, shared binary")
-    sent = by_shelf.cogroup(answers.groupBy("shelf")).applyInArrow(send, "part int, shelf int, names binary, ids binary, counts binary, bytes binary")
-    judged = sent.groupBy("part").applyInArrow(judge, "shelf int, names binary, counts binary, least binary")
+    asked = by_shelf.applyInArrow(ask, "part int, shelf int, keys binary, pieces binary")
+    answers = asked.groupBy("part").applyInArrow(answer, "shelf int, part int, shared binary, hot binary")
+    sent = by_shelf.cogroup(answers.groupBy("shelf")).applyInArrow(send, "part int, shelf int, names binary, ids binary, counts binary, bytes binary, split binary")
+    judged = sent.groupBy("part").applyInArrow(judge, "shelf int, names binary, counts binary, least binary, split binary")
     out = by_shelf.cogroup(judged.groupBy("shelf")).applyInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.withColumnRenamed("id", id_column)
 
