@@ -4,7 +4,6 @@ from issue_mart.functions.values import (
     double_text,
     first_filled_text,
     json_timestamp_text,
-    shortest_float_text,
     timestamp_text,
     to_json_text,
     value_text,
@@ -14,7 +13,6 @@ __all__ = [
     "double_text",
     "first_filled_text",
     "json_timestamp_text",
-    "shortest_float_text",
     "timestamp_text",
     "to_json_text",
     "value_text",

@@ -1,148 +1,75 @@
 """Column functions that render stored values as text or JSON.
 
-Everything here returns a ``Column`` and runs inside the JVM. Doubles render as
-their shortest round-tripping decimal: the JVM tries Java's formatting with 1,
-2, ... 15 significant digits and keeps the first that reads back, which is
-exact for such short decimals. The JVM's ``Double.toString`` is not shortest
-on every Java version, so the rare values that need 16 or 17 digits go to a
-small Arrow-batched helper using Python's shortest ``repr``.
+Everything here returns a ``Column`` and runs inside the JVM.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _float_renderer():
-    # Built in a closure so that Spark ships the function's code to Python
-    # workers by value: executors need no copy of this package installed.
-    import math
-    from decimal import Decimal
-
-    def shortest_float_text(x: float) -> str:
-        """Render a double as the shortest decimal that reads back to it.
-
-        Positional form, without a trailing ``.0``, while the decimal exponent
-        is in [-4, 15); otherwise ``d.ddde±XX`` with at least two exponent
-        digits. ``-0.0`` keeps its sign.
-        """
-        if math.isnan(x):
-            return "NaN"
-        if math.isinf(x):
-            return "Infinity" if x > 0 else "-Infinity"
-        sign, digits, exponent = Decimal(repr(x)).as_tuple()
-        digits = list(digits)
-        while len(digits) > 1 and digits[-1] == 0:
-            digits.pop()
-            exponent += 1
-        prefix = "-" if sign else ""
-        if digits == [0]:
-            return prefix + "0"
-        text = "".join(map(str, digits))
-        decimal_exponent = len(digits) - 1 + exponent
-        if decimal_exponent < -4 or decimal_exponent >= 15:
-            mantissa = text[0] + ("." + text[1:] if len(text) > 1 else "")
-            exp_sign = "+" if decimal_exponent >= 0 else "-"
-            return f"{prefix}{mantissa}e{exp_sign}{abs(decimal_exponent):02d}"
-        if exponent >= 0:
-            return prefix + text + "0" * exponent
-        point = len(text) + exponent
-        if point > 0:
-            return prefix + text[:point] + "." + text[point:]
-        return prefix + "0." + "0" * (-point) + text
-
-    def render_series(values: pd.Series) -> pd.Series:
-        # Only rows that need Python arrive non-NULL; everything else passes through.
-        out = pd.Series([None] * len(values), index=values.index, dtype=object)
-        mask = values.notna()
-        out[mask] = values[mask].map(lambda v: shortest_float_text(float(v)))
-        return out
-
-    return shortest_float_text, F.pandas_udf(render_series, T.StringType())
-
-
-shortest_float_text, _double_text = _float_renderer()
-
-
-# Up to this many significant digits, the JVM's formatting finds the shortest
-# round-tripping decimal exactly; longer ones are rendered by the helper above.
-JVM_DIGITS = 15
-
-
-def _scientific_shortest(c: Column) -> Column:
-    """``d.ddde±XX`` with the fewest digits (up to JVM_DIGITS) that read back to ``c``, else NULL.
-
-    Candidates are tried shortest first; CASE stops at the first that round-trips.
-    """
-    branches = None
-    for p in range(1, JVM_DIGITS + 1):
-        candidate = F.format_string(f"%.{p - 1}e", c)
-        test = candidate.try_cast("double") == c
-        branches = F.when(test, candidate) if branches is None else branches.when(test, candidate)
-    return branches
+# Java's own text of a double is the shortest one only from Java 19 on. Spark
+# ships the Jackson library, whose writer is exact on every Java version.
+SHORTEST_DOUBLE = "com.fasterxml.jackson.core.io.schubfach.DoubleToDecimal"
 
 
-def _pg_style(sci: Column) -> Column:
-    """Reformat ``[-]d.ddde±XX`` as positional text for exponents in [-4, 15), else ``d.ddde±XX``.
+def _positional(text: Column) -> Column:
+    """``[-]ddd.ddd[E[-]XX]`` as positional text for exponents in [-4, 15), else as ``d.ddde±XX``.
 
     Intermediate values are bound once through single-element higher-order
     functions, so the expression stays small however often they are used.
     """
-    mantissa = F.regexp_extract(sci, r"^-?([0-9.]+)e", 1)
-    stripped = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"0+$", "")
-    parts = F.struct(
-        sci.startswith("-").alias("negative"),
-        F.when(stripped == F.lit(""), F.lit("0")).otherwise(stripped).alias("digits"),
-        F.regexp_extract(sci, r"e([+-][0-9]+)$", 1).cast("int").alias("exponent"),
-    )
+
+    def split(t: Column) -> Column:
+        number = F.ltrim(F.substring_index(t, "E", 1), F.lit("-"))
+        whole = F.substring_index(number, ".", 1)
+        return F.struct(
+            t.startswith("-").alias("negative"),
+            F.concat(whole, F.substring_index(number, ".", -1)).alias("all"),
+            (F.length(whole) - 1 + F.when(t.contains("E"), F.substring_index(t, "E", -1).cast("int")).otherwise(0)).alias("first"),
+        )
+
+    def trim(t: Column) -> Column:
+        significant = F.ltrim(t["all"], F.lit("0"))
+        digits = F.rtrim(significant, F.lit("0"))
+        return F.struct(
+            t["negative"].alias("negative"),
+            F.when(digits == "", "0").otherwise(digits).alias("digits"),
+            F.when(digits == "", 0).otherwise(t["first"] - F.length(t["all"]) + F.length(significant)).alias("exponent"),
+        )
 
     def render(t: Column) -> Column:
         digits, exponent = t["digits"], t["exponent"]
-        n = F.length(digits)
-        one = F.lit(1)
+        n, one = F.length(digits), F.lit(1)
         scientific = F.concat(
             F.substring(digits, one, one),
-            F.when(n > 1, F.concat(F.lit("."), F.substring(digits, F.lit(2), n))).otherwise(F.lit("")),
-            F.lit("e"),
-            F.when(exponent >= 0, F.lit("+")).otherwise(F.lit("-")),
-            F.when(F.abs(exponent) < 10, F.concat(F.lit("0"), F.abs(exponent).cast("string"))).otherwise(F.abs(exponent).cast("string")),
+            F.when(n > 1, F.concat(F.lit("."), F.substring(digits, F.lit(2), n))).otherwise(""),
+            F.when(exponent >= 0, "e+").otherwise("e-"),
+            F.when(F.abs(exponent) < 10, "0").otherwise(""),
+            F.abs(exponent).cast("string"),
         )
         whole = F.when(n <= exponent + 1, F.concat(digits, F.repeat(F.lit("0"), exponent + 1 - n))).otherwise(
             F.concat(F.substring(digits, one, exponent + 1), F.lit("."), F.substring(digits, exponent + 2, n))
         )
         fraction = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-        body = (
-            F.when(digits == F.lit("0"), F.lit("0"))
-            .when((exponent < -4) | (exponent >= 15), scientific)
-            .when(exponent >= 0, whole)
-            .otherwise(fraction)
-        )
-        return F.concat(F.when(t["negative"], F.lit("-")).otherwise(F.lit("")), body)
+        body = F.when((exponent < -4) | (exponent >= 15), scientific).when(exponent >= 0, whole).otherwise(fraction)
+        return F.concat(F.when(t["negative"], "-").otherwise(""), body)
 
-    return F.transform(F.array(parts), render)[0]
+    return F.transform(F.transform(F.transform(F.array(text), split), trim), render)[0]
 
 
 def double_text(col: Column | str) -> Column:
-    """Shortest round-tripping text of a double column (NULL stays NULL).
+    """Shortest text that reads back to the same double (NULL stays NULL).
 
-    Stays in the JVM for values with at most 15 significant digits (nearly
-    all stored numbers): any decimal that short is far enough from the next
-    one that Java's formatting, tried shortest first, finds exactly the
-    shortest string that reads back. Only longer values go through the
-    Python helper, which receives NULL for every other row.
+    Positional form, without a trailing ``.0``, while the decimal exponent is in
+    [-4, 15); otherwise ``d.ddde±XX`` with at least two exponent digits.
+    ``-0.0`` keeps its sign.
     """
     c = F.col(col) if isinstance(col, str) else col
-    finite = c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-    jvm = F.transform(F.array(_scientific_shortest(c)), lambda s: F.when(s.isNotNull(), _pg_style(s)))[0]
-    special = (
-        F.when(F.isnan(c), F.lit("NaN"))
-        .when(c == F.lit(float("inf")), F.lit("Infinity"))
-        .when(c == F.lit(float("-inf")), F.lit("-Infinity"))
-    )
-    return F.when(c.isNotNull(), F.coalesce(special, jvm, _double_text(F.when(finite & jvm.isNull(), c))))
+    # The two smallest doubles would get a second digit that they do not need.
+    text = F.when((c != 0) & (F.abs(c) < 1.5e-323), F.replace(F.format_string("%.0e", c), F.lit("e"), F.lit(".0E"))).otherwise(F.reflect(F.lit(SHORTEST_DOUBLE), F.lit("toString"), c))
+    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), c.cast("string")).when(c.isNotNull(), _positional(text))
 
 
 def timestamp_text(col: Column | str) -> Column:
