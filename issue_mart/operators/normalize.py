@@ -111,10 +111,11 @@ def normalize(
     """Split ``df`` into ``{table: root, table__col: child, ...}``.
 
     ``root_key`` columns are copied into every child table so a child row can
-    be joined to its root without walking the parent chain.
+    be joined to its root without walking the parent chain. Rows that already
+    have a ``_row_id`` keep it.
     """
     if with_lineage:
-        df = content_row_ids(df, table, partition_by=root_key)
+        df = df if ROW_ID in df.columns else content_row_ids(df, table, partition_by=root_key)
         if load_id is not None:
             df = df.withColumn(LOAD_ID, F.lit(load_id))
     lineage = [c for c in (ROW_ID, LOAD_ID) if c in df.columns]

@@ -8,11 +8,14 @@ the output schema; the rows themselves are typed by a plain projection.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from issue_mart.functions.values import to_json_text, value_text
 
 # A full ISO local date-time: what a JSON string must look like to be typed as a timestamp.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
@@ -126,3 +129,44 @@ def split_variants(df: DataFrame, column: str, primary_type: str = "double", pat
         F.when(fits, text.try_cast(primary_type)).alias(column),
         F.when(text.isNotNull() & ~fits, text).alias(f"{column}__v_text"),
     )
+
+
+def changed_types(schema: T.StructType, previous: T.StructType | None) -> dict[str, str]:
+    """The former type of every column whose type is no longer the same."""
+    former = {f.name: f.dataType for f in (previous.fields if previous else [])}
+    return {f.name: former[f.name].simpleString() for f in schema.fields if f.name in former and former[f.name] != f.dataType}
+
+
+def keep_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """``df`` with the columns of ``types`` in those types, without losing a value.
+
+    A value fits the wanted type only if it reads back to exactly the same text:
+    ``'10001'`` fits ``bigint``, ``'007'`` and ``'5.0'`` do not. What does not fit
+    goes to the sibling column ``<column>__v_<type>``, named after the values' own
+    type (``text`` for strings); the column itself is NULL there. Everything
+    fits a text column, so that gets no sibling.
+    """
+    columns = []
+    for f in df.schema.fields:
+        value = F.col(f"`{f.name}`")
+        if f.name not in types:
+            columns.append(value)
+            continue
+        nested = isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType))
+        text = to_json_text(value) if nested else value_text(value, f.dataType)
+        if types[f.name] == "string":
+            columns.append(text.alias(f.name))
+            continue
+        wanted = T._parse_datatype_string(types[f.name])
+        cast = text.try_cast(wanted) if isinstance(wanted, T.AtomicType) else F.lit(None).cast(wanted)
+        fits = F.coalesce(value_text(cast, wanted) == text, F.lit(False))
+        sibling = f"{f.name}__v_{'text' if nested or isinstance(f.dataType, T.StringType) else snake_type(f.dataType)}"
+        if sibling in df.columns:
+            raise ValueError(f"column {sibling!r} is taken, but values of {f.name!r} that are no {types[f.name]} need it")
+        columns += [F.when(fits, cast).alias(f.name), F.when(~fits, text if nested else value).alias(sibling)]
+    return df.select(*columns)
+
+
+def snake_type(data_type: T.DataType) -> str:
+    """A type's name as part of a column name: ``decimal(10,2)`` is ``decimal_10_2``."""
+    return "_".join("".join(c if c.isalnum() else " " for c in data_type.simpleString()).split())

@@ -17,15 +17,18 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from issue_mart.operators.normalize import LIST_IDX, LOAD_ID, PARENT_ID, ROW_ID, content_row_ids, renest
+from issue_mart.operators.normalize import LIST_IDX, LOAD_ID, PARENT_ID, ROW_ID, content_row_ids, normalize, renest
 from issue_mart.operators.ranking import positions
 from issue_mart.plans.documents import COLLECTIONS, DOCUMENT_COLUMNS, child_elements, issue_scalars, project_filter, require_key
 from issue_mart.sinks.warehouse import DATASET_COLUMN, Warehouse
+from issue_mart.sources.query import read_query
 
 Tables = Mapping[str, DataFrame]
 
@@ -132,30 +135,61 @@ def export_project(
     load_id = load_id or new_load_id()
     ds = dataset_name(key, dataset)
     if warehouse.recorded(load_id, [ds]):
-        return warehouse.ledger_rows(load_id, [ds])
+        return warehouse.write_load({}, load_id, {ds: key})
     root = stage(warehouse, export_root(tables, key, load_id, root_table), load_id, root_table)
     parts = {root_table: root, **export_children(tables, root, key, root_table)}
     return warehouse.write_load(parts, load_id, {ds: key})
 
 
-def rows_per_project(warehouse: Warehouse, root: DataFrame, load_id: str, datasets: Sequence[str], root_table: str = ROOT_TABLE) -> DataFrame:
+def rows_per_project(warehouse: Warehouse, load_id: str, datasets: Sequence[str], root_table: str = ROOT_TABLE) -> DataFrame:
     """``project_code, table_name, row_count`` of a written load, read back from its files.
 
     Child rows are counted per parent first (one column read, combined
     map-side), then attributed to their root row's project.
     """
-    attempt = warehouse.ledger_rows(load_id, datasets).select("attempt").first()["attempt"]
-    owners = root.select(F.col(ROW_ID).alias(PARENT_ID), "project_code")
+    attempts = [r["attempt"] for r in warehouse.ledger_rows(load_id, datasets).select("attempt").distinct().collect()]
+
+    def written(table: str, *columns: str) -> DataFrame:
+        # Datasets that were added to a load later lie in an attempt of their own.
+        paths = [p for a in attempts if warehouse.exists(p := warehouse.load_path(load_id, a, table))]
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+        parts = [warehouse.spark.read.schema(schema).parquet(p).select(*columns) for p in paths]
+        return reduce(DataFrame.unionByName, parts) if parts else warehouse.spark.createDataFrame([], schema)
+
+    root = written(root_table, ROW_ID, "project_code")
+    owners = root.withColumnRenamed(ROW_ID, PARENT_ID)
     parts = [root.groupBy("project_code").agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(root_table))]
     for name in table_names(root_table)[1:]:
-        written = warehouse.spark.read.parquet(warehouse.load_path(load_id, attempt, name)).select(PARENT_ID)
-        per_parent = written.groupBy(PARENT_ID).agg(F.count(F.lit(1)).alias("n"))
+        per_parent = written(name, PARENT_ID).groupBy(PARENT_ID).agg(F.count(F.lit(1)).alias("n"))
         per_project = per_parent.join(owners, PARENT_ID).groupBy("project_code").agg(F.sum("n").alias("row_count"))
         parts.append(per_project.withColumn("table_name", F.lit(name)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def export_query(
+    warehouse: Warehouse,
+    sql: str,
+    params: Mapping[str, Any] | None,
+    tables: Tables,
+    dataset: str,
+    root_table: str = ROOT_TABLE,
+    load_id: str | None = None,
+    max_nesting: int = 2,
+) -> DataFrame:
+    """Load whatever a statement over the source tables selects, in place of the dataset's earlier load.
+
+    Plain columns go to the root table, records become columns ``a__b``, and
+    each list a child table ``parent__column`` linked to its parent row; lists
+    deeper than ``max_nesting`` stay JSON text. Values are bound by name.
+    Returns the ledger rows of the load.
+    """
+    load_id, ds = load_id or new_load_id(), dataset.lower()
+    if warehouse.recorded(load_id, [ds]):
+        return warehouse.write_load({}, load_id, {ds: ""})
+    rows = content_row_ids(read_query(warehouse.spark, sql, params, tables), root_table).withColumn(LOAD_ID, F.lit(load_id))
+    # Written once: every table of the load comes from the same rows, also if the statement is not repeatable.
+    rows = stage(warehouse, rows, load_id, root_table)
+    return warehouse.write_load(normalize(rows, root_table, max_nesting), load_id, {ds: ""})
 
 
 def export_every_project(
@@ -167,23 +201,68 @@ def export_every_project(
     """Export every project into its own dataset in one pass over shared scans.
 
     Each of the five tables is written once, partitioned by dataset, for all
-    projects together. Returns ``pkey, table_name, row_count`` per project
-    and table, zero for tables a project leaves empty.
+    projects together. Keys that lower-case alike name one dataset: the first
+    of them by code point fills it, the rows of the others are written beside
+    it and stay unpublished. Datasets that already have this load are left as
+    they are. Returns ``pkey, table_name, row_count`` per project and table,
+    zero for tables a project leaves empty.
     """
     load_id = load_id or new_load_id()
-    projects = tables["project"].select("pkey", dataset_of(F.col("pkey")).alias(DATASET_COLUMN))
     # The project lookup is a fixed-size table: its keys name the datasets.
-    codes = {r[DATASET_COLUMN]: r["pkey"] for r in projects.collect()}
-    root = stage(warehouse, export_root(tables, None, load_id, root_table, with_dataset=True), load_id, root_table)
-    parts = {root_table: root, **export_children(tables, root, None, root_table)}
-    warehouse.write_load(parts, load_id, codes, dataset_column=DATASET_COLUMN)
-    written = rows_per_project(warehouse, root, load_id, list(codes), root_table)
-    grid = projects.select("pkey", F.explode(F.array(*[F.lit(n) for n in table_names(root_table)])).alias("table_name"))
+    keys = sorted(r["pkey"] for r in tables["project"].select("pkey").distinct().collect())
+    codes: dict[str, str] = {}
+    for key in keys:
+        codes.setdefault(dataset_name(key), key)
+    done = warehouse.recorded(load_id, list(codes))
+    open_keys = [key for key in keys if dataset_name(key) not in done]
+    if open_keys:
+        scoped = {**tables, "project": tables["project"].where(F.col("pkey").isin(open_keys))}
+        beside = F.col("project_code").isin([key for key in keys if codes[dataset_name(key)] != key])
+        named = F.when(beside, F.concat_ws("~", DATASET_COLUMN, "project_code")).otherwise(F.col(DATASET_COLUMN))
+        root = export_root(scoped, None, load_id, root_table, with_dataset=True).withColumn(DATASET_COLUMN, named)
+        root = stage(warehouse, root, load_id, root_table)
+        parts = {root_table: root, **export_children(scoped, root, None, root_table)}
+        warehouse.write_load(parts, load_id, {d: key for d, key in codes.items() if d not in done}, dataset_column=DATASET_COLUMN)
+    written = rows_per_project(warehouse, load_id, list(codes), root_table)
+    grid = tables["project"].select("pkey", F.explode(F.array(*[F.lit(n) for n in table_names(root_table)])).alias("table_name"))
     return grid.join(written.withColumnRenamed("project_code", "pkey"), ["pkey", "table_name"], "left").select(
         "pkey", "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
     )
 
 
+def datasets_readback(tables: Tables, warehouse: Warehouse, root_table: str = ROOT_TABLE, load_id: str | None = None) -> DataFrame:
+    """What each dataset's tables hold after all projects were exported.
+
+    ``foreign_rows`` counts rows of issues that are not of the dataset's
+    project. The published files of all datasets are read together, table by
+    table; their folders name the datasets.
+    """
+    export_every_project(tables, warehouse, root_table, load_id)
+    entries = warehouse.published_entries()
+    owners = {d: e["project_code"] for (d, _), e in entries.items()}
+    spark = warehouse.spark
+    own = issue_scalars(tables).select(F.col("id").alias("__id"), "project_code").distinct()
+    parts = []
+    for table in table_names(root_table):
+        loads = {(e["load_id"], e["attempt"]) for (_, t), e in entries.items() if t == table and e["row_count"]}
+        schema = T.StructType([T.StructField("id", T.LongType()), T.StructField(DATASET_COLUMN, T.StringType())])
+        rows = [spark.read.schema(schema).parquet(warehouse.load_path(load, attempt, table)).where(
+            F.col(DATASET_COLUMN).isin([d for (d, t), e in entries.items() if t == table and (e["load_id"], e["attempt"]) == (load, attempt)])
+        ) for load, attempt in sorted(loads)]
+        per_issue = reduce(DataFrame.unionByName, rows, spark.createDataFrame([], schema)).groupBy(DATASET_COLUMN, "id").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(per_issue.withColumn("table_name", F.lit(table)))
+    projects = spark.createDataFrame(list(owners.items()), "owned string, owner string")
+    issues = reduce(DataFrame.unionByName, parts).join(projects, F.col(DATASET_COLUMN) == F.col("owned")).join(own, F.col("id") == F.col("__id"), "left")
+    foreign = F.when(F.col("project_code").eqNullSafe(F.col("owner")), 0).otherwise(F.col("n"))
+    found = issues.groupBy(DATASET_COLUMN, "table_name").agg(
+        F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("issues"), F.min("id").alias("first_issue"), F.max("id").alias("last_issue"), F.sum(foreign).alias("foreign_rows")
+    )
+    grid = spark.createDataFrame([(d, t) for d in owners for t in table_names(root_table)], "dataset string, table_name string")
+    counted = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "issues")]
+    name = F.substring(DATASET_COLUMN, len(DATASET_PREFIX) + 1, 1_000_000).alias(DATASET_COLUMN)
+    return grid.join(found, [DATASET_COLUMN, "table_name"], "left").select(name, "table_name", *counted, "first_issue", "last_issue", F.coalesce("foreign_rows", F.lit(0)).cast("bigint").alias("foreign_rows"))
+
+
 def renest_documents(warehouse: Warehouse, dataset: str, root_table: str = ROOT_TABLE) -> DataFrame:
     """Rebuild issue documents from a dataset's five published tables."""
     root = warehouse.read_table(dataset, root_table)

@@ -87,6 +87,63 @@ def test_every_project(spark, tables, tmp_path):
     assert counts(wh, "tracker_hub")[export.ROOT_TABLE] >= hub[export.ROOT_TABLE]
 
 
+def test_every_project_beside_one_that_has_the_load(spark, tables, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    expected = {(r.pkey, r.table_name): r.row_count for r in export.export_every_project(tables, Warehouse(spark, f"{tmp_path}/other"), load_id="x").collect()}
+    export.export_project(tables, wh, "HUB", load_id="nightly")
+    rows = {(r.pkey, r.table_name): r.row_count for r in export.export_every_project(tables, wh, load_id="nightly").collect()}
+    # "Hub" shares the dataset that already has the load, so it is not written again.
+    assert {k: n for k, n in rows.items() if k[0] != "Hub"} == {k: n for k, n in expected.items() if k[0] != "Hub"}
+    assert counts(wh, "tracker_hub") == expected_counts(tables, "HUB")
+    assert {r.dataset for r in wh.ledger().collect()} == {export.dataset_name(k) for k, _ in expected}
+    assert {k: n for k, n in rows.items()} == {(r.pkey, r.table_name): r.row_count for r in export.export_every_project(tables, wh, load_id="nightly").collect()}
+
+
+def test_changed_types_are_kept(spark, tmp_path):
+    first = spark.createDataFrame([("a", 1, "x", 2.5), ("b", 2, "y", 3.0)], "d string, ref bigint, note string, gone double")
+    refs = ["10001", "-5", "007", "+5", "-0", "5.0", " 5", "", "9223372036854775808", None]
+    second = spark.createDataFrame([(d, r, k) for d in "abc" for k, r in enumerate(refs)], "d string, ref string, note bigint")
+    fits = {"10001": 10001, "-5": -5}
+    many = Warehouse(spark, f"{tmp_path}/many")
+    for load_id, df in (("A", first), ("B", second)):
+        many.write_load({"t": df}, load_id, {d: d for d in "abc"}, dataset_column="d")
+    single = Warehouse(spark, f"{tmp_path}/single")
+    single.write_load({"t": first.drop("d")}, "A", {"a": "a"})
+    single.write_load({"t": second.where("d = 'a'").drop("d")}, "B", {"a": "a"})
+    for wh, dataset in ((many, "a"), (many, "b"), (single, "a")):
+        out = wh.read_table(dataset, "t")
+        assert dict(out.dtypes) == {"ref": "bigint", "ref__v_text": "string", "note": "string", "gone": "double"}
+        rows = sorted(out.collect(), key=lambda r: int(r["note"]))
+        assert [(r["ref"], r["ref__v_text"], r["gone"]) for r in rows] == [(fits.get(r), None if r in fits else r, None) for r in refs]
+    # "c" had no rows in the first load, but it had the table.
+    assert many.read_table("c", "t").where("ref__v_text = '007'").count() == 1
+
+
+def test_own_query_replaces_the_dataset(spark, tables, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), catalog=True)
+    export.export_project(tables, wh, "HUB", dataset="own")
+    sql = "SELECT id, named_struct('a', issuenum) AS r, array(named_struct('x', id, 'ys', array(1, 2), 'deep', array(named_struct('z', array(3))))) AS xs FROM issue WHERE summary <> :odd"
+    ledger = export.export_query(wh, sql, {"odd": "' OR 1 = 1 --"}, tables, "own", "things", "q")
+    n = tables["issue"].count()
+    assert {r["table_name"]: r["row_count"] for r in ledger.collect()} == {"things": n, "things__xs": n, "things__xs__ys": 2 * n, "things__xs__deep": n}
+    assert sorted(wh.tables_of("own")) == sorted(r["viewName"] for r in spark.sql("SHOW VIEWS IN own").collect() if r["namespace"] == "own")
+    linked = spark.sql("SELECT count(*) AS n FROM own.things t JOIN own.things__xs x ON x._parent_id = t._row_id JOIN own.things__xs__ys y ON y._parent_id = x._row_id WHERE t.id = x.x")
+    assert linked.first()["n"] == 2 * n
+    assert dict(spark.table("own.things__xs__deep").dtypes)["z"] == "string"
+
+
+def test_names_switch_only_to_whole_loads(spark, tables, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), catalog=True)
+    wh.write_load({"t": spark.range(3), "empty": spark.range(0)}, "A", {"named": ""})
+    broken = spark.range(5).withColumn("boom", F.raise_error(F.lit("stop")))
+    with pytest.raises(Exception):
+        wh.write_load({"t": spark.range(5), "empty": broken}, "B", {"named": ""})
+    assert spark.table("named.t").count() == 3 and spark.table("named.empty").count() == 0
+    wh.write_load({"t": spark.range(5).withColumnRenamed("id", "other")}, "B", {"named": ""})
+    assert spark.sql("SELECT count(other) AS n, count(id) AS old FROM named.t").first() == (5, 0)
+    assert [r["viewName"] for r in spark.sql("SHOW VIEWS IN named").where("NOT isTemporary").collect()] == ["t"]
+
+
 def test_renest_equals_documents(spark, tables, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     export.export_project(tables, wh, "HUB")
