@@ -1,8 +1,10 @@
-"""Job entry points: each takes a Spark session and the source tables' location.
+"""Job entry points: each takes a Spark session and the source tables.
 
-A job reads the twelve source tables (Parquet files named after the tables)
-with their declared schemas and returns the job's result as a lazy DataFrame;
-jobs that write also perform their writes before returning what they wrote.
+``source`` is the folder of the twelve source tables (Parquet files named after
+the tables), which are read with their declared schemas, or a mapping of the
+tables as any reader gives them, such as ``read_jdbc_tables``. A job returns
+its result as a lazy DataFrame; jobs that write also perform their writes
+before returning what they wrote.
 
 Run parameters have standard defaults (``STANDARD``), which a deployment
 overrides by keyword or through the Spark setting ``spark.issue_mart.<name>``.
@@ -13,16 +15,20 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issue_mart.plans import custom_fields, documents, estimates, export, history, incremental, models, nested, relations, reports
-from issue_mart.sinks.warehouse import Warehouse
+from issue_mart.plans import custom_fields, documents, estimates, export, history, incremental, models, nested, privacy, relations, reports, texts
+from issue_mart.sinks.warehouse import Warehouse, quoted
 from issue_mart.sources.query import read_query
 from issue_mart.sources.snapshot import write_snapshot
 from issue_mart.session import checkpoint_dir
-from issue_mart.sources.tables import read_parquet_tables
+from issue_mart.sources.ranges import scan_ranges
+from issue_mart.sources.tables import read_parquet_tables, validate_schema
+
+Source = str | Mapping[str, DataFrame]
 
 # Default run parameters of the scheduled jobs.
 STANDARD = {
@@ -32,6 +38,13 @@ STANDARD = {
     "since": "2026-01-01 00:00:00",
     "cutoff": "2025-01-01 00:00:00",
     "label_support": "0.01",
+    "first_month": "2018-02-01",
+    "last_month": "2027-01-01",
+    "similar_issues": "5",
+    "scan_ranges": "16",
+    "salt": "pepper",
+    "answer_hours": "24",
+    "bots": "automation",
 }
 
 
@@ -52,13 +65,17 @@ def timestamp_parameter(spark: SparkSession, name: str, value=None) -> dt.dateti
     return v if isinstance(v, dt.datetime) else dt.datetime.fromisoformat(str(v))
 
 
-def tables(spark: SparkSession, source: str):
+def tables(spark: SparkSession, source: Source):
     """The source tables, scanned with their declared schemas."""
+    if not isinstance(source, str):
+        return source
     return read_parquet_tables(spark, source, validate="declared")
 
 
-def checked_tables(spark: SparkSession, source: str):
+def checked_tables(spark: SparkSession, source: Source):
     """The source tables for a job that writes: a missing or changed column is an error before anything is written."""
+    if not isinstance(source, str):
+        return {name: validate_schema(df, name) for name, df in source.items()}
     return read_parquet_tables(spark, source, validate=True)
 
 
@@ -84,49 +101,49 @@ def work_location(spark: SparkSession, purpose: str, value: str | None = None) -
 # Documents
 
 
-def issue_documents(spark: SparkSession, source: str, project_key: str | None = CONFIGURED) -> DataFrame:
+def issue_documents(spark: SparkSession, source: Source, project_key: str | None = CONFIGURED) -> DataFrame:
     """One project's issue documents (exact key match)."""
     return documents.issue_documents(tables(spark, source), parameter(spark, "project_key", project_key))
 
 
-def all_issue_documents(spark: SparkSession, source: str) -> DataFrame:
+def all_issue_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Documents of every issue of every existing project."""
     return documents.all_issue_documents(tables(spark, source))
 
 
-def issue_scalars(spark: SparkSession, source: str) -> DataFrame:
+def issue_scalars(spark: SparkSession, source: Source) -> DataFrame:
     """The 22 resolved scalar columns for all issues of existing projects."""
     return documents.issue_scalars(tables(spark, source))
 
 
-def project_filter(spark: SparkSession, source: str, project_key: str | None = CONFIGURED) -> DataFrame:
+def project_filter(spark: SparkSession, source: Source, project_key: str | None = CONFIGURED) -> DataFrame:
     """The issue rows of one project, unchanged."""
     return documents.project_filter(tables(spark, source), parameter(spark, "project_key", project_key))
 
 
-def user_roles(spark: SparkSession, source: str) -> DataFrame:
+def user_roles(spark: SparkSession, source: Source) -> DataFrame:
     """Every issue with its creator, reporter and assignee names."""
     return documents.issue_user_roles(tables(spark, source))
 
 
-def issue_constant_lookup(spark: SparkSession, source: str) -> DataFrame:
+def issue_constant_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Every issue with its type, status, priority, resolution and security names."""
     return documents.issue_constant_lookup(tables(spark, source))
 
 
-def collect_labels(spark: SparkSession, source: str) -> DataFrame:
+def collect_labels(spark: SparkSession, source: Source) -> DataFrame:
     return documents.collect_labels(tables(spark, source))
 
 
-def collect_comments(spark: SparkSession, source: str) -> DataFrame:
+def collect_comments(spark: SparkSession, source: Source) -> DataFrame:
     return documents.collect_comments(tables(spark, source))
 
 
-def collect_custom_fields(spark: SparkSession, source: str) -> DataFrame:
+def collect_custom_fields(spark: SparkSession, source: Source) -> DataFrame:
     return documents.collect_custom_fields(tables(spark, source))
 
 
-def collect_changelog(spark: SparkSession, source: str) -> DataFrame:
+def collect_changelog(spark: SparkSession, source: Source) -> DataFrame:
     return documents.collect_changelog(tables(spark, source))
 
 
@@ -134,105 +151,136 @@ def collect_changelog(spark: SparkSession, source: str) -> DataFrame:
 # Reports and custom field views
 
 
-def source_integrity_report(spark: SparkSession, source: str) -> DataFrame:
+def source_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
     return reports.source_integrity_report(tables(spark, source))
 
 
-def user_activity(spark: SparkSession, source: str) -> DataFrame:
+def user_activity(spark: SparkSession, source: Source) -> DataFrame:
     return reports.user_activity(tables(spark, source))
 
 
-def label_usage(spark: SparkSession, source: str) -> DataFrame:
+def label_usage(spark: SparkSession, source: Source) -> DataFrame:
     return reports.label_usage(tables(spark, source))
 
 
-def custom_field_coverage(spark: SparkSession, source: str) -> DataFrame:
+def custom_field_coverage(spark: SparkSession, source: Source) -> DataFrame:
     return reports.custom_field_coverage(tables(spark, source))
 
 
-def comment_thread_stats(spark: SparkSession, source: str) -> DataFrame:
+def comment_thread_stats(spark: SparkSession, source: Source) -> DataFrame:
     return reports.comment_thread_stats(tables(spark, source))
 
 
-def resolution_times(spark: SparkSession, source: str) -> DataFrame:
+def resolution_times(spark: SparkSession, source: Source) -> DataFrame:
     return reports.resolution_times(tables(spark, source))
 
 
-def project_summary(spark: SparkSession, source: str) -> DataFrame:
+def project_summary(spark: SparkSession, source: Source) -> DataFrame:
     return reports.project_summary(tables(spark, source))
 
 
-def change_events(spark: SparkSession, source: str) -> DataFrame:
+def change_events(spark: SparkSession, source: Source) -> DataFrame:
     t = tables(spark, source)
     return documents.change_events(t["changegroup"], t["changeitem"])
 
 
-def comment_rows(spark: SparkSession, source: str) -> DataFrame:
+def comment_rows(spark: SparkSession, source: Source) -> DataFrame:
     return reports.comment_rows(tables(spark, source))
 
 
-def field_option_match(spark: SparkSession, source: str) -> DataFrame:
+def field_option_match(spark: SparkSession, source: Source) -> DataFrame:
     return reports.field_option_match(tables(spark, source))
 
 
-def custom_value_text(spark: SparkSession, source: str) -> DataFrame:
+def custom_value_text(spark: SparkSession, source: Source) -> DataFrame:
     return reports.custom_value_text(tables(spark, source))
 
 
-def custom_field_values(spark: SparkSession, source: str) -> DataFrame:
+def custom_field_values(spark: SparkSession, source: Source) -> DataFrame:
     return reports.custom_field_values(tables(spark, source))
 
 
-def status_transitions(spark: SparkSession, source: str) -> DataFrame:
+def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     return reports.status_transitions(tables(spark, source))
 
 
-def approx_distinct_commenters(spark: SparkSession, source: str) -> DataFrame:
+def approx_distinct_commenters(spark: SparkSession, source: Source) -> DataFrame:
     return estimates.approx_distinct_commenters(tables(spark, source))
 
 
-def approx_comment_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_comment_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     return estimates.approx_comment_quantiles(tables(spark, source))
 
 
-def approx_resolution_percentiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_resolution_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     return estimates.approx_resolution_percentiles(tables(spark, source))
 
 
-def heavy_hitter_labels(spark: SparkSession, source: str, support: float | None = None) -> DataFrame:
+def heavy_hitter_labels(spark: SparkSession, source: Source, support: float | None = None) -> DataFrame:
     return estimates.heavy_hitter_labels(tables(spark, source), float(parameter(spark, "label_support", support)))
 
 
-def custom_field_pivot(spark: SparkSession, source: str) -> DataFrame:
+def custom_field_pivot(spark: SparkSession, source: Source) -> DataFrame:
     return custom_fields.custom_field_pivot(tables(spark, source))
 
 
-def split_type_conflicts(spark: SparkSession, source: str) -> DataFrame:
+def split_type_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     return custom_fields.split_type_conflicts(tables(spark, source))
 
 
-def infer_json_fields(spark: SparkSession, source: str) -> DataFrame:
+def infer_json_fields(spark: SparkSession, source: Source) -> DataFrame:
     return custom_fields.infer_json_fields(tables(spark, source))
 
 
-def orphan_children(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
+def orphan_children(spark: SparkSession, source: Source, quarantine: str | None = None) -> DataFrame:
     """Child rows whose parent is missing, written to a quarantine table and read back from it."""
     path = f"{work_location(spark, 'quarantine', quarantine).rstrip('/')}/run={export.new_load_id()}"
     reports.orphan_children(tables(spark, source)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def comment_language_mix(spark: SparkSession, source: Source) -> DataFrame:
+    """The scripts in which each project's comments are written."""
+    return texts.comment_language_mix(tables(spark, source))
+
+
+def error_hotspots(spark: SparkSession, source: Source) -> DataFrame:
+    """The methods found most widely in pasted stack traces."""
+    return texts.error_hotspots(tables(spark, source))
+
+
+def first_response_times(spark: SparkSession, source: Source, target_hours: float | None = None, bots: str | None = None) -> DataFrame:
+    """How long new issues waited for their first answer; ``bots`` lists user keys, comma-separated."""
+    hours, machines = float(parameter(spark, "answer_hours", target_hours)), parameter(spark, "bots", bots).split(",")
+    return reports.first_response_times(tables(spark, source), hours, machines)
+
+
+def issue_sla_breaches(spark: SparkSession, source: Source) -> DataFrame:
+    """Service-level values per project, breach state and month."""
+    return reports.issue_sla_breaches(tables(spark, source))
+
+
+def pseudonymised_export(spark: SparkSession, source: Source, project_key: str | None = CONFIGURED, salt: str | None = None) -> DataFrame:
+    """One project's issue documents with people replaced by pseudonyms."""
+    return privacy.pseudonymised_documents(tables(spark, source), parameter(spark, "project_key", project_key), parameter(spark, "salt", salt))
+
+
+def balanced_scan_ranges(spark: SparkSession, source: Source, n: int | None = None) -> DataFrame:
+    """Key ranges of similar row counts by which the large tables can be read in parallel."""
+    return scan_ranges(tables(spark, source), int(parameter(spark, "scan_ranges", n)))
+
+
 # ---------------------------------------------------------------------------
 # Export and load
 
 
-def warehouse(spark: SparkSession, target: str | None = None) -> Warehouse:
-    return Warehouse(spark, work_location(spark, "warehouse", target))
+def warehouse(spark: SparkSession, target: str | None = None, catalog: bool = False) -> Warehouse:
+    return Warehouse(spark, work_location(spark, "warehouse", target), catalog)
 
 
 def export_project(
     spark: SparkSession,
-    source: str,
+    source: Source,
     project_key: str | None = CONFIGURED,
     target: str | None = None,
     dataset: str | None = None,
@@ -246,18 +294,23 @@ def export_project(
     return ledger.select("load_id", "table_name", "row_count")
 
 
-def export_every_project(spark: SparkSession, source: str, target: str | None = None, load_id: str | None = None) -> DataFrame:
+def export_every_project(spark: SparkSession, source: Source, target: str | None = None, load_id: str | None = None) -> DataFrame:
     """Every project into its own dataset; returns ``pkey, table_name, row_count``."""
     return export.export_every_project(checked_tables(spark, source), warehouse(spark, target), load_id=load_id)
 
 
-def load_ledger(spark: SparkSession, source: str, project_key: str | None = CONFIGURED, target: str | None = None, load_id: str | None = None) -> DataFrame:
+def export_every_project_datasets_readback(spark: SparkSession, source: Source, target: str | None = None, load_id: str | None = None) -> DataFrame:
+    """Export every project, then read each dataset's tables back: their rows, issues and rows of other projects."""
+    return export.datasets_readback(checked_tables(spark, source), warehouse(spark, target), load_id=load_id)
+
+
+def load_ledger(spark: SparkSession, source: Source, project_key: str | None = CONFIGURED, target: str | None = None, load_id: str | None = None) -> DataFrame:
     """Export one project and return the ledger rows its load appended."""
     ledger = export.export_project(checked_tables(spark, source), warehouse(spark, target), parameter(spark, "project_key", project_key), load_id=load_id)
     return ledger.select("load_id", "project_code", "table_name", "row_count", "status", "loaded_at")
 
 
-def extract_row_count(spark: SparkSession, source: str, project_key: str | None = CONFIGURED, target: str | None = None) -> DataFrame:
+def extract_row_count(spark: SparkSession, source: Source, project_key: str | None = CONFIGURED, target: str | None = None) -> DataFrame:
     """Export one project; the document rows counted during the root table's write."""
     ledger = export.export_project(checked_tables(spark, source), warehouse(spark, target), parameter(spark, "project_key", project_key))
     return ledger.where(F.col("table_name") == F.lit(export.ROOT_TABLE)).select("project_code", "row_count")
@@ -265,7 +318,7 @@ def extract_row_count(spark: SparkSession, source: str, project_key: str | None
 
 def dataset_sink(
     spark: SparkSession,
-    source: str,
+    source: Source,
     project_key: str | None = CONFIGURED,
     target: str | None = None,
     dataset: str | None = None,
@@ -281,7 +334,66 @@ def dataset_sink(
     return spark.createDataFrame(counts, "dataset string, table_name string, row_count bigint")
 
 
-def renest_documents(spark: SparkSession, source: str, project_key: str | None = CONFIGURED, target: str | None = None) -> DataFrame:
+# A published export in plain SQL: each issue with the sizes of its collections.
+COLLECTION_SIZES = """
+SELECT i.id, i.numero, i.status_tache, {sizes}
+FROM {dataset}.{root} i {joins}
+"""
+
+
+def collection_sizes_sql(dataset: str, root_table: str = export.ROOT_TABLE) -> str:
+    """A statement over catalog names alone that counts each root row's child rows."""
+    joins = [
+        f"LEFT JOIN (SELECT _parent_id, count(*) AS n FROM {quoted(dataset, export.child_table(root_table, c))} GROUP BY _parent_id) {c} ON {c}._parent_id = i._row_id"
+        for c in documents.COLLECTIONS
+    ]
+    sizes = ", ".join(f"coalesce({c}.n, 0) AS {c}" for c in documents.COLLECTIONS)
+    return COLLECTION_SIZES.format(sizes=sizes, dataset=quoted(dataset), root=quoted(root_table), joins=" ".join(joins))
+
+
+def catalog_export(
+    spark: SparkSession, source: Source, project_key: str | None = CONFIGURED, target: str | None = None, dataset: str | None = None, root_table: str = export.ROOT_TABLE, load_id: str | None = None
+) -> DataFrame:
+    """Export one project and publish its tables as ``dataset.table`` in the catalog; its issues, read through these names."""
+    key = documents.require_key(parameter(spark, "project_key", project_key))
+    export.export_project(checked_tables(spark, source), warehouse(spark, target, catalog=True), key, dataset, root_table, load_id)
+    return spark.sql(collection_sizes_sql(export.dataset_name(key, dataset), root_table))
+
+
+# A statement with lists in lists: a project's issues with their edits and the fields each edit changed.
+EDITS_QUERY = """
+SELECT i.id, e.edits
+FROM issue i JOIN project p ON p.id = i.project
+LEFT JOIN (
+    SELECT g.issueid, collect_list(named_struct('group_id', g.id, 'items', c.items)) AS edits
+    FROM changegroup g
+    LEFT JOIN (SELECT groupid, collect_list(named_struct('item_id', id, 'field', field)) AS items FROM changeitem GROUP BY groupid) c ON c.groupid = g.id
+    GROUP BY g.issueid
+) e ON e.issueid = i.id
+WHERE p.pkey = :key
+"""
+
+
+def load_query(
+    spark: SparkSession, source: Source, sql: str, params: dict | None, dataset: str, root_table: str = export.ROOT_TABLE, target: str | None = None, load_id: str | None = None
+) -> DataFrame:
+    """Load the result of any statement over the source tables as linked tables; returns the load's ledger rows."""
+    return export.export_query(warehouse(spark, target), sql, params, checked_tables(spark, source), dataset, root_table, load_id)
+
+
+def export_own_query(spark: SparkSession, source: Source, project_key: str | None = CONFIGURED, target: str | None = None, dataset: str = "own_query") -> DataFrame:
+    """A project's edits, loaded through ``EDITS_QUERY`` and read back from the three linked tables."""
+    wh = warehouse(spark, target)
+    key = documents.require_key(parameter(spark, "project_key", project_key))
+    export.export_query(wh, EDITS_QUERY, {"key": key}, checked_tables(spark, source), dataset)
+    issues, edits, items = (wh.read_table(dataset, export.ROOT_TABLE + part) for part in ("", "__edits", "__edits__items"))
+    edits = edits.select(F.col("_parent_id").alias("of_issue"), F.col("_row_id").alias("edit"), "group_id")
+    items = items.select(F.col("_parent_id").alias("of_edit"), "item_id", "field")
+    rows = issues.join(edits, F.col("_row_id") == F.col("of_issue"), "left").join(items, F.col("edit") == F.col("of_edit"), "left")
+    return rows.select(F.col("id").alias("issue"), "group_id", "item_id", "field")
+
+
+def renest_documents(spark: SparkSession, source: Source, project_key: str | None = CONFIGURED, target: str | None = None) -> DataFrame:
     """Export one project, read its five tables back and rebuild the documents."""
     key = parameter(spark, "project_key", project_key)
     wh = warehouse(spark, target)
@@ -289,30 +401,30 @@ def renest_documents(spark: SparkSession, source: str, project_key: str | None =
     return export.renest_documents(wh, export.dataset_name(key))
 
 
-def row_lineage(spark: SparkSession, source: str, project_key: str | None = CONFIGURED, load_id: str | None = None) -> DataFrame:
+def row_lineage(spark: SparkSession, source: Source, project_key: str | None = CONFIGURED, load_id: str | None = None) -> DataFrame:
     """The export's root rows with their row id and load id."""
     key = documents.require_key(parameter(spark, "project_key", project_key))
     root = export.export_root(checked_tables(spark, source), key, load_id or export.new_load_id())
     return root.select("id", "_row_id", "_load_id")
 
 
-def _unnest(spark: SparkSession, source: str, column: str, project_key: str | None) -> DataFrame:
+def _unnest(spark: SparkSession, source: Source, column: str, project_key: str | None) -> DataFrame:
     return export.unnest(tables(spark, source), parameter(spark, "project_key", project_key), column)
 
 
-def unnest_labels(spark: SparkSession, source: str, project_key: str | None = CONFIGURED) -> DataFrame:
+def unnest_labels(spark: SparkSession, source: Source, project_key: str | None = CONFIGURED) -> DataFrame:
     return _unnest(spark, source, "etiquettes", project_key)
 
 
-def unnest_comments(spark: SparkSession, source: str, project_key: str | None = CONFIGURED) -> DataFrame:
+def unnest_comments(spark: SparkSession, source: Source, project_key: str | None = CONFIGURED) -> DataFrame:
     return _unnest(spark, source, "commentaires", project_key)
 
 
-def unnest_custom_fields(spark: SparkSession, source: str, project_key: str | None = CONFIGURED) -> DataFrame:
+def unnest_custom_fields(spark: SparkSession, source: Source, project_key: str | None = CONFIGURED) -> DataFrame:
     return _unnest(spark, source, "custom_fields", project_key)
 
 
-def unnest_changelog(spark: SparkSession, source: str, project_key: str | None = CONFIGURED) -> DataFrame:
+def unnest_changelog(spark: SparkSession, source: Source, project_key: str | None = CONFIGURED) -> DataFrame:
     return _unnest(spark, source, "changelog", project_key)
 
 
@@ -320,23 +432,39 @@ def unnest_changelog(spark: SparkSession, source: str, project_key: str | None =
 # History and relations
 
 
-def issue_state_as_of(spark: SparkSession, source: str, as_of: str | None = None) -> DataFrame:
+def issue_state_as_of(spark: SparkSession, source: Source, as_of: str | None = None) -> DataFrame:
     return history.issue_state_as_of(tables(spark, source), timestamp_parameter(spark, "as_of_status", as_of))
 
 
-def time_in_status(spark: SparkSession, source: str, as_of: str | None = None) -> DataFrame:
+def time_in_status(spark: SparkSession, source: Source, as_of: str | None = None) -> DataFrame:
     return history.time_in_status(tables(spark, source), timestamp_parameter(spark, "as_of_time_in_status", as_of))
 
 
-def field_value_timeline(spark: SparkSession, source: str) -> DataFrame:
+def field_value_timeline(spark: SparkSession, source: Source) -> DataFrame:
     return history.field_value_timeline(tables(spark, source))
 
 
-def link_clusters(spark: SparkSession, source: str) -> DataFrame:
+def cumulative_flow(spark: SparkSession, source: Source, first_month: str | None = None, last_month: str | None = None) -> DataFrame:
+    """Issues per project, month and status, for a cumulative flow chart."""
+    first, last = (timestamp_parameter(spark, name, value).date() for name, value in (("first_month", first_month), ("last_month", last_month)))
+    return history.cumulative_flow(tables(spark, source), first, last)
+
+
+def workflow_paths(spark: SparkSession, source: Source) -> DataFrame:
+    """The routes that issues take through the statuses."""
+    return history.workflow_paths(tables(spark, source))
+
+
+def similar_resolved_issues(spark: SparkSession, source: Source, k: int | None = None) -> DataFrame:
+    """For every open issue, the resolved issues of its project with the most similar texts."""
+    return relations.similar_resolved_issues(tables(spark, source), int(parameter(spark, "similar_issues", k)))
+
+
+def link_clusters(spark: SparkSession, source: Source) -> DataFrame:
     return relations.link_clusters(tables(spark, source))
 
 
-def near_duplicate_issues(spark: SparkSession, source: str) -> DataFrame:
+def near_duplicate_issues(spark: SparkSession, source: Source) -> DataFrame:
     return relations.near_duplicate_issues(tables(spark, source))
 
 
@@ -344,7 +472,7 @@ def near_duplicate_issues(spark: SparkSession, source: str) -> DataFrame:
 # Incremental
 
 
-def issues_changed_since(spark: SparkSession, source: str, project_key: str | None = CONFIGURED, since: str | None = None) -> DataFrame:
+def issues_changed_since(spark: SparkSession, source: Source, project_key: str | None = CONFIGURED, since: str | None = None) -> DataFrame:
     return incremental.issues_changed_since(
         tables(spark, source), parameter(spark, "project_key", project_key), timestamp_parameter(spark, "since", since)
     )
@@ -357,15 +485,15 @@ def issues_changed_since(spark: SparkSession, source: str, project_key: str | No
 EXAMPLE_QUERY = "SELECT i.id, i.issuenum, p.pkey FROM issue i JOIN project p ON p.id = i.project WHERE p.pkey = :key"
 
 
-def query_source(spark: SparkSession, source: str, sql: str | None = None, params: dict | None = None) -> DataFrame:
+def query_source(spark: SparkSession, source: Source, sql: str | None = None, params: dict | None = None) -> DataFrame:
     """Run a SQL statement with bound ``:name`` parameters over the source tables."""
     bound = params if params is not None else {"key": parameter(spark, "project_key")}
     return read_query(spark, sql or EXAMPLE_QUERY, bound, tables(spark, source))
 
 
-def source_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def source_snapshot(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Validate and land all twelve source tables as a Parquet snapshot."""
-    raw = read_parquet_tables(spark, source, validate=False)
+    raw = read_parquet_tables(spark, source, validate=False) if isinstance(source, str) else source
     folder = f"{work_location(spark, 'snapshot', target).rstrip('/')}/snapshot={export.new_load_id()}"
     return write_snapshot(spark, raw, folder)
 
@@ -374,21 +502,21 @@ def source_snapshot(spark: SparkSession, source: str, target: str | None = None)
 # Models
 
 
-def priority_classifier(spark: SparkSession, source: str) -> DataFrame:
+def priority_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """Predicted priorities for issues with no or an unknown priority."""
     return models.priority_classifier(tables(spark, source))
 
 
-def resolution_time_regression(spark: SparkSession, source: str) -> DataFrame:
+def resolution_time_regression(spark: SparkSession, source: Source) -> DataFrame:
     """Predicted hours to resolution for open issues."""
     return models.resolution_time_regression(tables(spark, source))
 
 
-def issue_documents_json(spark: SparkSession, source: str, project_key: str | None = CONFIGURED) -> DataFrame:
+def issue_documents_json(spark: SparkSession, source: Source, project_key: str | None = CONFIGURED) -> DataFrame:
     """One project's issue documents with the collections as JSON text."""
     return documents.issue_documents_json(tables(spark, source), parameter(spark, "project_key", project_key))
 
 
-def normalize_nested(spark: SparkSession, source: str, max_nesting: int = 2) -> DataFrame:
+def normalize_nested(spark: SparkSession, source: Source, max_nesting: int = 2) -> DataFrame:
     """Nested change records split into linked tables; every row of each table produced."""
     return nested.linked_rows(nested.normalize_change_records(tables(spark, source), max_nesting))

@@ -15,12 +15,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issue_mart.operators.ranking import with_next
 from issue_mart.plans.documents import change_events
-from issue_mart.plans.reports import MICROS_PER_SECOND, micros_between
+from issue_mart.plans.reports import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between
 
 Tables = Mapping[str, DataFrame]
 
@@ -73,6 +73,68 @@ def issue_state_as_of(tables: Tables, as_of: dt.datetime | str) -> DataFrame:
     return joined.select(F.col("id").alias("issue"), resolved("status", "issuestatus").alias("status"), resolved("assignee", "assignee").alias("assignee"))
 
 
+def month_at_or_after(moment: Column) -> Column:
+    """The first day, 00:00:00, of a month that is not before ``moment``, as a date."""
+    month = F.trunc(moment, "month")
+    return F.when(month.cast("timestamp_ntz") == moment, month).otherwise(F.add_months(month, 1))
+
+
+def cumulative_flow(tables: Tables, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """How many issues of each project stood in each status at the start of every month.
+
+    An issue adds one to its status in the month from which it stands there and
+    takes one away in the month that finds it elsewhere; running sums over these
+    events give every month's counts. So the rows that are shuffled and
+    sorted number the changes, not the issues times the months. Of an issue's
+    changes within a month only the last one counts, and an aggregate finds it
+    without gathering a long history in one task.
+    """
+    first, last = F.lit(first_month), F.lit(last_month)
+    order = F.struct("date", "item_id")
+    from_first = F.greatest(month_at_or_after(F.col("created")), first)
+    issues = tables["issue"].select("id", "project", from_first.alias("start"), "issuestatus").where(F.col("start") <= last)
+    items = field_events(tables, "status").select("issue", "item_id", "date", "oldvalue", "newvalue")
+    oldest = items.groupBy(F.col("issue").alias("id")).agg(F.min_by(F.struct("oldvalue"), order).alias("before"))
+    started = issues.join(oldest, "id", "left").select(
+        "id", "project", F.col("start").alias("month"), F.lit(False).alias("changed"), F.coalesce("before", F.struct(F.col("issuestatus").alias("oldvalue")))["oldvalue"].alias("status")
+    )
+    per_month = items.groupBy("issue", month_at_or_after(F.col("date")).alias("at")).agg(F.max_by(F.struct("newvalue"), order).alias("now"), F.max(order).alias("latest"))
+    changed = per_month.join(issues.select("id", "project", "start"), F.col("issue") == F.col("id")).withColumn("month", F.greatest("at", "start")).where(F.col("month") <= last)
+    changed = changed.groupBy("id", "project", "month").agg(F.max_by("now", "latest").alias("now"))
+    # A change in the issue's first month takes the place of its first status.
+    states = started.unionByName(changed.select("id", "project", "month", F.lit(True).alias("changed"), F.col("now.newvalue").alias("status")))
+    states = states.groupBy("id", "project", "month").agg(F.max_by(F.struct("status"), "changed")["status"].alias("status"))
+    following = F.lead("month").over(Window.partitionBy("id").orderBy("month"))  # at most one row per month
+    spans = states.withColumn("until", following)
+    plus = spans.select("project", "status", "month", F.lit(1).alias("change"))
+    minus = spans.where("until IS NOT NULL").select("project", "status", F.col("until").alias("month"), F.lit(-1).alias("change"))
+    events = plus.unionByName(minus).groupBy("project", "status", "month").agg(F.sum("change").alias("change"))
+    by_month = Window.partitionBy("project", "status").orderBy("month")
+    sums = events.select("project", "status", "month", F.sum("change").over(by_month).alias("issues"), F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last).alias("upto"))
+    months = F.explode(F.sequence("month", "upto", F.expr("INTERVAL 1 MONTH")))
+    return sums.where("issues > 0").select("project", months.alias("month"), "status", "issues")
+
+
+def workflow_paths(tables: Tables) -> DataFrame:
+    """The routes of issues through the statuses, with how many took each and for how long.
+
+    A path holds raw status ids, ``?`` for an unknown one; equal neighbours
+    are one step. The time runs from the issue's creation to its last change.
+    """
+    items = field_events(tables, "status").groupBy(F.col("issue").alias("id")).agg(
+        F.array_sort(F.collect_list(F.struct("date", "item_id", "oldvalue", "newvalue"))).alias("items")
+    )
+    issues = tables["issue"].select("id", "project", "created", "issuestatus").join(items, "id", "left")
+    named = lambda c: F.coalesce(c, F.lit("?"))
+    began = F.filter(F.array(F.col("items")[0]["oldvalue"]), lambda s: s.isNotNull())
+    steps = F.when(F.col("items").isNull(), F.array(named(F.col("issuestatus")))).otherwise(F.concat(began, F.transform("items", lambda i: named(i["newvalue"]))))
+    steps = issues.select("project", steps.alias("steps"), F.coalesce(micros_between("created", F.element_at("items", -1)["date"]), F.lit(0)).alias("micros"))
+    moved = F.filter("steps", lambda s, k: (k == 0) | (s != F.get(F.col("steps"), k - 1)))
+    return steps.groupBy("project", F.array_join(moved, " > ").alias("path")).agg(
+        F.count(F.lit(1)).alias("issues"), (F.sum("micros") / F.count(F.lit(1)) / MICROS_PER_HOUR).alias("mean_hours")
+    )
+
+
 def time_in_status(tables: Tables, as_of: dt.datetime | str) -> DataFrame:
     """Seconds each issue spent in each status, from its status changes up to ``as_of``.
 

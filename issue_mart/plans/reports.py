@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from issue_mart.plans.documents import change_events, custom_value_rows, custom_value_text_column
 from issue_mart.operators.relational import resolve_user
+from issue_mart.operators.typing import ISO_DATETIME
 
 Tables = Mapping[str, DataFrame]
 
@@ -291,3 +292,32 @@ def status_transitions(tables: Tables) -> DataFrame:
         .groupBy("project", F.col("oldvalue").alias("from_status"), F.col("newvalue").alias("to_status"))
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
+
+
+def first_response_times(tables: Tables, target_hours: float, bots: list[str]) -> DataFrame:
+    """Per project and month of creation: issues, those answered, those answered in time, and the median wait.
+
+    An answer is the first comment from then on by a person other than the reporter.
+    """
+    issues = tables["issue"].select("id", "project", "created", "reporter")
+    people = tables["issueaction"].where(F.col("author").isNotNull() & ~F.col("author").isin(bots)).select("issueid", "author", F.col("created").alias("answered"))
+    answers = people.join(issues.select("id", "created", "reporter"), F.col("issueid") == F.col("id"))
+    answers = answers.where((F.col("answered") >= F.col("created")) & ~F.col("author").eqNullSafe(F.col("reporter"))).groupBy("id").agg(F.min("answered").alias("answered"))
+    waits = issues.join(answers, "id", "left").withColumn("hours", micros_between("created", "answered") / MICROS_PER_HOUR)
+    projects = tables["project"].select(F.col("id").alias("project_id"), "pkey")
+    return waits.join(projects, F.col("project") == F.col("project_id")).groupBy("project_id", "pkey", F.trunc("created", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("issues"), F.count("hours").alias("answered"), F.count_if(F.col("hours") <= target_hours).alias("in_target"), F.median("hours").alias("median_hours")
+    )
+
+
+def issue_sla_breaches(tables: Tables) -> DataFrame:
+    """Service-level values (JSON objects in fields of that type) per project, breach state and month of their start."""
+    fields = tables["customfield"].where("customfieldtypekey = 'fieldtype:json'").select(F.col("id").alias("field_id"))
+    values = tables["customfieldvalue"].join(fields, F.col("customfield") == F.col("field_id"), "left_semi").select("issue", F.try_parse_json("textvalue").alias("v"))
+    member = lambda name, kind: F.try_variant_get("v", f"$.{name}", kind)
+    is_a = lambda name, kind: F.schema_of_variant(member(name, "variant")) == kind
+    started = F.when(is_a("started", "STRING") & member("started", "string").rlike(ISO_DATETIME), member("started", "string").try_cast("timestamp_ntz"))
+    values = values.where(F.schema_of_variant("v").startswith("OBJECT")).select("issue", F.when(is_a("breached", "BOOLEAN"), member("breached", "boolean")).alias("breached"), F.trunc(started, "month").alias("month"))
+    per_issue = values.groupBy("issue", "breached", "month").agg(F.count(F.lit(1)).alias("entries"))
+    issues = tables["issue"].select(F.col("id").alias("issue"), "project").join(tables["project"].select(F.col("id").alias("project_id"), "pkey"), F.col("project") == F.col("project_id"))
+    return per_issue.join(issues, "issue").groupBy("project_id", "pkey", "breached", "month").agg(F.sum("entries").alias("entries"), F.count(F.lit(1)).alias("issues"))

@@ -80,6 +80,7 @@ def read_jdbc_tables(
     properties: Mapping[str, str] | None = None,
     names: Iterable[str] = SOURCE_TABLES,
     partitioning: Mapping[str, tuple[str, int, int, int]] | None = None,
+    predicates: Mapping[str, list[str]] | None = None,
     fetchsize: int = 10_000,
     validate: bool = True,
 ) -> dict[str, DataFrame]:
@@ -87,7 +88,9 @@ def read_jdbc_tables(
 
     ``partitioning`` maps a table to ``(column, lower, upper, partitions)`` so a
     large table is read by many tasks in parallel ranges of a numeric key
-    instead of through one connection. Numeric columns the database reports as
+    instead of through one connection. Where a few keys hold many rows, give
+    ``predicates`` instead: one condition per task, as ``ranges.scan_ranges``
+    finds them. Numeric columns the database reports as
     ``decimal(p,0)`` are cast to the declared ``bigint``; everything else must
     already match the declared schema.
     """
@@ -95,6 +98,9 @@ def read_jdbc_tables(
     props.setdefault("fetchsize", str(fetchsize))
     tables = {}
     for name in names:
+        if predicates and name in predicates:
+            tables[name] = declared_columns(spark.read.jdbc(url, name, predicates=predicates[name], properties=props), name, validate)
+            continue
         reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
         for key, value in props.items():
             reader = reader.option(key, value)
@@ -106,23 +112,21 @@ def read_jdbc_tables(
                 .option("upperBound", str(upper))
                 .option("numPartitions", str(parts))
             )
-        df = reader.load()
-        declared = source_schema(name)
-        lowered = {c.lower(): c for c in df.columns}
-        missing = [f.name for f in declared.fields if f.name.lower() not in lowered]
-        if missing and validate:
-            raise SchemaMismatchError(name, [f"missing column {c}" for c in missing])
-        tables[name] = df.select(
-            *[
-                F.col(lowered[f.name.lower()]).cast(f.dataType).alias(f.name)
-                if f.name.lower() in lowered
-                else F.lit(None).cast(f.dataType).alias(f.name)
-                for f in declared.fields
-            ]
-        )
+        tables[name] = declared_columns(reader.load(), name, validate)
     return tables
 
 
+def declared_columns(df: DataFrame, table: str, validate: bool = True) -> DataFrame:
+    """``df`` with the table's declared columns in their declared types, whatever the case of its names."""
+    declared = source_schema(table)
+    lowered = {c.lower(): c for c in df.columns}
+    missing = [f.name for f in declared.fields if f.name.lower() not in lowered]
+    if missing and validate:
+        raise SchemaMismatchError(table, [f"missing column {c}" for c in missing])
+    stored = lambda f: F.col(lowered[f.name.lower()]) if f.name.lower() in lowered else F.lit(None)
+    return df.select(*[stored(f).cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Expose each table as a temporary view under its own name."""
     for name, df in tables.items():

@@ -18,7 +18,8 @@ CHECKED = [
     "custom_field_coverage", "comment_thread_stats", "resolution_times", "link_clusters", "split_type_conflicts",
     "project_summary", "change_events", "comment_rows", "field_option_match", "custom_value_text",
     "unnest_labels", "unnest_comments", "unnest_custom_fields", "unnest_changelog",
-    "query_source", "custom_field_pivot", "source_snapshot", "dataset_sink",
+    "query_source", "custom_field_pivot", "source_snapshot",
+    "cumulative_flow", "workflow_paths", "first_response_times", "error_hotspots", "issue_sla_breaches",
 ]
 
 
