@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issue_mart.llm import decontamination, exact_dedup, licenses, near_dedup, packing, repeats, secret_scan, sharding, toxicity, web_archive
+from issue_mart.llm import (
+    decontamination,
+    exact_dedup,
+    filter_audit,
+    licenses,
+    near_dedup,
+    packing,
+    quality_rules,
+    ranked_search,
+    repeats,
+    secret_scan,
+    sharding,
+    toxicity,
+    web_archive,
+)
 from issue_mart.llm.storage import fresh_folder
 
 
@@ -30,7 +44,7 @@ def fold(id_column: str = "doc_id"):
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """A model of the labelled documents outside the held-out fold."""
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(fold() != 1)
-    return toxicity.fit(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(toxicity.training_sample(table(spark, folder, "documents").select("doc_id", "text"), labels))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +110,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document an earlier one already has, with a checksum of what is left."""
     cut = repeats.remove_repeats(table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's measures and whether the quality rules keep it."""
+    return quality_rules.measure_quality(table(spark, folder, "documents"))
+
+
+def filter_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes per source, in every order in which they can run."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ SPAN = "struct<label:string,first_word:long,words:long,edits:int>"
 SCHEMA = f"id {{id_type}}, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, spans array<{SPAN}>"
 
 # ASCII letters in lower case, digits and all bytes of other letters; the rest parts words.
-_TABLE = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
 @dataclass
@@ -100,16 +101,20 @@ def _places(text: bytes, phrase: bytes) -> list[int]:
 
 
 def scan(text: str | None, scanner: Scanner) -> dict:
-    words = (text or "").encode().translate(_TABLE).split()
+    words = (text or "").encode().translate(WORD_BYTES).split()
     joined = b" " + b" ".join(words) + b" "
     base = {p: _places(joined, p.encode()) for p in PHRASES}
-    starts = sorted(joined.count(b" ", 0, at) - 1 for places in base.values() for at in places)
+    # Every word follows a space, so the spaces before a place give its word's number.
+    spaces = np.flatnonzero(np.frombuffer(joined, dtype=np.uint8) == 32)
+    starts = (np.searchsorted(spaces, sorted(at for places in base.values() for at in places)) - 1).tolist()
     labels = {PHRASES[p] for p, places in base.items() if places}
     spans = []
     plain = joined.decode()
+    if len(plain) < len(joined):
+        spaces = np.flatnonzero(np.frombuffer(plain.encode("utf-32-le"), dtype=np.uint32) == 32)
     for k, start, end, edits in scanner.edited(plain):
         found = plain[start:end]
-        first = plain.count(" ", 0, start + len(found) - len(found.lstrip())) - 1
+        first = int(np.searchsorted(spaces, start + len(found) - len(found.lstrip()))) - 1
         spans.append({"label": scanner.notices[k][1], "first_word": first, "words": len(found.split()), "edits": edits})
     closest = max((1 - s["edits"] / 10 for s in spans), default=0.0)
     every = labels | {s["label"] for s in spans}
@@ -134,7 +139,8 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str, int]] = NOTICES
     any) and ``base_labels`` their licences. ``labels`` adds the licences of
     notices found with edits, whose places are in ``spans``. ``score`` is 1 for
     a plain phrase, less for each edited letter, and 0 without any notice. A
-    null text counts as empty.
+    null text counts as empty. Repeated rows are scanned each; an empty table
+    gives no rows.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 

@@ -40,19 +40,19 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _word_hashes(buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first byte of each word; the buffer ends in white space."""
+def word_hashes(buffer: np.ndarray, letters: np.ndarray = _letter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of each word; the buffer ends in white space. ``letters`` gives each byte's number."""
     space = _space[buffer]
     edge = np.flatnonzero(np.diff(space, prepend=True))
     start, end = edge[::2], edge[1::2]
-    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_letter[buffer] * _powers(_base, len(buffer)), dtype=np.uint64)])
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(letters[buffer] * _powers(_base, len(buffer)), dtype=np.uint64)])
     back = _powers(pow(_base, -1, 1 << 64), len(buffer))
-    return mixed((sums[end] - sums[start]) * back[start]), start
+    return mixed((sums[end] - sums[start]) * back[start]), start, end
 
 
 def _shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     buffer = np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)
-    words, at = _word_hashes(buffer)
+    words, at, _ = word_hashes(buffer)
     bounds = np.searchsorted(at, np.cumsum([0, *(len(t) + 1 for t in texts)]))
     sums = np.zeros(max(0, len(words) - SHINGLE_WORDS + 1), dtype=np.uint64)
     for k, step in enumerate(_step):

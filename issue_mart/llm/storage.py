@@ -3,12 +3,29 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from issue_mart.session import require_checkpoint_dir
 
 
+#: Texts that are worked on together make up about this many bytes.
+PORTION_BYTES = 1 << 20
+
+
+def portions(rows: pa.RecordBatch, text: int | str = 1, limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of a batch with texts of about ``limit`` bytes each, so that what is derived from them stays small."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(rows.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = [0, *(np.flatnonzero(np.diff(size // limit)) + 1).tolist(), rows.num_rows]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        if b > a:
+            yield rows.slice(a, b - a)
+
+
 def fresh_folder(spark, purpose: str) -> str:
     """A new folder name below the shared checkpoint folder."""
     return f"{require_checkpoint_dir(spark).rstrip('/')}/corpus/{purpose}-{uuid.uuid4().hex}"

@@ -20,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from issue_mart.llm.storage import portions, stored
+
 WORD = re.compile(r"\w+")
 #: At most this many labelled documents of either label are used for training.
 TRAINING_DOCUMENTS = 1500
 WINDOW = 64
 ZEROS = (0.0,) * 3
 CELLS = 2_000_000
-CACHE_WORDS = 500_000
+CACHE_WORDS = 200_000
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -177,6 +179,17 @@ def _fit_curve(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return w
 
 
+def training_sample(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_column: str = "toxic", limit: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """The labelled documents to train on: up to ``limit`` of either label, chosen by a hash of their ids.
+
+    They are chosen from the labels alone, and only their texts are fetched;
+    the ids that go to every task are at most twice ``limit``.
+    """
+    order = F.xxhash64(id_column), id_column
+    chosen = [labels.where(F.col(label_column) == label).select(id_column, label_column).orderBy(*order).limit(limit) for label in (0, 1)]
+    return stored(docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), id_column), "training-documents")
+
+
 def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", order: str = "doc_id", limit: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """A model from labelled documents (1: toxic, 0: not).
 
@@ -206,6 +219,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, id_column: str = "doc
     Spans are the code points from the first to behind the last letter of runs
     of words that are toxic with a probability of one half or more. A null text
     counts as empty; a text without words gets the lowest score and no spans.
+    Repeated rows are scored each; an empty table gives no rows.
     """
 
     def spans(text: str, toxic: np.ndarray) -> list[dict]:
@@ -221,14 +235,28 @@ def score_documents(docs: DataFrame, model: ToxicityModel, id_column: str = "doc
         return found
 
     def scored(batches):
-        for rows in batches:
+        for rows in (part for batch in batches for part in portions(batch)):
             texts = [t or "" for t in rows.column(1).to_pylist()]
             toxic = model.marginals(texts)
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
             found = pa.array([spans(t, m) for t, m in zip(texts, toxic, strict=True)], kind)
-            if texts:
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(model.score(toxic), pa.float64()), found], names=["id", "score", "toxic_spans"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(model.score(toxic), pa.float64()), found], names=["id", "score", "toxic_spans"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     out = rows.mapInArrow(scored, f"id {rows.schema['id'].dataType.simpleString()}, score double, toxic_spans {SPANS}")
     return out.withColumnRenamed("id", id_column)
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, least: float, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score is below ``least``.
+
+    Rows are scored where they are read, so nothing is shuffled. A null or empty
+    text has the lowest score and stays; an empty table stays empty.
+    """
+
+    def kept(batches):
+        for rows in (part for batch in batches for part in portions(batch, text_column)):
+            scores = model.score(model.marginals([t or "" for t in rows.column(text_column).to_pylist()]))
+            yield rows.filter(pa.array(scores < least))
+
+    return docs.mapInArrow(kept, docs.schema)
