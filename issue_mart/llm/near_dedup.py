@@ -11,9 +11,11 @@
    rarest ``shared - least_matches + 1`` lists.
 3. Classes that meet in a list belong to one family. A family is found by
    linking each member of a list to the list's first, never pair by pair.
-4. Within a family, similarities are computed on the full shingle sets, and
-   only as many links are returned as are needed to connect what is linked.
-   Large families are compared block by block, so a task's memory is bounded.
+4. Within a family, the collisions of all signatures are counted, and pairs
+   with fewer than ``least_matches`` are dropped. What the others connect is
+   compared by the full shingle sets, and only as many links are returned as
+   are needed to connect what is linked. Large families are compared block by
+   block, so a task's memory is bounded.
 """
 
 from __future__ import annotations
@@ -50,30 +52,67 @@ def least_matches(percent: int = SIMILARITY_PERCENT, coordinates: int = COORDINA
     return coordinates
 
 
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """The smallest of each coordinate's hashes for every set; zeros for an empty one.
+
+    All 64 bits are kept: the minima of large sets crowd near zero, and
+    shorter ones would soon be shared by unrelated documents.
+    """
+    n = np.array([len(s) for s in sets], dtype=np.int64)
+    out, some = np.zeros((len(sets), COORDINATES), dtype=np.uint64), np.flatnonzero(n)
+    if len(some):
+        joined, starts = np.concatenate(sets), (np.cumsum(n) - n)[some]
+        for k, m in enumerate(_multipliers):
+            out[some, k] = np.minimum.reduceat(joined * m, starts)
+    return out
+
+
 def _sketch(batches):
     """Per document: size and 128-bit fingerprint of its shingle set, and its signature."""
     for rows in batches:
-        sizes, first, second, signatures = [], [], [], []
+        sizes, first, second, found = [], [], [], []
         for _, sets in shingle_sets(rows.column(1).to_pylist()):
             n = np.array([len(s) for s in sets])
             some = np.flatnonzero(n)
-            signature = np.zeros((len(sets), COORDINATES), dtype=np.uint32)
             sums = np.zeros((2, len(sets)), dtype=np.uint64)
             if len(some):
                 joined = np.concatenate(sets)
                 starts = (np.cumsum(n) - n)[some]
-                for k, m in enumerate(_multipliers):
-                    signature[some, k] = np.minimum.reduceat(((joined * m) >> np.uint64(32)).astype(np.uint32), starts)
                 sums[0, some] = np.add.reduceat(joined, starts)
                 sums[1, some] = np.add.reduceat(mixed(joined), starts)
-            sizes.append(n), first.append(sums[0]), second.append(sums[1]), signatures.append(signature)
+            sizes.append(n), first.append(sums[0]), second.append(sums[1]), found.append(signatures(sets))
         if sizes:
-            flat = np.concatenate(signatures).view(np.int32).ravel()
+            flat = np.concatenate(found).view(np.int64).ravel()
             offsets = np.arange(0, len(flat) + 1, COORDINATES, dtype=np.int32)
             columns = [rows.column(0), pa.array(np.concatenate(sizes), pa.int64()), *(pa.array(np.concatenate(x).view(np.int64)) for x in (first, second))]
             yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(offsets, flat)], names=["id", "n_shingles", "f1", "f2", "signature"])
 
 
+def matched_groups(sets: list[np.ndarray], least: int) -> list[np.ndarray]:
+    """The sets that are connected by pairs whose signatures collide in ``least`` coordinates or more."""
+    found = signatures(sets)
+    matches = np.zeros((len(sets), len(sets)), dtype=np.uint8)
+    for values in found.T:
+        matches += values[:, None] == values[None, :]
+    return [np.array(g) for g in _connected(matches >= least) if len(g) > 1]
+
+
+def _connected(near: np.ndarray) -> list[list[int]]:
+    """Groups of a symmetric relation; each member but the first follows one that it is related to."""
+    groups, waiting = [], np.ones(len(near), dtype=bool)
+    for root in range(len(near)):
+        if not waiting[root]:
+            continue
+        waiting[root], group, at = False, [root], 0
+        while at < len(group):
+            found = np.flatnonzero(near[group[at]] & waiting)
+            waiting[found] = False
+            group += found.tolist()
+            at += 1
+        groups.append(group)
+    return groups
+
+
 def linked_pairs(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> list[tuple[int, int]]:
     """Links that connect what is connected by pairs of ``percent`` similarity or more, from exact set sizes."""
     m, sizes = len(sets), np.array([len(s) for s in sets], dtype=np.int64)
@@ -92,25 +131,14 @@ def linked_pairs(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> l
         common += has @ has.T
     common = common.astype(np.int64)
     near = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    links, waiting = [], np.ones(m, dtype=bool)
-    for root in range(m):
-        if not waiting[root]:
-            continue
-        waiting[root], queue = False, [root]
-        while queue:
-            a = queue.pop()
-            found = np.flatnonzero(near[a] & waiting)
-            waiting[found] = False
-            queue += found.tolist()
-            links += [(a, int(b)) for b in found]
-    return links
+    return [(group[0], other) for group in _connected(near) for other in group[1:]]
 
 
 def _family_links(percent: int):
     def links(members: pd.DataFrame) -> pd.DataFrame:
         sets = [s for _, chunk in shingle_sets(members["text"].tolist()) for s in chunk]
         ids = members["id"].to_numpy()
-        found = linked_pairs(sets, percent)
+        found = [(g[a], g[b]) for g in matched_groups(sets, least_matches(percent)) for a, b in linked_pairs([sets[k] for k in g], percent)]
         return pd.DataFrame({"src": [ids[a] for a, _ in found], "dst": [ids[b] for _, b in found]}, dtype=members["id"].dtype)
 
     return links
@@ -119,8 +147,8 @@ def _family_links(percent: int):
 def _families(classes: DataFrame, percent: int) -> DataFrame:
     """``(id, family)`` of every class that may have a partner."""
     least = least_matches(percent)
-    posts = classes.select("id", F.posexplode("signature").alias("coordinate", "value"))
-    posts = posts.select("id", (F.shiftleft(F.col("coordinate").cast("long"), 32) + F.col("value")).alias("key"))
+    # Each coordinate has hashes of its own, so a value names its coordinate as well.
+    posts = classes.select("id", F.explode("signature").alias("key"))
     shared = posts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     lists = posts.join(shared, "key").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("lists"))
     prefix = F.slice("lists", 1, F.size("lists") - (least - 1))
@@ -142,7 +170,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    rows = stored(texts.mapInArrow(_sketch, f"id {kind}, n_shingles long, f1 long, f2 long, signature array<int>"), "signatures")
+    rows = stored(texts.mapInArrow(_sketch, f"id {kind}, n_shingles long, f1 long, f2 long, signature array<long>"), "signatures")
     same_set = ["n_shingles", "f1", "f2"]
     usable = rows.where("n_shingles > 0 and id is not null")
     members = stored(usable.groupBy(*same_set).agg(F.min("id").alias("class_id")), "classes")
