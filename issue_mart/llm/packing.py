@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import struct
+import unicodedata
 
 import numpy as np
 import pandas as pd
@@ -50,7 +51,8 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         last, body = word[-1:], word[:-1]
-        if last in ",." and body.isalpha():
+        # Some letters are written as a letter and a mark, which is no letter and stays with the punctuation.
+        if last in ",." and unicodedata.normalize("NFC", body).lower().isalpha():
             return self[body] + self[last]  # letters and punctuation are separate tokens; not kept, to save memory
         if word.isalpha() and max(word) < "ɐ" and (low := word.lower()).isalpha():
             ids = [t.id for t in self.model.tokenize(low if low.isascii() else low.encode().decode("latin-1").translate(self.letters))]

@@ -28,8 +28,10 @@ from issue_mart.llm.storage import stored
 VERSION = "WARC/1.1"
 #: Shorter payloads are always stored in full.
 REVISIT_BYTES = 1000
-#: The reader holds an archive in memory, so the writer begins a new one after so many records.
-ARCHIVE_RECORDS = 2000
+#: The reader holds an archive in memory, so the writer begins a new one after so many runs of records.
+ARCHIVE_RUNS = 4
+#: Compressed bytes after which a run of records ends; one record may be longer.
+RUN_BYTES = 16_000_000
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 END = "\r\n\r\n"
 MEMBER = b"\x1f\x8b\x08"
@@ -46,7 +48,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) below ``folder``.
 
     A null html is an empty payload and a null url an empty address. Rows that
-    repeat a page id each get a record.
+    repeat a page id each get a record. An empty table gives no records.
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("bytes"))
@@ -71,16 +73,27 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     ]
     record = F.concat(F.concat_ws("\r\n", *lines), F.lit(END), block, F.lit(END))
     packed = rows.select(record.cast("binary").alias("value")).mapInArrow(_packed, "value binary")
-    packed.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", ARCHIVE_RECORDS).text(folder, compression="none", lineSep="\0")
+    packed.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", ARCHIVE_RUNS).text(folder, compression="none", lineSep="\0")
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each record as a gzip member without its last byte, a zero, which the text writer adds as the end of the line."""
-    for rows in batches:
-        packed = [zlib.compress(record.as_buffer(), wbits=31) for record in rows.column(0)]
+    """Runs of records, each a gzip member, without the last byte, a zero, which the text writer adds as the end of the line."""
+
+    def run(members: list[bytes]) -> pa.RecordBatch:
         # The last byte counts units of 16 MB; behind a longer record, an empty member gives the zero.
-        packed = [(m + zlib.compress(b"", wbits=31) if m[-1] else m)[:-1] for m in packed]
-        yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], names=["value"])
+        data = b"".join([*members, zlib.compress(b"", wbits=31)] if members[-1][-1] else members)[:-1]
+        return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], names=["value"])
+
+    members, size = [], 0
+    for rows in batches:
+        for record in rows.column(0):
+            members.append(zlib.compress(record.as_buffer(), wbits=31))
+            size += len(members[-1])
+            if size >= RUN_BYTES:
+                yield run(members)
+                members, size = [], 0
+    if members:
+        yield run(members)
 
 
 def members(data: bytes) -> Iterator[tuple[int, bytes, tuple[int, int, str] | None]]:
