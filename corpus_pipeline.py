@@ -2,6 +2,9 @@
 
 Every stage takes the documents that its predecessor kept and returns those
 that it keeps, with the same columns; the last one returns token sequences.
+Documents with a null id, or a null or empty text, pass every filter but the
+one that drops copies, where null and empty texts are copies of each other. An
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -21,8 +24,7 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    scores = toxicity.score_documents(docs, jobs.toxicity_model(spark, folder))
-    return _only(docs, scores.where(F.col("score") < jobs.TOXIC_SCORE))
+    return toxicity.keep_clean(docs, jobs.toxicity_model(spark, folder), jobs.TOXIC_SCORE)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
