@@ -125,10 +125,10 @@ def failed(rule: Rule, text: Column, known: dict[str, Column] | None = None) ->
 def by_rejection_per_cost(texts: DataFrame, rules: list[Rule], sample: int = SAMPLE_DOCUMENTS) -> list[Rule]:
     """``rules``, first those that reject most documents for each second they take.
 
-    ``texts`` has ``text``. At most ``sample`` documents are tried, chosen by a
-    hash of their texts. What a run takes without any rule is not counted.
+    ``texts`` has ``text``. About ``sample`` documents are tried, drawn where they
+    are read. What a run takes without any rule is not counted.
     """
-    some = stored(texts.select("text").orderBy(F.xxhash64("text")).limit(sample), "rule-sample")
+    some = stored(texts.select("text").sample(min(1.0, sample / max(texts.count(), 1)), seed=0), "rule-sample")
 
     def tried(rejected: Column) -> tuple[int, float]:
         start = time.perf_counter()
