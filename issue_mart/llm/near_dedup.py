@@ -154,7 +154,11 @@ def _families(classes: DataFrame, percent: int) -> DataFrame:
     prefix = F.slice("lists", 1, F.size("lists") - (least - 1))
     met = stored(lists.where(F.size("lists") >= least).select("id", F.explode(prefix).alias("list")).select("id", "list.key"), "signature-lists")
     first = met.groupBy("key").agg(F.min("id").alias("first"))
-    edges = met.join(first, "key").where("id != first").select("id", "first").distinct()
+    # A class meets the first ones of all its lists. Linking these and the class to the smallest of them connects the
+    # same classes with about one edge for each, since the members of a group meet the same first ones.
+    firsts = met.join(first, "key").groupBy("id").agg(F.collect_set("first").alias("firsts"))
+    linked = firsts.select(F.explode(F.array_append("firsts", F.col("id"))).alias("id"), F.array_min("firsts").alias("first"))
+    edges = linked.where("id != first").distinct()
     return connected_components(edges, "id", "first").select(F.col("vertex").alias("id"), F.col("component").alias("family"))
 
 
