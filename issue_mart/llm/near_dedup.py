@@ -186,6 +186,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
     placed = families.join(blocks, "family").withColumn("own", own).withColumn("other", F.explode(others))
     placed = placed.select("id", "family", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+    # Written first, so that Spark knows its size: few families leave the other texts where they are.
+    placed = stored(placed, "family-blocks")
     links = texts.join(placed, "id").groupBy("family", "a", "b").applyInPandas(_family_links(percent), f"src {kind}, dst {kind}")
     components = connected_components(stored(links, "links")).select(F.col("vertex").alias("class_id"), "component")
     of_class = members.join(components, "class_id", "left").select(*same_set, F.coalesce("component", "class_id").alias("found"))
