@@ -33,7 +33,7 @@ def _text(df: DataFrame) -> DataFrame:
 
 def _feature_stages(categorical: list[str], numeric: list[str]) -> list:
     stages = [
-        RegexTokenizer(inputCol="__text", outputCol="__tokens", pattern=r"\W+", minTokenLength=2),
+        RegexTokenizer(inputCol="__text", outputCol="__tokens", pattern=r"(?U)\W+", minTokenLength=1),
         HashingTF(inputCol="__tokens", outputCol="__tf", numFeatures=TEXT_FEATURES),
         IDF(inputCol="__tf", outputCol="__tfidf", minDocFreq=2),
     ]
@@ -99,13 +99,13 @@ def priority_classifier(tables: Tables) -> DataFrame:
 
 
 def early_activity(tables: Tables, days: int = EARLY_DAYS) -> DataFrame:
-    """Per issue: comments and change groups within ``days`` after its creation (0 when none)."""
+    """Per issue: comments and change groups within ``days`` after its creation (0 when none); copies of a row count once."""
     issues = tables["issue"].select("id", F.col("created").alias("__issue_created"))
     horizon = F.col("__issue_created") + F.expr(f"INTERVAL {int(days)} DAYS")
 
     def early(df: DataFrame, key: str, name: str) -> DataFrame:
-        joined = df.select(F.col(key).alias("id"), "created").join(issues, "id")
-        return joined.where(F.col("created") <= horizon).groupBy("id").agg(F.count(F.lit(1)).cast("double").alias(name))
+        joined = df.select(F.col("id").alias("__row"), F.col(key).alias("id"), "created").dropDuplicates(["__row"]).join(issues, "id")
+        return joined.where(F.col("created").between(F.col("__issue_created"), horizon)).groupBy("id").agg(F.count(F.lit(1)).cast("double").alias(name))
 
     out = issues.select("id")
     for part in (early(tables["issueaction"], "issueid", "early_comments"), early(tables["changegroup"], "issueid", "early_changes")):
@@ -121,7 +121,11 @@ def resolution_features(tables: Tables) -> DataFrame:
 
 
 def fit_resolution_model(resolved: DataFrame) -> PipelineModel:
-    """A regularised linear model of log hours; the strength is chosen by cross-validation."""
+    """A regularised linear model of log hours; the strength is chosen by cross-validation.
+
+    Issues that were resolved before they were created have no duration to
+    learn from and are left out.
+    """
     stages = _feature_stages(["issuetype", "priority_key", "project_key"], ["early_comments", "early_changes"])
     regression = LinearRegression(featuresCol="features", labelCol="label", maxIter=50, elasticNetParam=0.0)
     stages.append(regression)

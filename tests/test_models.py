@@ -34,3 +34,12 @@ def test_resolution_regression_beats_mean_on_held_out(tables):
     mean_label = train.select(F.avg(F.log1p("hours"))).first()[0]
     baseline = test.select(F.avg((F.log1p("hours") - F.lit(mean_label)) ** 2)).first()[0]
     assert scored.select(F.avg("err")).first()[0] <= baseline * 1.05
+
+
+def test_words_of_every_script_are_features(spark):
+    # Made-up issues whose priority shows only in a word that is not Latin, or a single letter.
+    rows = [(k, f"{['Привет', 'мир', 'x', '漢'][k % 4]} text {k % 7}", None, "1", 1, str(1 + k % 4)) for k in range(200)]
+    issues = models._text(spark.createDataFrame(rows, "id long, summary string, description string, issuetype string, project long, priority string"))
+    issues = issues.withColumn("project_key", F.lit("1"))
+    scored = models.predict_priority(models.fit_priority_classifier(issues.where("id < 150")), issues.where("id >= 150"))
+    assert all(r["predicted_priority"] == str(1 + r["id"] % 4) for r in scored.collect())
