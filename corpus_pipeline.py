@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issue_mart.llm import decontamination, exact_dedup, jobs, near_dedup, packing, toxicity
-from issue_mart.llm.storage import fresh_folder
+from issue_mart.llm.storage import fresh_folder, stored
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids``; rows with a null id stay."""
-    kept = ids.select(F.col("doc_id").alias("kept_id")).where("kept_id is not null").distinct()
-    return docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").unionByName(docs.where("doc_id is null"))
+def _kept(docs: DataFrame, verdicts: DataFrame, purpose: str) -> DataFrame:
+    """``docs`` without the ids of which no row is ``kept``; rows with a null id stay.
+
+    The ids that go are written first, so that Spark knows how many they are:
+    while they are few, the texts are filtered where they lie.
+    """
+    gone = verdicts.groupBy(F.col("doc_id").alias("gone_id")).agg(F.bool_or("kept").alias("kept")).where("not kept").select("gone_id")
+    return docs.join(stored(gone, purpose), F.col("doc_id") == F.col("gone_id"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,12 +33,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    return _kept(docs, exact_dedup.exact_duplicates(docs), "copies")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _only(docs, near_dedup.near_duplicates(docs).where("kept"))
+    return _kept(docs, near_dedup.near_duplicates(docs), "near-copies")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
