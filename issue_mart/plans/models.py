@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import Evaluator, MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,15 +37,34 @@ def _feature_stages(categorical: list[str], numeric: list[str]) -> list:
         HashingTF(inputCol="__tokens", outputCol="__tf", numFeatures=TEXT_FEATURES),
         IDF(inputCol="__tf", outputCol="__tfidf", minDocFreq=2),
     ]
-    encoded = []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"__{c}_idx", handleInvalid="keep"))
-        encoded.append(f"__{c}_idx")
+    encoded = [f"__{c}_idx" for c in categorical]
+    stages.append(StringIndexer(inputCols=categorical, outputCols=encoded, handleInvalid="keep"))
     stages.append(OneHotEncoder(inputCols=encoded, outputCols=[f"{c}_vec" for c in encoded], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=["__tfidf", *[f"{c}_vec" for c in encoded], *numeric], outputCol="features", handleInvalid="keep"))
     return stages
 
 
+def _fit_best(training: DataFrame, stages: list, estimator: Estimator, strengths: list[float], evaluator: Evaluator) -> PipelineModel:
+    """The features and, after them, ``estimator`` with the regularisation that does best on held-out issues.
+
+    Texts are turned into features once, and all strengths share the vectors.
+    A fit is many short passes over them, so all strengths are fitted at once.
+    """
+    prepared = Pipeline(stages=stages).fit(training)
+    points = prepared.transform(training).select("features", "label").persist()
+    search = TrainValidationSplit(
+        estimator=estimator,
+        estimatorParamMaps=ParamGridBuilder().addGrid(estimator.regParam, strengths).build(),
+        evaluator=evaluator,
+        trainRatio=0.75,
+        parallelism=len(strengths),
+        seed=11,
+    )
+    best = search.fit(points).bestModel
+    points.unpersist()
+    return PipelineModel(stages=[*prepared.stages, best])
+
+
 def known_priorities(tables: Tables) -> DataFrame:
     return tables["issueconstant"].where(F.col("kind") == F.lit("priority")).select(F.col("id").alias("__priority_id"))
 
@@ -59,8 +78,8 @@ def priority_training_split(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return labelled, unlabelled
 
 
-# Regularisation strengths tried; the one with the best cross-validated
-# accuracy on the training issues is kept, so text without signal falls back to
+# Regularisation strengths tried; the one that does best on held-out training
+# issues is kept, so text without signal falls back to
 # the class prior instead of overfitting.
 REGULARISATION = [0.01, 0.1, 1.0, 10.0]
 
@@ -69,17 +88,8 @@ def fit_priority_classifier(labelled: DataFrame) -> PipelineModel:
     stages = _feature_stages(["issuetype", "project_key"], [])
     stages.append(StringIndexer(inputCol="priority", outputCol="label"))
     classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, family="multinomial")
-    stages.append(classifier)
-    grid = ParamGridBuilder().addGrid(classifier.regParam, REGULARISATION).build()
-    search = CrossValidator(
-        estimator=Pipeline(stages=stages),
-        estimatorParamMaps=grid,
-        evaluator=MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy"),
-        numFolds=3,
-        parallelism=2,
-        seed=11,
-    )
-    return search.fit(labelled).bestModel
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
+    return _fit_best(labelled, stages, classifier, REGULARISATION, evaluator)
 
 
 def predict_priority(model: PipelineModel, issues: DataFrame) -> DataFrame:
@@ -121,25 +131,16 @@ def resolution_features(tables: Tables) -> DataFrame:
 
 
 def fit_resolution_model(resolved: DataFrame) -> PipelineModel:
-    """A regularised linear model of log hours; the strength is chosen by cross-validation.
+    """A regularised linear model of log hours; the strength is chosen on held-out issues.
 
     Issues that were resolved before they were created have no duration to
     learn from and are left out.
     """
     stages = _feature_stages(["issuetype", "priority_key", "project_key"], ["early_comments", "early_changes"])
     regression = LinearRegression(featuresCol="features", labelCol="label", maxIter=50, elasticNetParam=0.0)
-    stages.append(regression)
     training = resolved.where(F.col("hours") >= 0).withColumn("label", F.log1p("hours"))
-    grid = ParamGridBuilder().addGrid(regression.regParam, [0.01, 0.1, 1.0, 10.0, 100.0]).build()
-    search = CrossValidator(
-        estimator=Pipeline(stages=stages),
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
-        numFolds=3,
-        parallelism=2,
-        seed=11,
-    )
-    return search.fit(training).bestModel
+    evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
+    return _fit_best(training, stages, regression, [*REGULARISATION, 100.0], evaluator)
 
 
 def resolution_time_regression(tables: Tables) -> DataFrame:
