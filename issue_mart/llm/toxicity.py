@@ -27,7 +27,8 @@ WORD = re.compile(r"\w+")
 TRAINING_DOCUMENTS = 1500
 WINDOW = 64
 ZEROS = (0.0,) * 3
-CELLS = 2_000_000
+#: Texts whose padded words fill about this many cells go through the chain together, which bounds the arrays.
+CELLS = 200_000
 CACHE_WORDS = 200_000
 SPANS = "array<struct<start:int,end:int>>"
 
