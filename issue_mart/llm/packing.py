@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from issue_mart.llm.storage import stored
 
 DOCUMENT_END = 1
-CACHE_WORDS = 400_000
+CACHE_WORDS = 100_000
 PIECES = "doc_id {id_type}, start long, length long, token_ids binary, doc_tokens long, part long, window long, offset long, open boolean"
 #: Partitions whose leftovers are merged in one task.
 MERGED_PARTITIONS = 8
