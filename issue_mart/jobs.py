@@ -20,7 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issue_mart.plans import custom_fields, documents, estimates, export, history, incremental, models, nested, privacy, relations, reports, texts
+from issue_mart.plans import custom_fields, documents, estimates, export, forecast, history, incremental, models, nested, privacy, relations, reports, texts
 from issue_mart.sinks.warehouse import Warehouse, quoted
 from issue_mart.sources.query import read_query
 from issue_mart.sources.snapshot import write_snapshot
@@ -35,6 +35,7 @@ STANDARD = {
     "project_key": "HUB",
     "as_of_status": "2024-01-01 00:00:00",
     "as_of_time_in_status": "2027-01-01 00:00:00",
+    "as_of_backlog": "2024-01-01 00:00:00",
     "since": "2026-01-01 00:00:00",
     "cutoff": "2025-01-01 00:00:00",
     "label_support": "0.01",
@@ -255,6 +256,11 @@ def first_response_times(spark: SparkSession, source: Source, target_hours: floa
     return reports.first_response_times(tables(spark, source), hours, machines)
 
 
+def backlog_forecast(spark: SparkSession, source: Source, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Weeks that each project needs for its open issues, with the odds."""
+    return forecast.backlog_forecast(tables(spark, source), timestamp_parameter(spark, "as_of_backlog", as_of))
+
+
 def issue_sla_breaches(spark: SparkSession, source: Source) -> DataFrame:
     """Service-level values per project, breach state and month."""
     return reports.issue_sla_breaches(tables(spark, source))
