@@ -16,14 +16,19 @@ from issue_mart.llm import decontamination, exact_dedup, jobs, near_dedup, packi
 from issue_mart.llm.storage import fresh_folder, stored
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``ids``, whatever the names of their other columns."""
+    return docs.join(ids, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def _kept(docs: DataFrame, verdicts: DataFrame, purpose: str) -> DataFrame:
     """``docs`` without the ids of which no row is ``kept``; rows with a null id stay.
 
     The ids that go are written first, so that Spark knows how many they are:
     while they are few, the texts are filtered where they lie.
     """
-    gone = verdicts.groupBy(F.col("doc_id").alias("gone_id")).agg(F.bool_or("kept").alias("kept")).where("not kept").select("gone_id")
-    return docs.join(stored(gone, purpose), F.col("doc_id") == F.col("gone_id"), "left_anti")
+    gone = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept").select("doc_id")
+    return _without(docs, stored(gone, purpose))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,8 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold neither half of a benchmark item nor a long passage of one."""
-    leaks = decontamination.find_leaks(docs, jobs.table(spark, folder, "benchmark")).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaks, F.col("doc_id") == F.col("leaked_id"), "left_anti")
+    return _without(docs, decontamination.find_leaks(docs, jobs.table(spark, folder, "benchmark")).select("doc_id").distinct())
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
