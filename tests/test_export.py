@@ -119,6 +119,18 @@ def test_changed_types_are_kept(spark, tmp_path):
     assert many.read_table("c", "t").where("ref__v_text = '007'").count() == 1
 
 
+def test_a_table_read_back_keeps_its_nested_columns(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    first = spark.createDataFrame([(1, "a"), (1, "b"), (2, None)], "id bigint, v string").groupBy("id").agg(F.collect_list(F.struct("v")).alias("vs"))
+    wh.write_load({"t": first}, "A", {"a": "a"})
+    stored = wh.read_table("a", "t")
+    assert stored.schema["vs"].dataType != first.schema["vs"].dataType  # files allow NULL elements
+    wh.write_load({"t": stored}, "B", {"a": "a"})
+    again = wh.read_table("a", "t")
+    assert again.dtypes == first.dtypes
+    assert {r.id: sorted(v.v or "" for v in r.vs) for r in again.collect()} == {1: ["a", "b"], 2: [""]}
+
+
 def test_own_query_replaces_the_dataset(spark, tables, tmp_path):
     wh = Warehouse(spark, str(tmp_path), catalog=True)
     export.export_project(tables, wh, "HUB", dataset="own")
