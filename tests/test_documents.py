@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from issue_mart.plans import documents
@@ -61,3 +63,17 @@ def test_repeated_user_key_multiplies_rows(spark, tables):
 def test_document_plan_has_no_cartesian_product(tables):
     plan = documents.issue_documents(tables, "AL")._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_json_collections_hold_the_same_elements(spark):
+    t = golden_tables(spark)
+    full = {r["id"]: r for r in documents.issue_documents(t, "AL").collect()}
+    for r in documents.issue_documents_json(t, "AL").collect():
+        for name, fields in documents.COLLECTIONS.items():
+            want = full[r["id"]][name]
+            got = None if r[name] is None else json.loads(r[name])
+            if want is None or name == "etiquettes":
+                assert got == want
+                continue
+            assert [list(e) for e in got] == [fields] * len(want)
+            assert [e.get("description", e.get("value")) for e in got] == [e.asDict().get("description", e.asDict().get("value")) for e in want]
