@@ -4,7 +4,7 @@ import itertools
 import random
 
 from issue_mart.operators.graph import connected_components
-from issue_mart.operators.similarity import jaccard_pairs, word_set
+from issue_mart.operators.similarity import candidate_pairs, jaccard_pairs, word_set
 
 
 def test_jaccard_pairs_equal_brute_force(spark):
@@ -33,6 +33,13 @@ def test_jaccard_pairs_equal_brute_force(spark):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_few_sets_of_a_small_vocabulary_are_compared(spark):
+    rng = random.Random(8)
+    rows = [(i, [f"w{w}" for w in rng.sample(range(40), 6)]) for i in range(400)]
+    sets = spark.createDataFrame(rows, "id long, tokens array<string>")
+    assert candidate_pairs(sets, 0.8, min_size=4).count() < len(rows)
+
+
 def test_connected_components_equal_brute_force(spark):
     rng = random.Random(5)
     edges = [(rng.randrange(60), rng.randrange(60)) for _ in range(45)]
