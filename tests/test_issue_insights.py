@@ -47,6 +47,11 @@ def test_top_matches_in_blocks(spark):
     assert whole == blocks == expected
 
 
+def test_top_matches_keep_their_number_of_tasks(spark):
+    texts = spark.createDataFrame([(1, 1, True, "a b"), (2, 1, False, "a c")], "id long, grp int, query boolean, text string")
+    assert top_matches(texts, 1)._jdf.queryExecution().toString().count("REPARTITION_BY_NUM") >= 2
+
+
 def test_comment_scripts(spark):
     t = read_parquet_tables(spark, data_dir("sf0.001"))
     extra = [(9_000_000 + k, 0, None, "comment", dt.datetime(2024, 1, 1), None, b) for k, b in enumerate(["µ ʹ 12", "Привет hi", "漢字かなカナ", "ა ბ", "e\u0301 İ", None, ""])]
