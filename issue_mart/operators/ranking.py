@@ -33,9 +33,20 @@ from issue_mart.session import require_checkpoint_dir
 
 
 def positions(
-    df: DataFrame, key: str | Sequence[str], order: Sequence[str], output: str = "_list_idx", partitions: int | None = None
+    df: DataFrame,
+    key: str | Sequence[str],
+    order: Sequence[str],
+    output: str = "_list_idx",
+    partitions: int | None = None,
+    parents: DataFrame | None = None,
 ) -> DataFrame:
-    """``df`` with ``output``: the 0-based position of each row within its ``key`` by ``order`` (NULLs first)."""
+    """``df`` with ``output``: the 0-based position of each row within its ``key`` by ``order`` (NULLs first).
+
+    With ``parents``, each row comes once for every parent with the same value
+    in the key columns that both have, along with the parent's other columns;
+    rows without a parent are left out. The parents are joined to the small
+    table of offsets, so the rows themselves are not shuffled once more.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*[F.col(k).asc_nulls_first() for k in keys], *[F.col(c).asc_nulls_first() for c in order]]
@@ -47,15 +58,17 @@ def positions(
     numbered = numbered.checkpoint(eager=True)
     runs = numbered.groupBy("__part", *keys).agg(F.min("__seq").alias("__first"), F.count(F.lit(1)).alias("__rows"))
     before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = runs.select(
-        F.col("__part").alias("__o_part"),
-        *[F.col(k).alias(f"__o_{i}") for i, k in enumerate(keys)],
-        "__first",
-        F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"),
+    offsets = runs.withColumn("__offset", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
+    added = []
+    if parents is not None:
+        offsets = offsets.join(parents, [k for k in keys if k in parents.columns])
+        added = [c for c in parents.columns if c not in keys]
+    offsets = offsets.select(
+        F.col("__part").alias("__o_part"), *[F.col(k).alias(f"__o_{i}") for i, k in enumerate(keys)], "__first", "__offset", *added
     )
     cond = [F.col("__part") == F.col("__o_part")] + [F.col(k).eqNullSafe(F.col(f"__o_{i}")) for i, k in enumerate(keys)]
     joined = numbered.join(offsets, on=cond)
-    return joined.select(*df.columns, (F.col("__seq") - F.col("__first") + F.col("__offset")).cast("bigint").alias(output))
+    return joined.select(*df.columns, *added, (F.col("__seq") - F.col("__first") + F.col("__offset")).cast("bigint").alias(output))
 
 
 def with_next(df: DataFrame, key: str | Sequence[str], order: Sequence[str], columns: Sequence[str], prefix: str = "next_") -> DataFrame:

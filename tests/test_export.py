@@ -49,6 +49,18 @@ def test_replace_leaves_no_old_rows(spark, tables, tmp_path):
     assert wh.read_table("shared", export.ROOT_TABLE).columns[0] == "id"
 
 
+def test_child_rows_of_other_projects_stay_where_they_are(spark, tables, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    root = export.stage(wh, export.export_root(tables, "HUB", "a"), "a", export.ROOT_TABLE)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = export.project_children(tables, root)["etiquettes"]
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_failed_load_keeps_previous(spark, tables, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     export.export_project(tables, wh, "HUB", load_id="good")

@@ -19,6 +19,14 @@ def test_positions_match_row_number_with_a_hot_key(spark):
     assert got.where("k = 1").agg(F.max("_list_idx")).first()[0] == 2999
 
 
+def test_positions_with_parents(spark):
+    rows = spark.createDataFrame([(t, k, v) for t in "ab" for k in (1, 2, 3, None) for v in range(4)], "t string, k long, v int")
+    parents = spark.createDataFrame([(1, "p"), (1, "q"), (2, "r"), (None, "s")], "k long, parent string")
+    got = positions(rows, ["t", "k"], ["v"], partitions=5, parents=parents).collect()
+    want = [(t, k, v, p, v) for t in "ab" for k, p in ((1, "p"), (1, "q"), (2, "r")) for v in range(4)]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_with_next_matches_lead(spark):
     from issue_mart.operators.ranking import with_next
 
