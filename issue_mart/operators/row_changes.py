@@ -18,7 +18,7 @@ def row_changes(before: DataFrame, after: DataFrame, key: str, columns: Sequence
     count. Only hashes of the rows are compared; the rows themselves are read
     for the differences alone.
     """
-    digest = F.sha2(to_json_text(F.struct(*[F.col(c) for c in columns])), 256).alias("__digest")
+    digest = F.unhex(F.sha2(to_json_text(F.struct(*[F.col(c) for c in columns])), 256)).alias("__digest")
     sides = {"removed": (before.select(*columns, digest), -1), "added": (after.select(*columns, digest), 1)}
     signed = [rows.select(key, "__digest", F.lit(sign).alias("n")) for rows, sign in sides.values()]
     net = signed[0].unionByName(signed[1]).groupBy(F.col(key).alias("__key"), "__digest").agg(F.sum("n").alias("n")).where("n <> 0")

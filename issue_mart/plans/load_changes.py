@@ -11,7 +11,7 @@ from issue_mart.operators.normalize import PARENT_ID, ROW_ID
 from issue_mart.operators.row_changes import row_changes
 from issue_mart.plans.documents import COLLECTIONS, SCALAR_COLUMNS
 from issue_mart.plans.export import ROOT_TABLE, child_table
-from issue_mart.sinks.warehouse import Warehouse
+from issue_mart.sinks.warehouse import COMPRESSION, Warehouse
 
 
 def load_tables(warehouse: Warehouse, dataset: str, load_id: str, root_table: str = ROOT_TABLE) -> dict[str, DataFrame]:
@@ -35,7 +35,7 @@ def write_load_changes(warehouse: Warehouse, dataset: str, before: str, after: s
     counts = []
     for table, rows in new.items():
         path = f"{target.rstrip('/')}/{table}"
-        row_changes(old[table], rows, "id", rows.columns).write.mode("errorifexists").parquet(path)
+        row_changes(old[table], rows, "id", rows.columns).write.mode("errorifexists").parquet(path, compression=COMPRESSION)
         sums = [F.count_if(F.col("change") == c).alias(c) for c in ("removed", "added")]
         counts.append(warehouse.spark.read.parquet(path).groupBy(F.col("id").alias("issue")).agg(*sums).select(F.lit(table).alias("table_name"), "issue", "removed", "added"))
     return reduce(DataFrame.unionByName, counts)
