@@ -11,8 +11,8 @@ partitions are merged into full sequences in a second, equally bounded step.
 from __future__ import annotations
 
 import os
+import re
 import struct
-import unicodedata
 
 import numpy as np
 import pandas as pd
@@ -25,46 +25,69 @@ from issue_mart.llm.storage import stored
 
 DOCUMENT_END = 1
 CACHE_WORDS = 100_000
+LETTERS = "a-zªµºß-öø-ÿ"
+#: The parts of a lower-cased text of Latin-1 characters, as the tokenizer cuts them.
+PARTS = re.compile(rf"[{LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[0-9²³¹¼½¾]|[^{LETTERS}0-9²³¹¼½¾\t-\r \x85\xa0]+")
 PIECES = "doc_id {id_type}, start long, length long, token_ids binary, doc_tokens long, part long, window long, offset long, open boolean"
 #: Partitions whose leftovers are merged in one task.
 MERGED_PARTITIONS = 8
 
 
 class WordIds(dict):
-    """Token ids of white-space-separated words as little-endian 32-bit integers, computed once per word.
+    """Token ids of the parts of texts as little-endian 32-bit integers, computed once per part.
 
-    The tokenizer drops white space and never joins across it, so a text's ids
-    are those of its words. Plain Latin words go straight to its merge model;
-    every other word takes the whole tokenizer.
+    The tokenizer lower-cases a text, cuts it into runs of letters, single
+    digits, runs of other characters and English endings such as 's, drops
+    white space, and gives each part ids of its own. In texts of Latin-1
+    characters these parts are found here and go straight to its merge model.
+    In other texts this holds for the words of such characters; every other
+    word takes the whole tokenizer.
+
+    When the table is full, it becomes the older half: parts that come again
+    move on from there, so common ones are never computed anew.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Byte-level models write each byte as one printable character.
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible]
-        self.letters = str.maketrans({b: chr(256 + k) for k, b in enumerate(hidden)})
+        self.letters = "".join(chr(b if b in visible else 256 + hidden.index(b)) for b in range(256))
+
+    def parts(self, text: str) -> list[str] | None:
+        """The parts of a text of Latin-1 characters without added tokens; None for other texts."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return None
+        return None if any(token in text for token in self.added) else PARTS.findall(text.lower())
 
     def __missing__(self, word: str) -> bytes:
-        last, body = word[-1:], word[:-1]
-        # Some letters are written as a letter and a mark, which is no letter and stays with the punctuation.
-        if last in ",." and unicodedata.normalize("NFC", body).lower().isalpha():
-            return self[body] + self[last]  # letters and punctuation are separate tokens; not kept, to save memory
-        if word.isalpha() and max(word) < "ɐ" and (low := word.lower()).isalpha():
-            ids = [t.id for t in self.model.tokenize(low if low.isascii() else low.encode().decode("latin-1").translate(self.letters))]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        if len(self) >= CACHE_WORDS:
+        found = self.older.get(word)
+        if found is None:
+            parts = [word] if word.isalpha() and word.isascii() and word.islower() else self.parts(word)
+            if parts is None:
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            elif parts == [word]:
+                ids = [t.id for t in self.model.tokenize(word if word.isalpha() and word.isascii() else word.encode().decode("latin-1").translate(self.letters))]
+            else:
+                return b"".join(map(self.__getitem__, parts))  # not kept, to save memory
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) >= CACHE_WORDS // 2:
+            self.older = dict(self)
             self.clear()
-        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        parts = self.parts(text)
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ") if parts is None else parts))
 
 
 _words: dict[str, WordIds] = {}
