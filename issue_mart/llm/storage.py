@@ -8,13 +8,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from issue_mart.session import require_checkpoint_dir
 
 
 #: Texts that are worked on together make up about this many bytes.
 PORTION_BYTES = 1 << 20
+#: Spark hands texts to Python in batches of at most this many rows.
+BATCH_ROWS = 1000
 
 
 def portions(rows: pa.RecordBatch, text: int | str = 1, limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
@@ -26,6 +28,17 @@ def portions(rows: pa.RecordBatch, text: int | str = 1, limit: int = PORTION_BYT
             yield rows.slice(a, b - a)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session hand rows to Python in small batches from now on; a lower limit of its own stays.
+
+    Spark's standard batch of 10,000 texts lies whole in the executor and in
+    its Python worker at once, for each task.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
+
+
 def fresh_folder(spark, purpose: str) -> str:
     """A new folder name below the shared checkpoint folder."""
     return f"{require_checkpoint_dir(spark).rstrip('/')}/corpus/{purpose}-{uuid.uuid4().hex}"

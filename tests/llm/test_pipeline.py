@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from issue_mart.llm import packing
+from issue_mart.llm.storage import BATCH_ROWS
 
 #: The last columns bear names that the stages might use themselves.
 SCHEMA = "text string, doc_id long, source string, kept boolean, gone_id long, leaked_id long, score string"
@@ -57,6 +59,30 @@ def test_stage_keeps_an_empty_table_empty(spark, corpus, name):
     assert STAGES[name](spark, spark.createDataFrame([], SCHEMA), folder).count() == 0
 
 
+@pytest.mark.parametrize("name", ["toxicity", "near_dedup", "decontamination", "packing"])
+def test_stage_hands_texts_to_python_in_small_batches(spark, corpus, name):
+    folder, _ = corpus
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def sizes(batches):
+        for rows in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([rows.num_rows], pa.int64())})
+
+    spark.conf.set(setting, "10000")
+    try:
+        STAGES[name](spark, spark.createDataFrame([], SCHEMA), folder)
+        found = [r.n for r in spark.range(0, 2500, 1, 1).mapInArrow(sizes, "n long").collect()]
+    finally:
+        spark.conf.unset(setting)
+    assert sum(found) == 2500 and max(found) <= BATCH_ROWS
+
+
+def test_leaking_documents_are_left_out_without_a_shuffle_of_the_texts(spark, corpus):
+    folder, _ = corpus
+    kept = STAGES["decontamination"](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_whole_run_packs_what_no_stage_drops(spark, corpus):
     folder, planted = corpus
     packed = corpus_pipeline.run(spark, folder).select("doc_id", "length", "token_ids").collect()
